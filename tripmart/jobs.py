@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from tripmart.functions import labels as _labels
 from tripmart.operators import cleaning, deliveries, quality, serving, staging
 from tripmart.operators import dimensions as dims
 from tripmart.operators.facts import assign_trip_keys as _assign_trip_keys
@@ -403,3 +404,363 @@ def profile_daily_comparison(spark, data_dir):
 def dw_table(spark, data_dir, name):
     return read_table(spark, data_dir, name)
 
+
+
+# -- reference SQL ------------------------------------------------------------------
+# DuckDB SQL over the delivered tables (registered as views under their table
+# names) that states what a job returns, for checking the Spark jobs.
+
+_MONEY = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee"]
+
+
+def _no_nan(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+
+# Raw trips in the full profile's staging types.
+STAGE_TRIPS_FULL_SQL = "SELECT CAST(VendorID AS INTEGER) AS vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, " + (
+    "TRY_CAST(round_even(passenger_count, 0) AS INTEGER) AS passenger_count, "
+    "TRY_CAST(trip_distance AS DECIMAL(10,3)) AS trip_distance, "
+    "TRY_CAST(round_even(RatecodeID, 0) AS INTEGER) AS ratecodeid, store_and_fwd_flag, "
+    "CAST(PULocationID AS INTEGER) AS pulocationid, CAST(DOLocationID AS INTEGER) AS dolocationid, "
+    "CAST(payment_type AS INTEGER) AS payment_type, "
+    + ", ".join(f"TRY_CAST({c} AS DECIMAL(10,2)) AS {c}" for c in _MONEY)
+    + " FROM trip_records"
+)
+
+_VALID = (
+    "tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL "
+    "AND trip_distance >= 0 AND total_amount >= 0"
+)
+
+FILTER_VALID_TRIPS_SQL = f"SELECT * FROM ({STAGE_TRIPS_FULL_SQL}) s WHERE {_VALID}"
+
+_IDENTITY = (
+    "vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, ratecodeid, "
+    "pulocationid, dolocationid, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, "
+    "improvement_surcharge, total_amount, congestion_surcharge, airport_fee"
+)
+
+DISTINCT_TRIPS_SQL = f"SELECT DISTINCT {_IDENTITY} FROM ({STAGE_TRIPS_FULL_SQL}) s"
+
+CLEAN_TRIPS_FULL_SQL = f"""
+SELECT vendorid, ratecodeid, payment_type, pulocationid, dolocationid, tpep_pickup_datetime, tpep_dropoff_datetime,
+  CAST(tpep_pickup_datetime AS DATE) AS trip_date,
+  CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year,
+  CAST(quarter(tpep_pickup_datetime) AS INTEGER) AS trip_quarter,
+  CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month,
+  CAST(day(tpep_pickup_datetime) AS INTEGER) AS trip_day,
+  CAST(hour(tpep_pickup_datetime) AS INTEGER) AS trip_hour,
+  CAST(dayofweek(tpep_pickup_datetime) AS INTEGER) AS trip_dow,
+  passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+  congestion_surcharge, airport_fee, total_amount,
+  CAST(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS BIGINT) AS trip_duration_minutes,
+  CAST(coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(improvement_surcharge, 0)
+       + coalesce(congestion_surcharge, 0) + coalesce(airport_fee, 0) AS DECIMAL(10,2)) AS total_surcharges
+FROM (SELECT DISTINCT {_IDENTITY} FROM ({STAGE_TRIPS_FULL_SQL}) s WHERE {_VALID}) d
+"""
+
+_HAS_CODES = "vendorid IS NOT NULL AND ratecodeid IS NOT NULL AND payment_type IS NOT NULL"
+
+# The star view without its keys: clean trips whose codes are all present.
+_STAR_ROWS_SQL = f"SELECT * FROM ({CLEAN_TRIPS_FULL_SQL}) c WHERE {_HAS_CODES}"
+
+
+def _daily_summary_sql(where: str) -> str:
+    return f"""
+SELECT trip_date AS pickup_date, count(*) AS total_trips, CAST(sum(passenger_count) AS BIGINT) AS total_passengers,
+  CAST(sum(trip_distance) AS DECIMAL(20,3)) AS total_trip_distance, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue
+FROM ({_STAR_ROWS_SQL}) s {where} GROUP BY trip_date ORDER BY trip_date
+"""
+
+
+DAILY_SUMMARY_SQL = _daily_summary_sql(f"WHERE trip_date BETWEEN DATE '{SUMMARY_START}' AND DATE '{SUMMARY_END}'")
+DAILY_SUMMARY_JANUARY_SQL = _daily_summary_sql("WHERE trip_date BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'")
+DAILY_SUMMARY_ALL_DATES_SQL = _daily_summary_sql("")
+
+
+def _code_dimension_sql(key: str, code: str, label: str, labels: dict, default: str) -> str:
+    cases = " ".join(f"WHEN {k} THEN '{v}'" for k, v in labels.items())
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {code}) AS BIGINT) AS {key}, {code}, CASE {code} {cases} ELSE '{default}' END AS {label}
+FROM (SELECT DISTINCT {code} FROM ({CLEAN_TRIPS_FULL_SQL}) c WHERE {code} IS NOT NULL) d
+"""
+
+
+DIM_VENDOR_FULL_SQL = _code_dimension_sql("vendor_key", "vendorid", "vendor_name", _labels.FULL_VENDOR_LABELS, _labels.FULL_VENDOR_DEFAULT)
+DIM_RATE_CODE_FULL_SQL = _code_dimension_sql("ratecode_key", "ratecodeid", "ratecode_desc", _labels.FULL_RATE_CODE_LABELS, _labels.FULL_RATE_CODE_DEFAULT)
+DIM_PAYMENT_TYPE_FULL_SQL = _code_dimension_sql("payment_type_key", "payment_type", "payment_desc", _labels.PAYMENT_TYPE_LABELS, _labels.PAYMENT_TYPE_DEFAULT)
+
+DIM_DATETIME_HOURLY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY pickup_date, pickup_hour) AS BIGINT) AS datetime_key, *
+FROM (SELECT DISTINCT trip_date AS pickup_date, trip_year AS pickup_year, trip_quarter AS pickup_quarter,
+        trip_month AS pickup_month, trip_day AS pickup_day, trip_hour AS pickup_hour, trip_dow AS pickup_dow
+      FROM ({CLEAN_TRIPS_FULL_SQL}) c) h
+"""
+
+TRIP_MAP_VIEW_SQL = f"""
+SELECT pulocationid AS locationid, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+  passenger_count, trip_distance, total_amount FROM ({CLEAN_TRIPS_FULL_SQL}) c
+"""
+
+PICKUP_ZONE_SUMMARY_SQL = f"""
+SELECT locationid, count(*) AS trips, CAST(sum(passenger_count) AS BIGINT) AS passengers,
+  CAST(sum(trip_distance) AS DECIMAL(20,3)) AS total_trip_distance, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM ({TRIP_MAP_VIEW_SQL}) m GROUP BY locationid
+"""
+
+FACT_JOIN_LOSS_BY_DAY_SQL = f"""
+SELECT trip_date, count(*) AS clean_trips, count(*) FILTER (WHERE {_HAS_CODES}) AS fact_trips,
+  count(*) FILTER (WHERE NOT ({_HAS_CODES})) AS lost_trips,
+  CAST(coalesce(sum(total_amount) FILTER (WHERE NOT ({_HAS_CODES})), 0) AS DECIMAL(20,2)) AS lost_revenue
+FROM ({CLEAN_TRIPS_FULL_SQL}) c GROUP BY trip_date
+"""
+
+LAYER_ROW_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM trip_records) AS stg_rows, (SELECT count(*) FROM ({CLEAN_TRIPS_FULL_SQL}) c) AS clean_rows,
+  (SELECT count(*) FROM ({_STAR_ROWS_SQL}) f) AS fact_rows
+"""
+
+NULL_KEY_AUDIT_SQL = """
+SELECT CAST(0 AS BIGINT) AS null_datetime_key, CAST(0 AS BIGINT) AS null_vendor_key,
+  CAST(0 AS BIGINT) AS null_ratecode_key, CAST(0 AS BIGINT) AS null_payment_type_key
+"""
+
+# The mean is computed in whole cents and rounded half up to 6 decimals, exactly.
+AMOUNT_STATS_SQL = f"""
+SELECT min(total_amount) AS min_total_amount, max(total_amount) AS max_total_amount,
+  CAST(CAST((sum(CAST(total_amount * 100 AS HUGEINT)) * 20000 + count(total_amount)) // (2 * count(total_amount)) AS DECIMAL(30,0))
+       * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(14,6)) AS avg_total_amount
+FROM ({_STAR_ROWS_SQL}) f
+"""
+
+FILE_ROW_COUNTS_SQL = """
+SELECT file_month, count(*) AS rows, count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS null_pickups,
+  count(*) FILTER (WHERE tpep_pickup_datetime IS NOT NULL AND strftime(tpep_pickup_datetime, '%Y-%m') <> file_month) AS pickups_outside_month,
+  min(tpep_pickup_datetime) AS first_pickup, max(tpep_pickup_datetime) AS last_pickup
+FROM trip_records GROUP BY file_month
+"""
+
+LATE_TRIP_RECORDS_SQL = """
+SELECT file_month, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS rows,
+  min(tpep_pickup_datetime) AS earliest_pickup, max(tpep_pickup_datetime) AS latest_pickup
+FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL AND strftime(tpep_pickup_datetime, '%Y-%m') <> file_month
+GROUP BY 1, 2
+"""
+
+_ALL_TRIP_COLUMNS = ", ".join(TRIP_FILE_COLUMNS)
+
+RESENT_TRIP_RECORDS_SQL = f"""
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance, total_amount,
+  file_months, copies
+FROM (SELECT {_ALL_TRIP_COLUMNS}, list_sort(list(DISTINCT file_month)) AS file_months, count(*) AS copies
+      FROM trip_records GROUP BY ALL) g
+WHERE len(file_months) >= 2
+"""
+
+PICKUP_TIME_PARTS_SQL = """
+SELECT tpep_pickup_datetime AS pickup_datetime, CAST(tpep_pickup_datetime AS DATE) AS trip_date,
+  CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year, CAST(quarter(tpep_pickup_datetime) AS INTEGER) AS trip_quarter,
+  CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month, CAST(day(tpep_pickup_datetime) AS INTEGER) AS trip_day,
+  CAST(hour(tpep_pickup_datetime) AS INTEGER) AS trip_hour, CAST(dayofweek(tpep_pickup_datetime) AS INTEGER) AS trip_dow,
+  CAST(year(tpep_pickup_datetime) AS BIGINT) * 1000000 + month(tpep_pickup_datetime) * 10000
+    + day(tpep_pickup_datetime) * 100 + hour(tpep_pickup_datetime) AS hour_key
+FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL
+"""
+
+TRIP_DURATION_AND_SURCHARGES_SQL = f"""
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+  CAST(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS BIGINT) AS duration_minutes,
+  CAST({' + '.join(f"coalesce(TRY_CAST({c} AS DECIMAL(10,2)), 0)" for c in ['extra', 'mta_tax', 'improvement_surcharge', 'congestion_surcharge', 'airport_fee'])} AS DECIMAL(10,2)) AS surcharges_no_tolls,
+  {' + '.join(_no_nan(c) for c in ['extra', 'mta_tax', 'tolls_amount', 'improvement_surcharge', 'congestion_surcharge', 'airport_fee'])} AS surcharges_with_tolls
+FROM trip_records
+"""
+
+
+def _case(code: str, labels: dict, default) -> str:
+    cases = " ".join(f"WHEN {k} THEN '{v}'" for k, v in labels.items())
+    other = "NULL" if default is None else f"'{default}'"
+    return f"CASE {code} {cases} ELSE {other} END"
+
+
+DECODE_CODE_LABELS_SQL = f"""
+WITH codes AS (
+  SELECT DISTINCT 'vendor' AS code_type, CAST(VendorID AS INTEGER) AS code FROM trip_records WHERE VendorID IS NOT NULL
+  UNION SELECT DISTINCT 'rate_code', TRY_CAST(round_even(RatecodeID, 0) AS INTEGER) FROM trip_records WHERE {_no_nan('RatecodeID')} IS NOT NULL
+  UNION SELECT DISTINCT 'payment_type', CAST(payment_type AS INTEGER) FROM trip_records WHERE payment_type IS NOT NULL)
+SELECT code_type, code,
+  CASE code_type WHEN 'vendor' THEN {_case('code', _labels.FULL_VENDOR_LABELS, _labels.FULL_VENDOR_DEFAULT)}
+                 WHEN 'rate_code' THEN {_case('code', _labels.FULL_RATE_CODE_LABELS, _labels.FULL_RATE_CODE_DEFAULT)}
+                 ELSE {_case('code', _labels.PAYMENT_TYPE_LABELS, _labels.PAYMENT_TYPE_DEFAULT)} END AS full_label,
+  CASE code_type WHEN 'vendor' THEN {_case('code', _labels.INCREMENTAL_VENDOR_LABELS, None)}
+                 WHEN 'rate_code' THEN {_case('code', _labels.INCREMENTAL_RATE_CODE_LABELS, _labels.INCREMENTAL_RATE_CODE_DEFAULT)}
+                 ELSE {_case('code', _labels.PAYMENT_TYPE_LABELS, _labels.PAYMENT_TYPE_DEFAULT)} END AS incremental_label
+FROM codes
+"""
+
+NARROW_NUMERIC_CODES_SQL = f"""
+SELECT column_name, value, TRY_CAST(round_even(value, 0) AS INTEGER) AS as_int, count(*) AS rows
+FROM (SELECT 'passenger_count' AS column_name, {_no_nan('passenger_count')} AS value FROM trip_records
+      UNION ALL SELECT 'RatecodeID', {_no_nan('RatecodeID')} FROM trip_records) v
+WHERE value IS NOT NULL GROUP BY 1, 2
+"""
+
+READ_TRIPS_PARQUET_SQL = "SELECT * FROM trip_records"
+
+SELECT_REQUIRED_COLUMNS_SQL = "SELECT " + ", ".join(TRIP_FILE_COLUMNS[:-1]) + " FROM trip_records"
+
+NORMALIZE_COLUMN_NAMES_SQL = (
+    "SELECT VendorID AS vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, "
+    "RatecodeID AS ratecodeid, store_and_fwd_flag, PULocationID AS pulocationid, DOLocationID AS dolocationid, "
+    "payment_type, " + ", ".join(_MONEY[:-3]) + ", total_amount, congestion_surcharge, airport_fee, file_month FROM trip_records"
+)
+
+FILL_MISSING_PASSENGERS_SQL = f"SELECT * REPLACE (coalesce({_no_nan('passenger_count')}, 0.0) AS passenger_count) FROM trip_records"
+
+CONFORM_TRIPS_INCREMENTAL_SQL = (
+    "SELECT CAST(VendorID AS INTEGER) AS vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, "
+    f"coalesce({_no_nan('passenger_count')}, 0.0) AS passenger_count, {_no_nan('trip_distance')} AS trip_distance, "
+    f"{_no_nan('RatecodeID')} AS ratecodeid, store_and_fwd_flag, CAST(PULocationID AS INTEGER) AS pulocationid, "
+    "CAST(DOLocationID AS INTEGER) AS dolocationid, CAST(payment_type AS INTEGER) AS payment_type, "
+    + ", ".join(f"{_no_nan(c)} AS {c}" for c in _MONEY[:-1])
+    + " FROM trip_records"
+)
+
+APPEND_RAW_TRIPS_SQL = (
+    "SELECT file_month, " + CONFORM_TRIPS_INCREMENTAL_SQL[len("SELECT "):]
+)
+
+# Stepwise profile: every number a double, the flag trimmed.
+STAGE_TRIPS_STEPWISE_SQL = (
+    "SELECT CAST(VendorID AS DOUBLE) AS vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, "
+    f"{_no_nan('passenger_count')} AS passenger_count, {_no_nan('trip_distance')} AS trip_distance, "
+    f"{_no_nan('RatecodeID')} AS ratecodeid, nullif(trim(store_and_fwd_flag, ' '), '') AS store_and_fwd_flag, "
+    "CAST(PULocationID AS DOUBLE) AS pulocationid, CAST(DOLocationID AS DOUBLE) AS dolocationid, "
+    "CAST(payment_type AS DOUBLE) AS payment_type, "
+    + ", ".join(f"{_no_nan(c)} AS {c}" for c in _MONEY)
+    + " FROM trip_records"
+)
+
+FILTER_COMPLETE_TRIPS_SQL = (
+    f"SELECT * FROM ({STAGE_TRIPS_STEPWISE_SQL}) s "
+    "WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL AND total_amount IS NOT NULL"
+)
+
+_PRE_PURGE_SQL = f"""
+SELECT vendorid, ratecodeid, payment_type, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount,
+  tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee,
+  CAST(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS BIGINT) AS trip_duration_minutes,
+  CAST(tpep_pickup_datetime AS DATE) AS trip_date, CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year,
+  CAST(quarter(tpep_pickup_datetime) AS INTEGER) AS trip_quarter, CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month,
+  CAST(day(tpep_pickup_datetime) AS INTEGER) AS trip_day, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS trip_hour,
+  CAST(dayofweek(tpep_pickup_datetime) AS INTEGER) AS trip_dow, total_amount
+FROM ({FILTER_COMPLETE_TRIPS_SQL}) c
+"""
+
+DUPLICATE_GROUPS_SQL = f"""
+SELECT trip_date, vendorid, passenger_count, trip_distance, fare_amount, trip_year, trip_month, trip_day, trip_hour, count(*) AS cnt
+FROM ({_PRE_PURGE_SQL}) p GROUP BY ALL HAVING count(*) > 1
+"""
+
+_BUCKETS_SQL = f"SELECT trip_date, vendorid, trip_hour, count(*) AS look_alike_groups FROM ({DUPLICATE_GROUPS_SQL}) g WHERE vendorid IS NOT NULL GROUP BY ALL"
+
+CLEAN_TRIPS_STEPWISE_SQL = f"""
+SELECT p.* FROM ({_PRE_PURGE_SQL}) p ANTI JOIN ({_BUCKETS_SQL}) b
+  ON p.trip_date = b.trip_date AND p.vendorid = b.vendorid AND p.trip_hour = b.trip_hour
+"""
+
+PURGE_DUPLICATE_BUCKETS_SQL = f"""
+SELECT b.trip_date, b.vendorid, b.trip_hour, b.look_alike_groups, count(*) AS rows_removed, sum(p.total_amount) AS revenue_removed
+FROM ({_BUCKETS_SQL}) b JOIN ({_PRE_PURGE_SQL}) p
+  ON p.trip_date = b.trip_date AND p.vendorid = b.vendorid AND p.trip_hour = b.trip_hour
+GROUP BY ALL
+"""
+
+DIM_DATETIME_HOUR_KEY_SQL = f"""
+SELECT DISTINCT CAST(trip_year AS BIGINT) * 1000000 + trip_month * 10000 + trip_day * 100 + trip_hour AS datetime_key,
+  trip_date AS pickup_date, trip_year AS pickup_year, trip_month AS pickup_month, trip_day AS pickup_day,
+  trip_hour AS pickup_hour, trip_dow AS pickup_dow
+FROM ({CLEAN_TRIPS_STEPWISE_SQL}) c
+"""
+
+DIM_DATETIME_TIMESTAMP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY pickup_datetime) AS BIGINT) AS datetime_key, pickup_datetime,
+  CAST(pickup_datetime AS DATE) AS pickup_date, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+  CAST(dayofweek(pickup_datetime) AS INTEGER) AS pickup_dow
+FROM (SELECT DISTINCT tpep_pickup_datetime AS pickup_datetime FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL) t
+"""
+
+QUARANTINE_INVALID_TRIPS_SQL = f"""
+SELECT *, list_filter([
+    CASE WHEN tpep_pickup_datetime IS NULL THEN 'no_pickup' END,
+    CASE WHEN tpep_dropoff_datetime IS NULL THEN 'no_dropoff' END,
+    CASE WHEN trip_distance IS NULL THEN 'distance_null' END,
+    CASE WHEN trip_distance < 0 THEN 'distance_negative' END,
+    CASE WHEN total_amount IS NULL THEN 'total_null' END,
+    CASE WHEN total_amount < 0 THEN 'total_negative' END], lambda x: x IS NOT NULL) AS reasons
+FROM ({STAGE_TRIPS_FULL_SQL}) s WHERE NOT coalesce({_VALID}, false)
+"""
+
+
+def _merged_members_sql(name: str, table: str, key: str, code: str, label: str, batch_code: str) -> str:
+    return f"""
+SELECT '{name}' AS dimension, CAST({key} AS BIGINT) AS member_key, CAST({code} AS INTEGER) AS code, {label} AS label FROM {table}
+UNION ALL
+SELECT '{name}', (SELECT coalesce(max({key}), 0) FROM {table}) + row_number() OVER (ORDER BY c), c, CAST(NULL AS VARCHAR)
+FROM (SELECT DISTINCT {batch_code} AS c FROM trip_records WHERE {batch_code} IS NOT NULL
+      EXCEPT SELECT {code} FROM {table}) n
+"""
+
+
+MERGE_NEW_DIMENSION_MEMBERS_SQL = " UNION ALL ".join(
+    f"({q})"
+    for q in [
+        _merged_members_sql("vendor", "dw_vendor", "vendor_key", "vendorid", "vendor_name", "CAST(VendorID AS INTEGER)"),
+        _merged_members_sql("rate_code", "dw_rate_code", "ratecode_key", "ratecodeid", "ratecode_desc", "TRY_CAST(round_even(RatecodeID, 0) AS INTEGER)"),
+        _merged_members_sql("payment_type", "dw_payment_type", "payment_type_key", "payment_type", "payment_desc", "CAST(payment_type AS INTEGER)"),
+    ]
+)
+
+BACKFILL_DIMENSION_LABELS_SQL = f"""
+SELECT dimension, member_key, code, coalesce(label,
+  CASE dimension WHEN 'vendor' THEN {_case('code', _labels.INCREMENTAL_VENDOR_LABELS, None)}
+                 WHEN 'rate_code' THEN {_case('code', _labels.INCREMENTAL_RATE_CODE_LABELS, _labels.INCREMENTAL_RATE_CODE_DEFAULT)}
+                 ELSE {_case('code', _labels.PAYMENT_TYPE_LABELS, _labels.PAYMENT_TYPE_DEFAULT)} END) AS label
+FROM ({MERGE_NEW_DIMENSION_MEMBERS_SQL}) m
+"""
+
+MERGE_PICKUP_TIME_MEMBERS_SQL = """
+SELECT datetime_key, pickup_datetime, pickup_date, pickup_hour, pickup_dow FROM dw_pickup_time
+UNION ALL
+SELECT (SELECT max(datetime_key) FROM dw_pickup_time) + row_number() OVER (ORDER BY t), t, CAST(t AS DATE),
+  CAST(hour(t) AS INTEGER), CAST(dayofweek(t) AS INTEGER)
+FROM (SELECT DISTINCT tpep_pickup_datetime AS t FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL
+      EXCEPT SELECT pickup_datetime FROM dw_pickup_time) n
+"""
+
+# Rows the incremental fact takes from raw trips: all four lookups present.
+_INCREMENTAL_FACT_ROWS_SQL = f"""
+SELECT * FROM ({CONFORM_TRIPS_INCREMENTAL_SQL}) r
+WHERE vendorid IS NOT NULL AND ratecodeid IS NOT NULL AND payment_type IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
+"""
+
+REBUILD_WAREHOUSE_RERUN_SQL = f"""
+SELECT * FROM (VALUES
+  ('stg_yellow_tripdata', (SELECT count(*) FROM trip_records)),
+  ('taxi_trips_clean', (SELECT count(*) FROM ({CLEAN_TRIPS_FULL_SQL}) c)),
+  ('dim_vendor', (SELECT count(*) FROM ({DIM_VENDOR_FULL_SQL}) d)),
+  ('dim_rate_code', (SELECT count(*) FROM ({DIM_RATE_CODE_FULL_SQL}) d)),
+  ('dim_payment_type', (SELECT count(*) FROM ({DIM_PAYMENT_TYPE_FULL_SQL}) d)),
+  ('dim_datetime', (SELECT count(*) FROM ({DIM_DATETIME_HOURLY_SQL}) d)),
+  ('fact_taxi_trips', (SELECT count(*) FROM ({_STAR_ROWS_SQL}) f))) t(table_name, row_count)
+"""
+
+INCREMENTAL_LOAD_RESTART_SQL = f"""
+SELECT r.file_month, count(*) AS fact_rows
+FROM ({_INCREMENTAL_FACT_ROWS_SQL.replace("SELECT * FROM (SELECT ", "SELECT * FROM (SELECT file_month, ", 1)}) r GROUP BY 1
+"""
+
+STREAM_TRIP_FILES_TO_FACT_SQL = f"""
+SELECT r.file_month, count(*) AS fact_rows, CAST(sum(TRY_CAST(total_amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue
+FROM ({_INCREMENTAL_FACT_ROWS_SQL.replace("SELECT * FROM (SELECT ", "SELECT * FROM (SELECT file_month, ", 1)}) r GROUP BY 1
+"""

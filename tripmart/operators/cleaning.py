@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import calendar_parts, duration_minutes, total_surcharges
 from tripmart.schemas import FULL_CLEAN_COLUMNS, FULL_TRIP_IDENTITY, STEPWISE_CLEAN_COLUMNS
-from tripmart.session import sized_broadcast
-
-# Reasons a staged trip fails the full profile's validity filter, in report order.
-INVALID_REASONS = [
-    ("no_pickup", F.col("tpep_pickup_datetime").isNull()),
-    ("no_dropoff", F.col("tpep_dropoff_datetime").isNull()),
-    ("distance_null", F.col("trip_distance").isNull()),
-    ("distance_negative", F.col("trip_distance") < 0),
-    ("total_null", F.col("total_amount").isNull()),
-    ("total_negative", F.col("total_amount") < 0),
-]
 
 
-def valid_trip(df: DataFrame | None = None) -> Column:
+def invalid_reasons() -> list[tuple[str, Column]]:
+    """Reasons a staged trip fails the full profile's validity filter, in report order."""
+    return [
+        ("no_pickup", F.col("tpep_pickup_datetime").isNull()),
+        ("no_dropoff", F.col("tpep_dropoff_datetime").isNull()),
+        ("distance_null", F.col("trip_distance").isNull()),
+        ("distance_negative", F.col("trip_distance") < 0),
+        ("total_null", F.col("total_amount").isNull()),
+        ("total_negative", F.col("total_amount") < 0),
+    ]
+
+
+def valid_trip() -> Column:
     """Both timestamps present, distance and total at least 0 (NULL fails, zero passes)."""
     return (
         F.col("tpep_pickup_datetime").isNotNull()
@@ -37,7 +38,7 @@ def filter_valid_trips(staged: DataFrame) -> DataFrame:
 
 def invalid_trips(staged: DataFrame) -> DataFrame:
     """Staged trips the validity filter rejects, each with the ordered list of reasons."""
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in INVALID_REASONS]))
+    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in invalid_reasons()]))
     return staged.where(~valid_trip()).withColumn("reasons", reasons)
 
 
@@ -122,14 +123,14 @@ def purge_duplicate_buckets(pre_purge: DataFrame, groups: DataFrame | None = Non
     vendor never match and stay.
     """
     groups = duplicate_groups(pre_purge) if groups is None else groups
-    buckets = sized_broadcast(_purged_buckets(groups).select(*BUCKET_KEYS))
+    buckets = _purged_buckets(groups).select(*BUCKET_KEYS)
     return pre_purge.join(buckets, BUCKET_KEYS, "left_anti").select(*pre_purge.columns)
 
 
 def purged_bucket_report(pre_purge: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Per purged vendor-hour bucket: its look-alike groups, and the trips and revenue removed."""
     groups = duplicate_groups(pre_purge) if groups is None else groups
-    buckets = sized_broadcast(_purged_buckets(groups))
+    buckets = _purged_buckets(groups)
     removed = (
         pre_purge.where(F.col("vendorid").isNotNull())
         .groupBy(*BUCKET_KEYS)

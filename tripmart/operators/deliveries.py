@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripmart.functions.columns import (
     calendar_parts,
@@ -19,33 +18,35 @@ from tripmart.functions.columns import (
 from tripmart.functions.labels import FULL_LABEL_SETS, INCREMENTAL_LABEL_SETS, decode_labels
 from tripmart.schemas import MONEY, TRIP_FILE_COLUMNS
 
-PICKUP = F.col("tpep_pickup_datetime")
+PICKUP_COLUMN = "tpep_pickup_datetime"
 
 
 def file_row_counts(raw: DataFrame) -> DataFrame:
     """Per delivered monthly file: rows, NULL pickups, pickups outside the month, first and last pickup."""
-    outside = PICKUP.isNotNull() & (F.date_format(PICKUP, "yyyy-MM") != F.col("file_month"))
+    pickup = F.col(PICKUP_COLUMN)
+    outside = pickup.isNotNull() & (F.date_format(pickup, "yyyy-MM") != F.col("file_month"))
     return raw.groupBy("file_month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(PICKUP.isNull()).alias("null_pickups"),
+        F.count_if(pickup.isNull()).alias("null_pickups"),
         F.count_if(outside).alias("pickups_outside_month"),
-        F.min(PICKUP).alias("first_pickup"),
-        F.max(PICKUP).alias("last_pickup"),
+        F.min(pickup).alias("first_pickup"),
+        F.max(pickup).alias("last_pickup"),
     )
 
 
 def late_trip_records(raw: DataFrame) -> DataFrame:
     """Rows whose pickup month differs from their file's month, by file month and pickup month."""
-    month = F.date_format(PICKUP, "yyyy-MM")
+    pickup = F.col(PICKUP_COLUMN)
+    month = F.date_format(pickup, "yyyy-MM")
     return (
-        raw.where(PICKUP.isNotNull())
+        raw.where(pickup.isNotNull())
         .withColumn("pickup_month", month)
         .where(F.col("pickup_month") != F.col("file_month"))
         .groupBy("file_month", "pickup_month")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.min(PICKUP).alias("earliest_pickup"),
-            F.max(PICKUP).alias("latest_pickup"),
+            F.min(pickup).alias("earliest_pickup"),
+            F.max(pickup).alias("latest_pickup"),
         )
     )
 
@@ -76,18 +77,20 @@ def resent_trip_records(raw: DataFrame) -> DataFrame:
 
 def pickup_time_parts(raw: DataFrame) -> DataFrame:
     """Calendar parts, weekday (Sunday 0) and YYYYMMDDHH hour key of every non-NULL pickup."""
-    return raw.where(PICKUP.isNotNull()).select(
-        PICKUP.alias("pickup_datetime"),
-        *calendar_parts(PICKUP, "trip_"),
-        hour_key(F.year(PICKUP), F.month(PICKUP), F.dayofmonth(PICKUP), F.hour(PICKUP)).alias("hour_key"),
+    pickup = F.col(PICKUP_COLUMN)
+    return raw.where(pickup.isNotNull()).select(
+        pickup.alias("pickup_datetime"),
+        *calendar_parts(pickup, "trip_"),
+        hour_key(F.year(pickup), F.month(pickup), F.dayofmonth(pickup), F.hour(pickup)).alias("hour_key"),
     )
 
 
 def trip_duration_and_surcharges(raw: DataFrame) -> DataFrame:
     """Duration in minute boundaries crossed and both surcharge totals, per raw trip."""
+    pickup = F.col(PICKUP_COLUMN)
     money = ["extra", "mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee"]
     staged = raw.select(
-        PICKUP,
+        pickup,
         "tpep_dropoff_datetime",
         *[to_decimal(c, MONEY).alias(f"_d_{c}") for c in money],
         *[nan_to_null(c).alias(f"_f_{c}") for c in ["extra", "mta_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee"]],
@@ -95,7 +98,7 @@ def trip_duration_and_surcharges(raw: DataFrame) -> DataFrame:
     return staged.select(
         "tpep_pickup_datetime",
         "tpep_dropoff_datetime",
-        duration_minutes(PICKUP, "tpep_dropoff_datetime").alias("duration_minutes"),
+        duration_minutes(pickup, "tpep_dropoff_datetime").alias("duration_minutes"),
         total_surcharges([f"_d_{c}" for c in money]).alias("surcharges_no_tolls"),
         total_surcharges_with_tolls(
             [f"_f_{c}" for c in ["extra", "mta_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee"]]
@@ -143,6 +146,3 @@ def narrow_numeric_codes(raw: DataFrame, columns: tuple[str, ...] = ("passenger_
     counted = stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     return counted.select("column_name", "value", round_half_even_int("value").alias("as_int"), "rows")
 
-
-def as_type(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])

@@ -14,7 +14,6 @@ from tripmart.functions.columns import day_of_week, hour_key, trip_date
 from tripmart.functions.labels import FULL_LABEL_SETS, INCREMENTAL_LABEL_SETS, decode_labels
 from tripmart.operators.keys import assign_surrogate_keys
 from tripmart.schemas import CODE_DIMENSIONS
-from tripmart.session import sized_broadcast
 
 
 def code_dimension(trips: DataFrame, dimension: str, label_sets=FULL_LABEL_SETS) -> DataFrame:
@@ -85,9 +84,9 @@ def dim_datetime_timestamp(trips: DataFrame, column: str = "tpep_pickup_datetime
     )
 
 
-def _next_key(dim: DataFrame, key: str) -> int:
-    top = dim.agg(F.max(key)).first()[0]
-    return int(top or 0) + 1
+def _next_key(dim: DataFrame, key: str):
+    """One more than the largest key, as a scalar subquery evaluated with the job."""
+    return dim.select((F.coalesce(F.max(key), F.lit(0)) + 1).cast("long")).scalar()
 
 
 def merge_new_members(dim: DataFrame, batch: DataFrame, dimension: str) -> DataFrame:
@@ -97,7 +96,7 @@ def merge_new_members(dim: DataFrame, batch: DataFrame, dimension: str) -> DataF
     """
     _, key, code, label = CODE_DIMENSIONS[dimension]
     seen = batch.select(code).where(F.col(code).isNotNull()).distinct()
-    new = seen.join(sized_broadcast(dim.select(code)), code, "left_anti").withColumn(label, F.lit(None).cast("string"))
+    new = seen.join(dim.select(code), code, "left_anti").withColumn(label, F.lit(None).cast("string"))
     new = assign_surrogate_keys(new, key, [code], start=_next_key(dim, key), rows_distinct=True, bucket_by=F.col(code))
     return dim.select(key, code, label).unionByName(new)
 
@@ -111,7 +110,7 @@ def backfill_labels(dim: DataFrame, dimension: str, label_sets=INCREMENTAL_LABEL
 
 def merge_pickup_times(dim: DataFrame, batch: DataFrame, column: str = "tpep_pickup_datetime") -> DataFrame:
     """Add the batch's unseen pickup timestamps with keys above the largest key; existing rows unchanged."""
-    new = distinct_pickups(batch, column).join(sized_broadcast(dim.select("pickup_datetime")), "pickup_datetime", "left_anti")
+    new = distinct_pickups(batch, column).join(dim.select("pickup_datetime"), "pickup_datetime", "left_anti")
     members = _timestamp_members(new)
     keyed = assign_surrogate_keys(
         members,

@@ -1,7 +1,9 @@
 """Trip facts: codes swapped for dimension keys.
 
-All joins are inner equi-joins against dimensions.  A dimension is broadcast
-only after its row count is checked; a larger one is joined by shuffle.
+All joins are inner equi-joins against dimensions.  Dimensions are written
+tables, so the planner knows their size: it broadcasts those under the
+broadcast threshold and joins larger ones (such as a timestamp dimension that
+grows with the data) by shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import hour_key, round_half_even_int, to_decimal, total_surcharges_with_tolls
-from tripmart.operators.keys import assign_surrogate_keys
+from tripmart.operators.keys import append_keys, assign_surrogate_keys
 from tripmart.schemas import (
     FULL_CLEAN_BASE_COLUMNS,
     FULL_FACT_COLUMNS,
@@ -19,7 +21,6 @@ from tripmart.schemas import (
     MONEY,
     STEPWISE_FACT_COLUMNS,
 )
-from tripmart.session import sized_broadcast
 
 CODES = ["vendorid", "ratecodeid", "payment_type"]
 
@@ -57,10 +58,10 @@ def build_fact_full(
         F.col("pickup_hour").alias("trip_hour"),
     )
     joined = (
-        trips.join(sized_broadcast(dim_vendor.select("vendor_key", "vendorid")), "vendorid")
-        .join(sized_broadcast(dim_rate_code.select("ratecode_key", "ratecodeid")), "ratecodeid")
-        .join(sized_broadcast(dim_payment_type.select("payment_type_key", "payment_type")), "payment_type")
-        .join(sized_broadcast(hours), ["trip_date", "trip_year", "trip_month", "trip_day", "trip_hour"])
+        trips.join(dim_vendor.select("vendor_key", "vendorid"), "vendorid")
+        .join(dim_rate_code.select("ratecode_key", "ratecodeid"), "ratecodeid")
+        .join(dim_payment_type.select("payment_type_key", "payment_type"), "payment_type")
+        .join(hours, ["trip_date", "trip_year", "trip_month", "trip_day", "trip_hour"])
     )
     return joined.withColumn("trip_duration_minutes", F.col("trip_duration_minutes").cast("int")).select(
         *FULL_FACT_COLUMNS
@@ -78,14 +79,20 @@ def build_fact_stepwise(
     dim_rate_code: DataFrame,
     dim_payment_type: DataFrame,
     dim_datetime: DataFrame,
+    stored: bool = False,
 ) -> DataFrame:
     """The stepwise fact on computed keys: the hour number, the rate code rounded to INT.
 
     Vendor and payment codes match their dimension's INT code by value.  The
     surcharge total includes tolls and is NULL when any part is NULL.  Trips
-    may repeat, and each copy gets its own key.
+    may repeat, and each copy gets its own key.  With ``stored`` (``clean`` is
+    a scan of the written clean table) keys come from row positions and need
+    no shuffle; otherwise rows are numbered in a total order.
     """
-    rows = _codes_present(clean).withColumns(
+    rows = _codes_present(clean)
+    if stored:
+        rows = append_keys(rows, "trip_key")
+    rows = rows.withColumns(
         {
             "datetime_key": hour_key("trip_year", "trip_month", "trip_day", "trip_hour"),
             "_rate": round_half_even_int("ratecodeid"),
@@ -95,13 +102,14 @@ def build_fact_stepwise(
     vendors = dim_vendor.select("vendor_key", F.col("vendorid").alias("_vendor"))
     payments = dim_payment_type.select("payment_type_key", F.col("payment_type").alias("_payment"))
     joined = (
-        rows.join(sized_broadcast(vendors), F.col("vendorid") == F.col("_vendor"))
-        .join(sized_broadcast(dim_rate_code.select("ratecode_key", F.col("ratecodeid").alias("_rate"))), "_rate")
-        .join(sized_broadcast(payments), F.col("payment_type") == F.col("_payment"))
-        .join(sized_broadcast(dim_datetime.select("datetime_key")), "datetime_key")
+        rows.join(vendors, F.col("vendorid") == F.col("_vendor"))
+        .join(dim_rate_code.select("ratecode_key", F.col("ratecodeid").alias("_rate")), "_rate")
+        .join(payments, F.col("payment_type") == F.col("_payment"))
+        .join(dim_datetime.select("datetime_key"), "datetime_key")
     )
-    fact = joined.select(*STEPWISE_FACT_COLUMNS[1:])
-    return assign_surrogate_keys(fact, "trip_key")
+    if stored:
+        return joined.select(*STEPWISE_FACT_COLUMNS)
+    return assign_surrogate_keys(joined.select(*STEPWISE_FACT_COLUMNS[1:]), "trip_key")
 
 
 def build_fact_incremental(
@@ -112,6 +120,7 @@ def build_fact_incremental(
     dim_datetime: DataFrame,
     start: int = 1,
     keep_codes: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Incremental fact rows straight from conformed raw trips.
 
@@ -119,21 +128,24 @@ def build_fact_incremental(
     exact pickup timestamp.  Passengers narrow to INT (ties to even), the other
     measures to DECIMAL(10,2).  No validity filter and no de-duplication.
     With ``keep_codes`` the natural values ride along after the fact columns.
+    With ``stored`` (``batch`` is a scan of the written raw batch) keys come
+    from row positions and need no shuffle.
     """
-    rows = _codes_present(batch, ["tpep_pickup_datetime"]).withColumn("_rate", round_half_even_int("ratecodeid"))
+    rows = _codes_present(batch, ["tpep_pickup_datetime"])
+    if stored:
+        rows = append_keys(rows, "trip_key", start)
+    rows = rows.withColumn("_rate", round_half_even_int("ratecodeid"))
     joined = (
-        rows.join(sized_broadcast(dim_vendor.select("vendor_key", "vendorid")), "vendorid")
+        rows.join(dim_vendor.select("vendor_key", "vendorid"), "vendorid")
         .join(
-            sized_broadcast(dim_rate_code.select("ratecode_key", F.col("ratecodeid").alias("_rate"))),
+            dim_rate_code.select("ratecode_key", F.col("ratecodeid").alias("_rate")),
             "_rate",
         )
-        .join(sized_broadcast(dim_payment_type.select("payment_type_key", "payment_type")), "payment_type")
+        .join(dim_payment_type.select("payment_type_key", "payment_type"), "payment_type")
         .join(
-            sized_broadcast(
-                dim_datetime.select(
-                    F.col("datetime_key").alias("pickup_datetime_key"),
-                    F.col("pickup_datetime").alias("tpep_pickup_datetime"),
-                )
+            dim_datetime.select(
+                F.col("datetime_key").alias("pickup_datetime_key"),
+                F.col("pickup_datetime").alias("tpep_pickup_datetime"),
             ),
             "tpep_pickup_datetime",
         )
@@ -147,9 +159,11 @@ def build_fact_incremental(
         "payment_type",
         F.col("tpep_pickup_datetime").alias("pickup_datetime"),
     ]
+    keys = ["trip_key"] if stored else []
     fact = joined.select(
-        "vendor_key", "ratecode_key", "payment_type_key", "pickup_datetime_key", *measures, *natural
+        *keys, "vendor_key", "ratecode_key", "payment_type_key", "pickup_datetime_key", *measures, *natural
     )
-    fact = assign_surrogate_keys(fact, "trip_key", start=start)
+    if not stored:
+        fact = assign_surrogate_keys(fact, "trip_key", start=start)
     cols = INCREMENTAL_FACT_COLUMNS + (["vendorid", "ratecodeid", "payment_type", "pickup_datetime"] if keep_codes else [])
     return fact.select(*cols)

@@ -94,3 +94,16 @@ def assign_surrogate_keys(
         cols_out = [*keyed.columns, "_i"]
         out = small.select(*cols_out).unionByName(big.select(*cols_out)).withColumn(key, F.col("_first") + F.col("_i"))
     return out.select(F.col(key), *[F.col(f"`{c}`") for c in df.columns])
+
+
+def append_keys(df: DataFrame, key: str, start: int | Column = 1) -> DataFrame:
+    """Add unique BIGINT keys from ``start`` to rows read straight from stored files.
+
+    For rows being appended, where only uniqueness and growth matter: the key
+    is ``start`` plus the row's position id within its input split, so no data
+    moves.  Call it directly on a scan of written files, before any shuffle;
+    a retried task re-reads the same split and gets the same keys.  Keys have
+    gaps between splits.
+    """
+    first = F.lit(start) if not isinstance(start, Column) else start
+    return df.select((first.cast("long") + F.monotonically_increasing_id()).alias(key), "*")

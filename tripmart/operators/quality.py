@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.session import sized_broadcast
-
 
 def _count(df: DataFrame) -> Column:
     """The row count of ``df`` as a scalar subquery column."""
@@ -88,24 +86,19 @@ def _rule(table: str, column: str, rule: str, violations: Column) -> Column:
 
 
 def _table_rules(df: DataFrame, table: str, not_null: list[str], unique: list[str]) -> DataFrame:
-    """NOT NULL and UNIQUE violation counts of one table, in one pass (plus one per unique column)."""
+    """NOT NULL and UNIQUE violation counts of one table in one aggregation.
+
+    UNIQUE violations are the non-NULL values beyond the first of each value:
+    the count of values minus the count of distinct values (exact).
+    """
     checks = [_rule(table, c, "not_null", F.count_if(F.col(c).isNull())) for c in not_null]
-    row = df.agg(F.array(*checks).alias("_r")).select(F.inline("_r"))
-    for c in unique:
-        extra = (
-            df.where(F.col(c).isNotNull())
-            .groupBy(c)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_v"))
-            .select(F.inline(F.array(_rule(table, c, "unique", F.col("_v")))))
-        )
-        row = row.unionByName(extra)
-    return row
+    checks += [_rule(table, c, "unique", F.count(c) - F.count_distinct(c)) for c in unique]
+    return df.agg(F.array(*checks).alias("_r")).select(F.inline("_r"))
 
 
 def _references(fact: DataFrame, fk: str, dim: DataFrame, key: str) -> DataFrame:
     orphans = fact.where(F.col(fk).isNotNull()).select(F.col(fk).alias("_k")).join(
-        sized_broadcast(dim.select(F.col(key).alias("_k"))), "_k", "left_anti"
+        dim.select(F.col(key).alias("_k")), "_k", "left_anti"
     )
     return orphans.agg(F.count(F.lit(1)).alias("_v")).select(
         F.inline(F.array(_rule("fact_taxi_trips", fk, "references", F.col("_v"))))

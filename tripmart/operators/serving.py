@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.schemas import STAR_VIEW_COLUMNS
-from tripmart.session import sized_broadcast
 
 STAR_VIEW = "v_taxi_trips_star"
 MAP_VIEW = "v_taxi_trips_for_map"
@@ -25,10 +24,10 @@ def star_view(
 ) -> DataFrame:
     """The fact joined to its four dimensions, labels and pickup parts in place of foreign keys."""
     view = (
-        fact.join(sized_broadcast(dim_datetime), "datetime_key")
-        .join(sized_broadcast(dim_vendor), "vendor_key")
-        .join(sized_broadcast(dim_rate_code), "ratecode_key")
-        .join(sized_broadcast(dim_payment_type), "payment_type_key")
+        fact.join(dim_datetime, "datetime_key")
+        .join(dim_vendor, "vendor_key")
+        .join(dim_rate_code, "ratecode_key")
+        .join(dim_payment_type, "payment_type_key")
         .select(*STAR_VIEW_COLUMNS)
     )
     if register:

@@ -11,9 +11,10 @@ from tripmart.plans.incremental import IncrementalWarehouse, merged_dimensions_f
 from tripmart.plans.stepwise import stepwise_fact_from_staged
 
 
-def _daily(df: DataFrame, date_col, prefix: str, revenue=F.col("total_amount")) -> DataFrame:
+def _daily(df: DataFrame, date_col, prefix: str) -> DataFrame:
     return df.groupBy(date_col.alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_trips"), F.sum(revenue.cast("double")).alias(f"{prefix}_revenue")
+        F.count(F.lit(1)).alias(f"{prefix}_trips"),
+        F.sum(F.col("total_amount").cast("double")).alias(f"{prefix}_revenue"),
     )
 
 

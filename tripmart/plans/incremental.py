@@ -29,7 +29,6 @@ from tripmart.operators.facts import build_fact_incremental
 from tripmart.operators.quality import constraint_violations, require_no_violations
 from tripmart.operators.staging import conform_trips_incremental, select_required
 from tripmart.schemas import CODE_DIMENSIONS
-from tripmart.session import sized_broadcast
 from tripmart.sources.store import TableStore
 
 RAW_TABLE = "raw_yellow_tripdata"
@@ -120,7 +119,7 @@ class IncrementalWarehouse:
         written = store.put_batches({**{DIMENSION_TABLES[n]: d for n, d in codes.items()}, TIME_TABLE: times}, batch)
         vendor, rate, payment, hours = (written[t] for t in ("dim_vendor", "dim_rate_code", "dim_payment_type", TIME_TABLE))
         start = self.next_trip_key()
-        fact = store.put_batch(FACT_TABLE, batch, build_fact_incremental(raw, vendor, rate, payment, hours, start=start))
+        fact = store.put_batch(FACT_TABLE, batch, build_fact_incremental(raw, vendor, rate, payment, hours, start=start, stored=True))
         require_no_violations(constraint_violations(vendor, rate, payment, hours, fact))
         summary = fact.agg(
             F.count(F.lit(1)).alias("fact_rows"),
@@ -151,10 +150,10 @@ class IncrementalWarehouse:
         times = self.time_dimension().select(F.col("datetime_key").alias("pickup_datetime_key"), "pickup_datetime")
         f = (
             self.fact()
-            .join(sized_broadcast(vendor), "vendor_key")
-            .join(sized_broadcast(rate), "ratecode_key")
-            .join(sized_broadcast(payment), "payment_type_key")
-            .join(sized_broadcast(times), "pickup_datetime_key")
+            .join(vendor, "vendor_key")
+            .join(rate, "ratecode_key")
+            .join(payment, "payment_type_key")
+            .join(times, "pickup_datetime_key")
         )
         return f.select(
             "trip_key",

@@ -15,7 +15,6 @@ from tripmart.operators import dimensions as dims
 from tripmart.operators.cleaning import clean_trips_stepwise
 from tripmart.operators.facts import build_fact_stepwise, narrow_codes
 from tripmart.schemas import CHARGE_COLUMNS
-from tripmart.session import sized_broadcast
 from tripmart.sources.csv_text import loaded_lines, parse_trip_lines, quarantined_lines
 from tripmart.sources.store import TableStore
 
@@ -60,7 +59,7 @@ class StepwiseWarehouse:
     def load_fact(self) -> DataFrame:
         """Step 4: the fact on computed keys."""
         clean = self.store.table("taxi_trips_clean")
-        return self.store.replace("fact_taxi_trips", build_fact_stepwise(clean, *self.dimensions()))
+        return self.store.replace("fact_taxi_trips", build_fact_stepwise(clean, *self.dimensions(), stored=True))
 
     def dimensions(self) -> list[DataFrame]:
         return [self.store.table(n) for n in STEPWISE_DIMENSIONS]
@@ -70,9 +69,9 @@ class StepwiseWarehouse:
         vendor, rate, payment, _ = self.dimensions()
         fact = self.store.table("fact_taxi_trips")
         return (
-            fact.join(sized_broadcast(vendor.select("vendor_key", "vendorid")), "vendor_key")
-            .join(sized_broadcast(rate.select("ratecode_key", "ratecodeid")), "ratecode_key")
-            .join(sized_broadcast(payment.select("payment_type_key", "payment_type")), "payment_type_key")
+            fact.join(vendor.select("vendor_key", "vendorid"), "vendor_key")
+            .join(rate.select("ratecode_key", "ratecodeid"), "ratecode_key")
+            .join(payment.select("payment_type_key", "payment_type"), "payment_type_key")
             .select(
                 "datetime_key",
                 "vendorid",

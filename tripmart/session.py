@@ -1,16 +1,18 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder and bucket counts.
+
+Join strategies are left to the planner.  Dimensions are written before the
+fact reads them, so the planner knows their size on disk and broadcasts one
+only below ``spark.sql.autoBroadcastJoinThreshold``; larger ones are joined by
+shuffle, and adaptive execution converts a shuffle join to a broadcast when
+the runtime size of a side turns out small, or splits skewed partitions.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A dimension is broadcast only when it has at most this many rows; larger
-# ones are joined by shuffle, where adaptive execution handles skew.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -40,13 +42,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 def default_buckets(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if its row count is within ``max_rows``.
-
-    Meant for materialized dimensions, where the count reads file metadata.
-    Above the bound the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

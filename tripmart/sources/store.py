@@ -48,8 +48,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Versions this store object committed itself: (table, batch) -> (path, schema).
-        self._mine: dict[tuple[str, str | None], tuple[str, T.StructType]] = {}
+        # Newest committed version per (table, batch): path and schema (None if not yet read).
+        self._versions: dict[tuple[str, str | None], tuple[str, T.StructType | None]] | None = None
 
     # -- commit log -------------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -58,12 +58,24 @@ class TableStore:
         except AnalysisException:
             return None
 
+    def _known(self) -> dict[tuple[str, str | None], tuple[str, T.StructType | None]]:
+        """The newest version of every (table, batch), read from the log once; one row each."""
+        if self._versions is None:
+            self._versions = {}
+            log = self._log()
+            if log is not None:
+                newest = log.groupBy("table_name", "batch").agg(F.max_by("path", "version").alias("path"))
+                for r in newest.collect():
+                    self._versions[(r["table_name"], r["batch"])] = (r["path"], None)
+        return self._versions
+
     def _commit(self, entries: list[tuple[str, str | None, str, str]]) -> None:
         rows = [(name, batch, version, path, time.time_ns()) for name, batch, version, path in entries]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     def _write(self, items: list[tuple[str, str | None, DataFrame]]) -> dict[tuple[str, str | None], DataFrame]:
         """Write each DataFrame to a new version folder, concurrently, then commit them together."""
+        known = self._known()
         planned = []
         for name, batch, df in items:
             version = _new_version()
@@ -81,17 +93,14 @@ class TableStore:
         self._commit([(n, b, v, p) for n, b, v, p, _ in planned])
         out = {}
         for name, batch, _, path, df in planned:
-            self._mine[(name, batch)] = (path, df.schema)
+            known[(name, batch)] = (path, df.schema)
             out[(name, batch)] = self.spark.read.schema(df.schema).parquet(path)
         return out
 
-    def _latest(self, name: str) -> list:
-        """(batch, path) of the newest committed version of each batch of ``name``."""
-        log = self._log()
-        if log is None:
-            return []
-        w = log.where(F.col("table_name") == name).groupBy("batch").agg(F.max_by("path", "version").alias("path"))
-        return [(r["batch"], r["path"]) for r in w.collect()]
+    def _read(self, name: str, batch: str | None) -> DataFrame:
+        path, schema = self._known()[(name, batch)]
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     # -- whole tables -------------------------------------------------------
     def replace(self, name: str, df: DataFrame) -> DataFrame:
@@ -114,35 +123,30 @@ class TableStore:
         for f in declared.fields:
             value = F.col(f"`{f.name}`").cast(f.dataType)
             if not f.nullable:
-                value = F.when(
-                    value.isNotNull(), value
-                ).otherwise(F.raise_error(F.lit(f"NULL in NOT NULL column {name}.{f.name}")).cast(f.dataType))
+                value = F.when(value.isNotNull(), value).otherwise(
+                    F.raise_error(F.lit(f"NULL in NOT NULL column {name}.{f.name}")).cast(f.dataType)
+                )
             cols.append(value.alias(f.name))
         return self.replace(name, rows.select(*cols))
 
     def exists(self, name: str) -> bool:
-        return bool(self._latest(name))
+        return any(t == name for t, _ in self._known())
 
     def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current version of a whole table, or of every completed batch of a batched one."""
-        if (name, None) in self._mine:
-            path, known = self._mine[(name, None)]
-            return self.spark.read.schema(known).parquet(path)
-        latest = self._latest(name)
-        if not latest:
-            if schema is None:
-                raise LookupError(f"table {name} has no committed version in {self.root}")
-            return self.spark.createDataFrame([], schema)
-        whole = [p for b, p in latest if b is None]
-        if whole:
-            return self.spark.read.parquet(whole[0])
+        """The current version of a whole table, or the union of every completed batch of a batched one."""
+        known = self._known()
+        if (name, None) in known:
+            return self._read(name, None)
         done = set(self.completed_batches())
-        paths = sorted(p for b, p in latest if b in done)
-        if not paths:
+        batches = sorted(b for t, b in known if t == name and b in done)
+        if not batches:
             if schema is None:
-                schema = self.spark.read.parquet(latest[0][1]).schema
+                raise LookupError(f"table {name} has no committed version in {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+        paths = [known[(name, b)][0] for b in batches]
+        known_schema = next((known[(name, b)][1] for b in batches if known[(name, b)][1] is not None), None)
+        reader = self.spark.read if known_schema is None else self.spark.read.schema(known_schema)
+        return reader.parquet(*paths)
 
     # -- batched tables -----------------------------------------------------
     def put_batch(self, name: str, batch: str, df: DataFrame) -> DataFrame:
@@ -156,13 +160,12 @@ class TableStore:
 
     def batch_table(self, name: str, batch: str) -> DataFrame | None:
         """The newest version of one batch of ``name``, complete or not."""
-        for b, p in self._latest(name):
-            if b == batch:
-                return self.spark.read.parquet(p)
-        return None
+        return self._read(name, batch) if (name, batch) in self._known() else None
 
     def mark_complete(self, batch: str) -> None:
-        self._commit([(COMPLETED, batch, _new_version(), "")])
+        version = _new_version()
+        self._commit([(COMPLETED, batch, version, "")])
+        self._known()[(COMPLETED, batch)] = ("", None)
 
     def completed_batches(self) -> list[str]:
-        return sorted(b for b, _ in self._latest(COMPLETED))
+        return sorted(b for t, b in self._known() if t == COMPLETED)
