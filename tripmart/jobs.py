@@ -414,7 +414,8 @@ _MONEY = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "impr
 
 
 def _no_nan(c: str) -> str:
-    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+    # Compared as text: DuckDB may fold isnan() to false from Parquet statistics that omit NaN.
+    return f"(CASE WHEN lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {c} END)"
 
 
 # Raw trips in the full profile's staging types.
