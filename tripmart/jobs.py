@@ -180,11 +180,13 @@ def build_warehouse_full(spark, data_dir):
 
 
 def trips_in_date_range(spark, data_dir, start="2023-02-27", end="2023-03-05"):
-    return serving.trips_in_date_range(full_warehouse(spark, data_dir).star_view(), start, end)
+    star = full_warehouse(spark, data_dir).star_view(start=start, end=end)
+    return serving.trips_in_date_range(star, start, end)
 
 
 def daily_summary(spark, data_dir, start=SUMMARY_START, end=SUMMARY_END):
-    return serving.daily_summary(full_warehouse(spark, data_dir).star_view(), start, end)
+    star = full_warehouse(spark, data_dir).star_view(start=start, end=end)
+    return serving.daily_summary(star, start, end)
 
 
 def layer_row_counts(spark, data_dir):
@@ -205,7 +207,7 @@ def approx_amount_quantiles(spark, data_dir):
 
 def export_daily_summary_csv(spark, data_dir, start="2023-01-01", end="2023-01-31"):
     """The January summary, exported as one ordered CSV file under the work folder."""
-    summary = serving.daily_summary(full_warehouse(spark, data_dir).star_view(), start, end)
+    summary = serving.daily_summary(full_warehouse(spark, data_dir).star_view(start=start, end=end), start, end)
     csv_text.export_summary_csv(summary, fresh_dir(spark, "taxi_daily_summary") + ".csv")
     return summary
 
@@ -647,7 +649,8 @@ FILTER_COMPLETE_TRIPS_SQL = (
     "WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL AND total_amount IS NOT NULL"
 )
 
-_PRE_PURGE_SQL = f"""
+def _pre_purge_sql(staged_sql: str) -> str:
+    return f"""
 SELECT vendorid, ratecodeid, payment_type, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount,
   tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee,
   CAST(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS BIGINT) AS trip_duration_minutes,
@@ -655,21 +658,38 @@ SELECT vendorid, ratecodeid, payment_type, passenger_count, trip_distance, fare_
   CAST(quarter(tpep_pickup_datetime) AS INTEGER) AS trip_quarter, CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month,
   CAST(day(tpep_pickup_datetime) AS INTEGER) AS trip_day, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS trip_hour,
   CAST(dayofweek(tpep_pickup_datetime) AS INTEGER) AS trip_dow, total_amount
-FROM ({FILTER_COMPLETE_TRIPS_SQL}) c
+FROM ({staged_sql}) c
+WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL AND total_amount IS NOT NULL
 """
 
-DUPLICATE_GROUPS_SQL = f"""
+
+_PRE_PURGE_SQL = _pre_purge_sql(STAGE_TRIPS_STEPWISE_SQL)
+
+
+def _buckets_sql(pre_purge_sql: str) -> str:
+    groups = f"""
 SELECT trip_date, vendorid, passenger_count, trip_distance, fare_amount, trip_year, trip_month, trip_day, trip_hour, count(*) AS cnt
-FROM ({_PRE_PURGE_SQL}) p GROUP BY ALL HAVING count(*) > 1
+FROM ({pre_purge_sql}) p GROUP BY ALL HAVING count(*) > 1
 """
+    return f"SELECT trip_date, vendorid, trip_hour, count(*) AS look_alike_groups FROM ({groups}) g WHERE vendorid IS NOT NULL GROUP BY ALL"
 
-_BUCKETS_SQL = f"SELECT trip_date, vendorid, trip_hour, count(*) AS look_alike_groups FROM ({DUPLICATE_GROUPS_SQL}) g WHERE vendorid IS NOT NULL GROUP BY ALL"
 
-CLEAN_TRIPS_STEPWISE_SQL = f"""
-SELECT p.* FROM ({_PRE_PURGE_SQL}) p ANTI JOIN ({_BUCKETS_SQL}) b
+def _clean_stepwise_sql(pre_purge_sql: str) -> str:
+    return f"""
+SELECT p.* FROM ({pre_purge_sql}) p ANTI JOIN ({_buckets_sql(pre_purge_sql)}) b
   ON p.trip_date = b.trip_date AND p.vendorid = b.vendorid AND p.trip_hour = b.trip_hour
 """
 
+
+DUPLICATE_GROUPS_SQL = f"""
+SELECT trip_date, vendorid, passenger_count, trip_distance, fare_amount, trip_year, trip_month, trip_day, trip_hour, count(*) AS cnt
+FROM ({_PRE_PURGE_SQL}) p GROUP BY ALL HAVING count(*) > 1
+"""
+
+_BUCKETS_SQL = _buckets_sql(_PRE_PURGE_SQL)
+
+CLEAN_TRIPS_STEPWISE_SQL = _clean_stepwise_sql(_PRE_PURGE_SQL)
+
 PURGE_DUPLICATE_BUCKETS_SQL = f"""
 SELECT b.trip_date, b.vendorid, b.trip_hour, b.look_alike_groups, count(*) AS rows_removed, sum(p.total_amount) AS revenue_removed
 FROM ({_BUCKETS_SQL}) b JOIN ({_PRE_PURGE_SQL}) p
@@ -765,3 +785,109 @@ STREAM_TRIP_FILES_TO_FACT_SQL = f"""
 SELECT r.file_month, count(*) AS fact_rows, CAST(sum(TRY_CAST(total_amount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue
 FROM ({_INCREMENTAL_FACT_ROWS_SQL.replace("SELECT * FROM (SELECT ", "SELECT * FROM (SELECT file_month, ", 1)}) r GROUP BY 1
 """
+
+
+# -- CSV deliveries ------------------------------------------------------------------
+_BLANKS = "' ' || chr(9)"
+
+
+def _text(field: str) -> str:
+    """Trimmed text of a field, NULL when empty, blank or NaN."""
+    t = f"trim({field}, {_BLANKS})"
+    return f"(CASE WHEN {t} = '' OR lower({t}) = 'nan' THEN NULL ELSE {t} END)"
+
+
+def _number(field: str, exponent: bool = False) -> str:
+    pattern = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)" + ("([eE][+-]?[0-9]+)?" if exponent else "")
+    t = _text(field)
+    return f"(CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+def _timestamp(field: str) -> str:
+    t = _text(field)
+    iso = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
+    us = "[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '{iso}') THEN TRY_CAST(replace({t}, 'T', ' ') AS TIMESTAMP) "
+        f"WHEN regexp_full_match({t}, '{us}') THEN try_strptime(upper({t}), '%m/%d/%Y %I:%M:%S %p') END)"
+    )
+
+
+def _parsed(field: str) -> str:
+    if field.startswith("tpep_"):
+        return _timestamp(field)
+    if field == "store_and_fwd_flag":
+        return _text(field)
+    return _number(field)
+
+
+def _fails(field: str) -> str:
+    return f"({_text(field)} IS NOT NULL AND {_parsed(field)} IS NULL)"
+
+
+_LINES = "SELECT * FROM trip_csv_rows WHERE line_no > 1"
+
+INGEST_TRIP_CSV_SQL = (
+    "SELECT line_id, "
+    + ", ".join(f"{_parsed(c)} AS {c.lower()}" for c in TRIP_FILE_COLUMNS)
+    + f" FROM ({_LINES}) l WHERE NOT ("
+    + " OR ".join(_fails(c) for c in TRIP_FILE_COLUMNS)
+    + ")"
+)
+
+COERCE_NUMERIC_FIELDS_SQL = (
+    "SELECT line_id, VendorID, "
+    + ", ".join(f"{_number(c, exponent=True)} AS {c}" for c in TRIP_FILE_COLUMNS if c not in ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "store_and_fwd_flag", "airport_fee"))
+    + f" FROM ({_LINES}) l"
+)
+
+_FAULT_COUNTS = " UNION ALL ".join(
+    f"""SELECT csv_file, '{c}' AS field,
+      count(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS empty,
+      count(*) FILTER (WHERE {c} <> '' AND trim({c}, {_BLANKS}) = '') AS blank,
+      count(*) FILTER (WHERE lower(trim({c}, {_BLANKS})) = 'nan') AS nan,
+      count(*) FILTER (WHERE {_fails(c)}) AS unparseable
+    FROM ({_LINES}) l GROUP BY csv_file"""
+    for c in TRIP_FILE_COLUMNS
+)
+
+CSV_FIELD_FAULTS_SQL = f"""
+SELECT f.csv_file, f.field, f.empty, f.blank, f.nan, f.unparseable, q.quarantined_lines
+FROM ({_FAULT_COUNTS}) f
+JOIN (SELECT csv_file, count(*) FILTER (WHERE {" OR ".join(_fails(c) for c in TRIP_FILE_COLUMNS)}) AS quarantined_lines
+      FROM ({_LINES}) l GROUP BY csv_file) q ON f.csv_file = q.csv_file
+WHERE f.empty + f.blank + f.nan + f.unparseable > 0
+"""
+
+_STEPWISE_FROM_CSV_CLEAN = _clean_stepwise_sql(_pre_purge_sql(INGEST_TRIP_CSV_SQL))
+
+BUILD_WAREHOUSE_STEPWISE_SQL = f"""
+SELECT CAST(trip_year AS BIGINT) * 1000000 + trip_month * 10000 + trip_day * 100 + trip_hour AS datetime_key,
+  CAST(round_even(vendorid, 0) AS INTEGER) AS vendorid, CAST(round_even(ratecodeid, 0) AS INTEGER) AS ratecodeid,
+  CAST(round_even(payment_type, 0) AS INTEGER) AS payment_type, passenger_count, trip_distance, fare_amount, extra,
+  mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee, trip_duration_minutes,
+  extra + mta_tax + tolls_amount + improvement_surcharge + congestion_surcharge + airport_fee AS total_surcharges,
+  total_amount
+FROM ({_STEPWISE_FROM_CSV_CLEAN}) c
+WHERE vendorid IS NOT NULL AND ratecodeid IS NOT NULL AND payment_type IS NOT NULL
+"""
+
+_STEPWISE_FACT_DAYS = f"""
+SELECT trip_date AS pickup_date, count(*) AS stepwise_trips, sum(total_amount) AS stepwise_revenue
+FROM ({CLEAN_TRIPS_STEPWISE_SQL}) c WHERE vendorid IS NOT NULL AND ratecodeid IS NOT NULL AND payment_type IS NOT NULL
+GROUP BY 1
+"""
+
+PROFILE_DAILY_COMPARISON_SQL = f"""
+WITH f AS (SELECT trip_date AS pickup_date, count(*) AS full_trips, CAST(sum(total_amount) AS DOUBLE) AS full_revenue
+           FROM ({_STAR_ROWS_SQL}) s GROUP BY 1),
+     s AS ({_STEPWISE_FACT_DAYS}),
+     i AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS incremental_trips,
+             CAST(sum(TRY_CAST(total_amount AS DECIMAL(10,2))) AS DOUBLE) AS incremental_revenue
+           FROM ({_INCREMENTAL_FACT_ROWS_SQL}) r GROUP BY 1),
+     d AS (SELECT pickup_date FROM f UNION SELECT pickup_date FROM s UNION SELECT pickup_date FROM i)
+SELECT d.pickup_date, coalesce(full_trips, 0) AS full_trips, coalesce(full_revenue, 0.0) AS full_revenue,
+  coalesce(stepwise_trips, 0) AS stepwise_trips, coalesce(stepwise_revenue, 0.0) AS stepwise_revenue,
+  coalesce(incremental_trips, 0) AS incremental_trips, coalesce(incremental_revenue, 0.0) AS incremental_revenue
+FROM d LEFT JOIN f USING (pickup_date) LEFT JOIN s USING (pickup_date) LEFT JOIN i USING (pickup_date)
+"""

@@ -12,12 +12,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.operators import dimensions as dims
 from tripmart.operators.cleaning import clean_trips_full
 from tripmart.operators.facts import build_fact_full
 from tripmart.operators.quality import amount_stats, layer_row_counts, null_key_audit
-from tripmart.operators.serving import map_view, star_view
+from tripmart.operators.serving import filter_date_range, map_view, star_view
 from tripmart.operators.staging import stage_trips_full
 from tripmart.sources.store import TableStore
 
@@ -62,8 +63,19 @@ class FullWarehouse:
             self.table("dim_datetime"),
         )
 
-    def star_view(self, register: bool = True) -> DataFrame:
-        return star_view(self.fact, *self.dimensions(), register=register)
+    def star_view(self, register: bool = True, start=None, end=None) -> DataFrame:
+        """The star view; with a pickup date range, only fact rows of hours in that range are read.
+
+        Hour keys follow date and hour order and every fact file is sorted by
+        them, so the range becomes a key range that Parquet row-group
+        statistics skip on, instead of a scan of the whole fact.
+        """
+        fact = self.fact
+        if start is not None and end is not None:
+            hours = filter_date_range(self.table("dim_datetime"), start, end)
+            lo, hi = hours.agg(F.min("datetime_key"), F.max("datetime_key")).first()
+            fact = fact.where(F.lit(False)) if lo is None else fact.where(F.col("datetime_key").between(lo, hi))
+        return star_view(fact, *self.dimensions(), register=register)
 
     def map_view(self, register: bool = True) -> DataFrame:
         return map_view(self.clean, register=register)
@@ -103,7 +115,8 @@ def build_warehouse_full(raw: DataFrame, store: TableStore) -> FullWarehouse:
         built["dim_payment_type"],
         built["dim_datetime"],
     )
-    store.replace("fact_taxi_trips", build_fact_full(clean, vendor, rate, payment, hours))
+    fact = build_fact_full(clean, vendor, rate, payment, hours)
+    store.replace("fact_taxi_trips", fact.sortWithinPartitions("datetime_key"))
     wh.star_view(register=True)
     wh.map_view(register=True)
     return wh
