@@ -24,7 +24,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.session import default_buckets
+# The bucket count is part of how keys are defined: with the same rows and
+# the same count, every row gets the same key whatever the partitioning.  It
+# also bounds the per-bucket offsets table that is broadcast (one row each).
+KEY_BUCKETS = 1 << 16
 
 _CHUNK = 1_000_000
 
@@ -50,9 +53,8 @@ def assign_surrogate_keys(
     maximum plus one.  Set ``rows_distinct`` when no two rows are equal on
     ``order_cols`` to skip collapsing repeats.
     """
-    spark = df.sparkSession
     cols = list(order_cols or df.columns)
-    n_buckets = buckets or default_buckets(spark)
+    n_buckets = buckets or KEY_BUCKETS
     bucket = bucket_by if bucket_by is not None else F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(n_buckets))
 
     if rows_distinct:

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and bucket counts.
+"""Session helpers: the shared work folder.
 
 Join strategies are left to the planner.  Dimensions are written before the
 fact reads them, so the planner knows their size on disk and broadcasts one
@@ -39,6 +39,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def default_buckets(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
