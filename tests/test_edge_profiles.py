@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import edge_trips
+from edge_rows import edge_trips
 from tripmart.operators import cleaning, serving
 from tripmart.operators.quality import amount_stats
 from tripmart.operators.staging import stage_trips_full, stage_trips_stepwise
