@@ -112,7 +112,6 @@ def total_surcharges_with_tolls(cols: list[str] | None = None) -> Column:
 
 
 # Text rules of the CSV deliveries.
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 DECIMAL_WITH_EXPONENT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -121,7 +120,7 @@ US_TIMESTAMP = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{
 
 def trim_blanks(c: str | Column) -> Column:
     """Strip leading and trailing spaces and tabs."""
-    return F.regexp_replace(col(c), _EDGE_BLANKS, "")
+    return F.btrim(col(c), F.lit(" \t"))
 
 
 def is_nan_text(trimmed: Column) -> Column:

@@ -32,26 +32,49 @@ def data_lines(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("line_no") > 1)
 
 
+def _typed(field: str, text: Column) -> Column:
+    """The typed value of a field's cleaned text under the load rules."""
+    if field.startswith("tpep_"):
+        return parse_timestamp(text)
+    if field == "store_and_fwd_flag":
+        return text
+    return parse_number(text, PLAIN_DECIMAL)
+
+
 def _parsed(field: str) -> tuple[Column, Column]:
-    """(typed value, fails) for one field under the load rules."""
+    """(typed value, fails) for one field, straight from the raw text."""
     text = text_value(field)
-    if field.startswith("tpep_"):
-        value = parse_timestamp(text)
-    elif field == "store_and_fwd_flag":
-        return text, F.lit(False)
-    else:
-        value = parse_number(text, PLAIN_DECIMAL)
+    value = _typed(field, text)
     return value, text.isNotNull() & value.isNull()
 
 
+def _cleaned_lines(rows: DataFrame) -> DataFrame:
+    """Data lines with every field's cleaned text, computed once per field in its own projection."""
+    return data_lines(rows).select(*LINE_COLUMNS, *[text_value(f).alias(f"_t_{f}") for f in TRIP_FILE_COLUMNS])
+
+
 def parse_trip_lines(rows: DataFrame) -> DataFrame:
-    """Typed fields plus ``failed_fields`` (names of fields that break the rules) per data line."""
-    typed, fails = [], []
-    for field in TRIP_FILE_COLUMNS:
-        value, failed = _parsed(field)
-        typed.append(value.alias(LOWER_CASE_NAMES.get(field, field)))
-        fails.append(F.when(failed, F.lit(field)))
-    return data_lines(rows).select(*LINE_COLUMNS, *typed, F.array_compact(F.array(*fails)).alias("failed_fields"))
+    """Typed fields plus ``failed_fields`` (names of fields that break the rules) per data line.
+
+    Cleaning, typing and the failure check are separate projections, so each
+    field's text is trimmed once and parsed once rather than inside every
+    conditional that needs it.
+    """
+    cleaned = _cleaned_lines(rows)
+    typed = cleaned.select(
+        *LINE_COLUMNS,
+        *[F.col(f"_t_{f}") for f in TRIP_FILE_COLUMNS],
+        *[_typed(f, F.col(f"_t_{f}")).alias(LOWER_CASE_NAMES.get(f, f)) for f in TRIP_FILE_COLUMNS],
+    )
+    fails = [
+        F.when(F.col(f"_t_{f}").isNotNull() & F.col(LOWER_CASE_NAMES.get(f, f)).isNull(), F.lit(f))
+        for f in TRIP_FILE_COLUMNS
+    ]
+    return typed.select(
+        *LINE_COLUMNS,
+        *[LOWER_CASE_NAMES.get(f, f) for f in TRIP_FILE_COLUMNS],
+        F.array_compact(F.array(*fails)).alias("failed_fields"),
+    )
 
 
 STAGING_COLUMNS = ["line_id"] + [LOWER_CASE_NAMES.get(c, c) for c in TRIP_FILE_COLUMNS]
@@ -78,10 +101,11 @@ def coerce_numeric_fields(rows: DataFrame) -> DataFrame:
 
     Numbers may carry an exponent here.  VendorID is passed on as its text.
     """
+    cleaned = data_lines(rows).select("line_id", "VendorID", *[text_value(f).alias(f"_t_{f}") for f in COERCED_NUMERIC_FIELDS])
     out = [F.col("line_id"), F.col("VendorID")]
     for field in COERCED_NUMERIC_FIELDS:
-        out.append(parse_number(text_value(field), DECIMAL_WITH_EXPONENT).alias(field))
-    return data_lines(rows).select(*out)
+        out.append(parse_number(F.col(f"_t_{field}"), DECIMAL_WITH_EXPONENT).alias(field))
+    return cleaned.select(*out)
 
 
 def csv_field_faults(rows: DataFrame) -> DataFrame:
