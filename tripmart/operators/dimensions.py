@@ -108,17 +108,28 @@ def backfill_labels(dim: DataFrame, dimension: str, label_sets=INCREMENTAL_LABEL
     return dim.withColumn(label, F.coalesce(F.col(label), decode_labels(F.col(code), labels, default)))
 
 
-def merge_pickup_times(dim: DataFrame, batch: DataFrame, column: str = "tpep_pickup_datetime") -> DataFrame:
-    """Add the batch's unseen pickup timestamps with keys above the largest key; existing rows unchanged."""
+TIME_MEMBER_COLUMNS = ["datetime_key", "pickup_datetime", "pickup_date", "pickup_hour", "pickup_dow"]
+
+
+def new_pickup_times(dim: DataFrame, batch: DataFrame, start=None, column: str = "tpep_pickup_datetime") -> DataFrame:
+    """Only the batch's unseen pickup timestamps, keyed from ``start`` (default: the largest key plus one).
+
+    The anti-join against the existing dimension is a shuffle join when the
+    dimension is large; only the batch's distinct timestamps cross it.
+    """
     new = distinct_pickups(batch, column).join(dim.select("pickup_datetime"), "pickup_datetime", "left_anti")
-    members = _timestamp_members(new)
     keyed = assign_surrogate_keys(
-        members,
+        _timestamp_members(new),
         "datetime_key",
         ["pickup_datetime"],
-        start=_next_key(dim, "datetime_key"),
+        start=_next_key(dim, "datetime_key") if start is None else start,
         rows_distinct=True,
         bucket_by=F.col("pickup_date"),
     )
-    return dim.select("datetime_key", "pickup_datetime", "pickup_date", "pickup_hour", "pickup_dow").unionByName(keyed)
+    return keyed.select(*TIME_MEMBER_COLUMNS)
+
+
+def merge_pickup_times(dim: DataFrame, batch: DataFrame, column: str = "tpep_pickup_datetime") -> DataFrame:
+    """Add the batch's unseen pickup timestamps with keys above the largest key; existing rows unchanged."""
+    return dim.select(*TIME_MEMBER_COLUMNS).unionByName(new_pickup_times(dim, batch, column=column))
 

@@ -111,10 +111,13 @@ def constraint_violations(
     dim_payment_type: DataFrame,
     dim_datetime: DataFrame,
     fact: DataFrame,
+    datetime_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Violations of the incremental warehouse's declared NOT NULL, UNIQUE and REFERENCES rules.
 
-    UNIQUE counts rows beyond the first per value.  A correct build gives 0 everywhere.
+    UNIQUE counts rows beyond the first per value.  A correct build gives 0
+    everywhere.  ``dim_datetime`` may be only the members being added, with
+    ``datetime_keys`` the whole dimension that fact references must find.
     """
     parts = [
         _table_rules(dim_vendor, "dim_vendor", ["vendor_key", "vendorid"], ["vendor_key", "vendorid"]),
@@ -132,7 +135,7 @@ def constraint_violations(
         _references(fact, "vendor_key", dim_vendor, "vendor_key"),
         _references(fact, "ratecode_key", dim_rate_code, "ratecode_key"),
         _references(fact, "payment_type_key", dim_payment_type, "payment_type_key"),
-        _references(fact, "pickup_datetime_key", dim_datetime, "datetime_key"),
+        _references(fact, "pickup_datetime_key", dim_datetime if datetime_keys is None else datetime_keys, "datetime_key"),
     ]
     out = parts[0]
     for p in parts[1:]:

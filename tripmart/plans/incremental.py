@@ -4,11 +4,13 @@ Per batch (one delivered monthly file):
 
 1. conform the raw rows (failing before any write if a required column is missing);
 2. write them as the batch's slice of the raw table;
-3. merge the batch's unseen codes and pickup timestamps into the dimensions,
-   fill missing labels, and write the new dimension versions;
+3. merge the batch's unseen codes into the code dimensions (a handful of
+   rows, rewritten whole) and fill missing labels; write only the batch's new
+   pickup timestamps as its slice of the time dimension, which grows with the
+   data and is therefore never rewritten;
 4. build the batch's fact rows against those dimensions and write them;
-5. check the declared rules on what was written; only then record the batch
-   as complete.
+5. check the declared rules on what was written; only then commit the
+   batch's new table versions together with its completion mark.
 
 Readers see only completed batches, so a batch interrupted at any step leaves
 nothing behind: restarting skips completed batches, writes the interrupted
@@ -89,14 +91,23 @@ class IncrementalWarehouse:
         return {name: self.store.batch_table(table, last) for name, table in DIMENSION_TABLES.items()}
 
     def time_dimension(self) -> DataFrame:
+        """The earlier load's members plus the slice of new members each completed batch added."""
+        seed = self.seed_times.select(*dims.TIME_MEMBER_COLUMNS)
+        if self._last_batch() is None:
+            return seed
+        return seed.unionByName(self.store.table(TIME_TABLE).select(*dims.TIME_MEMBER_COLUMNS))
+
+    def _next_keys(self) -> tuple[int, int]:
+        """(next trip key, next pickup-time key), kept in the load log of the last batch."""
         last = self._last_batch()
-        return self.seed_times if last is None else self.store.batch_table(TIME_TABLE, last)
+        if last is None:
+            top = self.seed_times.agg(F.max("datetime_key")).first()[0]
+            return 1, int(top or 0) + 1
+        row = self.store.batch_table(LOAD_LOG, last).first()
+        return int(row["next_trip_key"]), int(row["next_datetime_key"])
 
     def next_trip_key(self) -> int:
-        last = self._last_batch()
-        if last is None:
-            return 1
-        return int(self.store.batch_table(LOAD_LOG, last).first()["next_trip_key"])
+        return self._next_keys()[0]
 
     def fact(self) -> DataFrame:
         return self.store.table(FACT_TABLE)
@@ -105,7 +116,7 @@ class IncrementalWarehouse:
         return self.store.table(RAW_TABLE)
 
     def load_log(self) -> DataFrame:
-        """One row per completed batch: file_month, fact_rows, revenue, next_trip_key."""
+        """One row per completed batch: file_month, fact_rows, revenue and the next free keys."""
         return self.store.table(LOAD_LOG)
 
     # -- loading ---------------------------------------------------------------
@@ -113,20 +124,29 @@ class IncrementalWarehouse:
         """Load one batch and record it as complete once all its tables are written and checked."""
         select_required(raw_batch)
         store = self.store
-        raw = store.put_batch(RAW_TABLE, batch, conform_trips_incremental(raw_batch).withColumn("file_month", F.lit(batch)))
+        raw = store.put_batch(
+            RAW_TABLE, batch, conform_trips_incremental(raw_batch).withColumn("file_month", F.lit(batch)), defer=True
+        )
+        start, time_start = self._next_keys()
         codes = backfill_code_dimensions(merge_code_dimensions(self.code_dimensions(), raw))
-        times = dims.merge_pickup_times(self.time_dimension(), raw)
-        written = store.put_batches({**{DIMENSION_TABLES[n]: d for n, d in codes.items()}, TIME_TABLE: times}, batch)
-        vendor, rate, payment, hours = (written[t] for t in ("dim_vendor", "dim_rate_code", "dim_payment_type", TIME_TABLE))
-        start = self.next_trip_key()
-        fact = store.put_batch(FACT_TABLE, batch, build_fact_incremental(raw, vendor, rate, payment, hours, start=start, stored=True))
-        require_no_violations(constraint_violations(vendor, rate, payment, hours, fact))
+        known_times = self.time_dimension()
+        new_times = dims.new_pickup_times(known_times, raw, start=time_start)
+        written = store.put_batches(
+            {**{DIMENSION_TABLES[n]: d for n, d in codes.items()}, TIME_TABLE: new_times}, batch, defer=True
+        )
+        vendor, rate, payment, added = (written[t] for t in ("dim_vendor", "dim_rate_code", "dim_payment_type", TIME_TABLE))
+        hours = known_times.unionByName(added)
+        fact = store.put_batch(
+            FACT_TABLE, batch, build_fact_incremental(raw, vendor, rate, payment, hours, start=start, stored=True), defer=True
+        )
+        require_no_violations(constraint_violations(vendor, rate, payment, added, fact, datetime_keys=hours))
+        next_time = added.agg(F.coalesce(F.max("datetime_key") + 1, F.lit(time_start).cast("bigint"))).first()[0]
         summary = fact.agg(
             F.count(F.lit(1)).alias("fact_rows"),
             F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
             F.coalesce(F.max("trip_key") + 1, F.lit(start).cast("bigint")).alias("next_trip_key"),
-        ).select(F.lit(batch).alias("file_month"), "*")
-        store.put_batch(LOAD_LOG, batch, summary)
+        ).select(F.lit(batch).alias("file_month"), "*", F.lit(next_time).cast("bigint").alias("next_datetime_key"))
+        store.put_batch(LOAD_LOG, batch, summary, defer=True)
         store.mark_complete(batch)
         self.loaded.append(batch)
 

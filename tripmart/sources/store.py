@@ -50,6 +50,8 @@ class TableStore:
         self.root = root.rstrip("/")
         # Newest committed version per (table, batch): path and schema (None if not yet read).
         self._versions: dict[tuple[str, str | None], tuple[str, T.StructType | None]] | None = None
+        # Batch versions written but committed only with their batch's completion mark.
+        self._pending: list[tuple[str, str | None, str, str]] = []
 
     # -- commit log -------------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -73,8 +75,13 @@ class TableStore:
         rows = [(name, batch, version, path, time.time_ns()) for name, batch, version, path in entries]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
-    def _write(self, items: list[tuple[str, str | None, DataFrame]]) -> dict[tuple[str, str | None], DataFrame]:
-        """Write each DataFrame to a new version folder, concurrently, then commit them together."""
+    def _write(
+        self, items: list[tuple[str, str | None, DataFrame]], defer: bool = False
+    ) -> dict[tuple[str, str | None], DataFrame]:
+        """Write each DataFrame to a new version folder, concurrently, then commit them together.
+
+        With ``defer`` the versions are committed later, with their batch's completion mark.
+        """
         known = self._known()
         planned = []
         for name, batch, df in items:
@@ -90,7 +97,11 @@ class TableStore:
         else:
             with ThreadPoolExecutor(max_workers=min(8, len(planned))) as pool:
                 list(pool.map(write, planned))
-        self._commit([(n, b, v, p) for n, b, v, p, _ in planned])
+        entries = [(n, b, v, p) for n, b, v, p, _ in planned]
+        if defer:
+            self._pending.extend(entries)
+        else:
+            self._commit(entries)
         out = {}
         for name, batch, _, path, df in planned:
             known[(name, batch)] = (path, df.schema)
@@ -149,13 +160,16 @@ class TableStore:
         return reader.parquet(*paths)
 
     # -- batched tables -----------------------------------------------------
-    def put_batch(self, name: str, batch: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as batch ``batch`` of table ``name``, replacing an earlier attempt of that batch."""
-        return self._write([(name, batch, df)])[(name, batch)]
+    def put_batch(self, name: str, batch: str, df: DataFrame, defer: bool = False) -> DataFrame:
+        """Write ``df`` as batch ``batch`` of table ``name``, replacing an earlier attempt of that batch.
+
+        With ``defer`` the new version is committed together with ``mark_complete(batch)``.
+        """
+        return self._write([(name, batch, df)], defer)[(name, batch)]
 
-    def put_batches(self, name_to_df: dict[str, DataFrame], batch: str) -> dict[str, DataFrame]:
+    def put_batches(self, name_to_df: dict[str, DataFrame], batch: str, defer: bool = False) -> dict[str, DataFrame]:
         """Write one batch of several tables concurrently."""
-        written = self._write([(name, batch, df) for name, df in name_to_df.items()])
+        written = self._write([(name, batch, df) for name, df in name_to_df.items()], defer)
         return {name: written[(name, batch)] for name in name_to_df}
 
     def batch_table(self, name: str, batch: str) -> DataFrame | None:
@@ -163,8 +177,10 @@ class TableStore:
         return self._read(name, batch) if (name, batch) in self._known() else None
 
     def mark_complete(self, batch: str) -> None:
-        version = _new_version()
-        self._commit([(COMPLETED, batch, version, "")])
+        """Commit the batch's deferred versions and its completion mark in one log write."""
+        mine = [e for e in self._pending if e[1] == batch]
+        self._commit(mine + [(COMPLETED, batch, _new_version(), "")])
+        self._pending = [e for e in self._pending if e[1] != batch]
         self._known()[(COMPLETED, batch)] = ("", None)
 
     def completed_batches(self) -> list[str]:
