@@ -117,3 +117,15 @@ def test_parquet_to_csv_round_trip(spark, edge):
     ).csv(path)
     nan_row = back.where(F.col("total_amount") == 25.0).first()
     assert nan_row.tip_amount is None
+
+
+def test_csv_files_round_trip_through_the_load_rules(spark, edge):
+    from tripmart.operators.staging import stage_trips_stepwise
+
+    path = fresh_dir(spark, "csv-files")
+    csv_text.parquet_to_csv(edge, path)
+    loaded, quarantined = csv_text.read_trips_csv(spark, path)
+    assert quarantined.count() == 0
+    got = sorted((tuple(r)[1:] for r in loaded.collect()), key=repr)
+    want = sorted((tuple(r) for r in stage_trips_stepwise(edge.drop("file_month")).collect()), key=repr)
+    assert got == want

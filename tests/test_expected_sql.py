@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL on DuckDB, over the sf0.01 tables."""
+"""Jobs against SQL stating their expected results, run on DuckDB over the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, duck, name):
+def test_job_matches_expected_sql(spark, sf001, duck, name):
     got = getattr(jobs, name)(spark, sf001)
     cur = duck.execute(CASES[name])
     assert [c.lower() for c in got.columns] == [d[0].lower() for d in cur.description]

@@ -408,9 +408,9 @@ def dw_table(spark, data_dir, name):
 
 
 
-# -- reference SQL ------------------------------------------------------------------
+# -- expected results as SQL ------------------------------------------------------------------
 # DuckDB SQL over the delivered tables (registered as views under their table
-# names) that states what a job returns, for checking the Spark jobs.
+# names) that states what a job returns, for checking the Spark jobs against.
 
 _MONEY = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee"]
 

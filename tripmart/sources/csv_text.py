@@ -148,6 +148,40 @@ def csv_field_faults(rows: DataFrame) -> DataFrame:
     )
 
 
+def read_trip_csv_lines(spark, path: str) -> DataFrame:
+    """Delivered CSV files under ``path`` as lines split by position into their 19 text fields.
+
+    Comma separated and quoted with doubled quotes; the header line of each
+    file is skipped.  ``csv_file`` is the file's name; ``line_id`` is unique
+    and stable for the same files (a position within each file split), and
+    ``line_no`` is unknown once a file is split, so it is left NULL.
+    """
+    schema = ", ".join(f"`{c}` string" for c in TRIP_FILE_COLUMNS)
+    lines = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", None)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(schema)
+        .csv(path)
+    )
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("csv_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        *TRIP_FILE_COLUMNS,
+    )
+
+
+def read_trips_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """(loaded staging rows, quarantined lines) of the CSV files under ``path``, by the load rules."""
+    return ingest_trip_csv(read_trip_csv_lines(spark, path).withColumn("line_no", F.lit(2).cast("bigint")))
+
+
 # -- writing CSV ----------------------------------------------------------------
 def parquet_to_csv(raw: DataFrame, path: str) -> None:
     """Write raw trips as CSV with a header line and no index column, one folder per file month.
