@@ -80,6 +80,7 @@ def build_fact_stepwise(
     dim_payment_type: DataFrame,
     dim_datetime: DataFrame,
     stored: bool = False,
+    with_keys: bool = True,
 ) -> DataFrame:
     """The stepwise fact on computed keys: the hour number, the rate code rounded to INT.
 
@@ -87,7 +88,8 @@ def build_fact_stepwise(
     surcharge total includes tolls and is NULL when any part is NULL.  Trips
     may repeat, and each copy gets its own key.  With ``stored`` (``clean`` is
     a scan of the written clean table) keys come from row positions and need
-    no shuffle; otherwise rows are numbered in a total order.
+    no shuffle; otherwise rows are numbered in a total order.  Without
+    ``with_keys`` there is no ``trip_key``, for reports that only aggregate.
     """
     rows = _codes_present(clean)
     if stored:
@@ -109,6 +111,8 @@ def build_fact_stepwise(
     )
     if stored:
         return joined.select(*STEPWISE_FACT_COLUMNS)
+    if not with_keys:
+        return joined.select(*STEPWISE_FACT_COLUMNS[1:])
     return assign_surrogate_keys(joined.select(*STEPWISE_FACT_COLUMNS[1:]), "trip_key")
 
 
@@ -121,6 +125,7 @@ def build_fact_incremental(
     start: int = 1,
     keep_codes: bool = False,
     stored: bool = False,
+    with_keys: bool = True,
 ) -> DataFrame:
     """Incremental fact rows straight from conformed raw trips.
 
@@ -163,7 +168,9 @@ def build_fact_incremental(
     fact = joined.select(
         *keys, "vendor_key", "ratecode_key", "payment_type_key", "pickup_datetime_key", *measures, *natural
     )
-    if not stored:
+    if not stored and with_keys:
         fact = assign_surrogate_keys(fact, "trip_key", start=start)
     cols = INCREMENTAL_FACT_COLUMNS + (["vendorid", "ratecodeid", "payment_type", "pickup_datetime"] if keep_codes else [])
+    if not (stored or with_keys):
+        cols = cols[1:]
     return fact.select(*cols)

@@ -31,10 +31,16 @@ def profile_daily_comparison(raw: DataFrame, star: DataFrame, seed: IncrementalW
     results are joined.  A profile without trips on a day shows 0 and 0.0.
     """
     full = _daily(star, F.col("pickup_date"), "full")
-    stepwise = _daily(stepwise_fact_from_staged(stage_trips_stepwise(raw)), stepwise_day(), "stepwise")
+    stepwise = _daily(stepwise_fact_from_staged(stage_trips_stepwise(raw), with_keys=False), stepwise_day(), "stepwise")
     codes, times = merged_dimensions_for(seed, raw)
     inc_fact = build_fact_incremental(
-        conform_trips_incremental(raw), codes["vendor"], codes["rate_code"], codes["payment_type"], times, keep_codes=True
+        conform_trips_incremental(raw),
+        codes["vendor"],
+        codes["rate_code"],
+        codes["payment_type"],
+        times,
+        keep_codes=True,
+        with_keys=False,
     )
     incremental = _daily(inc_fact, F.col("pickup_datetime").cast("date"), "incremental")
     joined = full.join(stepwise, "pickup_date", "full_outer").join(incremental, "pickup_date", "full_outer")

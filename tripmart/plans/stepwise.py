@@ -97,9 +97,11 @@ def build_warehouse_stepwise(csv_rows: DataFrame, store: TableStore) -> Stepwise
     return wh
 
 
-def stepwise_fact_from_staged(staged: DataFrame) -> DataFrame:
+def stepwise_fact_from_staged(staged: DataFrame, with_keys: bool = True) -> DataFrame:
     """The stepwise fact computed lazily from stepwise-staged trips (no tables written)."""
     clean = clean_trips_stepwise(staged)
     d = stepwise_dimensions(clean)
-    return build_fact_stepwise(clean, d["dim_vendor"], d["dim_rate_code"], d["dim_payment_type"], d["dim_datetime"])
+    return build_fact_stepwise(
+        clean, d["dim_vendor"], d["dim_rate_code"], d["dim_payment_type"], d["dim_datetime"], with_keys=with_keys
+    )
 
