@@ -40,6 +40,8 @@ CASES = {
     "csv_field_faults": jobs.CSV_FIELD_FAULTS_SQL,
     "build_warehouse_stepwise": jobs.BUILD_WAREHOUSE_STEPWISE_SQL,
     "read_trips_from_database": jobs.CONFORM_TRIPS_INCREMENTAL_SQL,
+    "zone_pair_flows": jobs.ZONE_PAIR_FLOWS_SQL,
+    "hourly_demand_profile": jobs.HOURLY_DEMAND_PROFILE_SQL,
 }
 
 

@@ -162,6 +162,10 @@ def pickup_zone_summary(spark, data_dir):
     return serving.pickup_zone_summary(trip_map_view(spark, data_dir))
 
 
+def zone_pair_flows(spark, data_dir):
+    return serving.zone_pair_flows(clean_trips_full(spark, data_dir))
+
+
 # -- full profile, over a built warehouse -------------------------------------------
 def build_fact_full(spark, data_dir):
     return full_warehouse(spark, data_dir).fact
@@ -189,6 +193,10 @@ def daily_summary(spark, data_dir, start=SUMMARY_START, end=SUMMARY_END):
     return serving.daily_summary(star, start, end)
 
 
+def hourly_demand_profile(spark, data_dir):
+    return serving.hourly_demand_profile(full_warehouse(spark, data_dir).star_view())
+
+
 def layer_row_counts(spark, data_dir):
     return full_warehouse(spark, data_dir).layer_row_counts()
 
@@ -512,6 +520,19 @@ SELECT locationid, count(*) AS trips, CAST(sum(passenger_count) AS BIGINT) AS pa
 FROM ({TRIP_MAP_VIEW_SQL}) m GROUP BY locationid
 """
 
+ZONE_PAIR_FLOWS_SQL = f"""
+SELECT pulocationid AS pickup_locationid, dolocationid AS dropoff_locationid, count(*) AS trips,
+  CAST(sum(trip_distance) AS DECIMAL(20,3)) AS total_trip_distance, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+  CAST(sum(trip_duration_minutes) AS BIGINT) AS total_duration_minutes
+FROM ({CLEAN_TRIPS_FULL_SQL}) c GROUP BY 1, 2
+"""
+
+HOURLY_DEMAND_PROFILE_SQL = f"""
+SELECT trip_dow AS pickup_dow, trip_hour AS pickup_hour, count(*) AS trips,
+  CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue, count(DISTINCT trip_date) AS active_days
+FROM ({_STAR_ROWS_SQL}) s GROUP BY 1, 2
+"""
+
 FACT_JOIN_LOSS_BY_DAY_SQL = f"""
 SELECT trip_date, count(*) AS clean_trips, count(*) FILTER (WHERE {_HAS_CODES}) AS fact_trips,
   count(*) FILTER (WHERE NOT ({_HAS_CODES})) AS lost_trips,

@@ -114,3 +114,33 @@ def pickup_zone_summary(map_rows: DataFrame) -> DataFrame:
         F.sum("trip_distance").cast(T.DecimalType(20, 3)).alias("total_trip_distance"),
         F.sum("total_amount").cast(T.DecimalType(20, 2)).alias("revenue"),
     )
+
+
+def zone_pair_flows(clean: DataFrame) -> DataFrame:
+    """Origin-destination table: per pickup and drop-off zone pair, trips, distance, revenue and minutes.
+
+    Built from the clean trips, like the map view, so trips with a missing code
+    count too.  Airport pairs are the busiest; every task pre-aggregates before
+    the shuffle, so they cost one row per task.
+    """
+    return clean.groupBy(
+        F.col("pulocationid").alias("pickup_locationid"), F.col("dolocationid").alias("dropoff_locationid")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("trip_distance").cast(T.DecimalType(20, 3)).alias("total_trip_distance"),
+        F.sum("total_amount").cast(T.DecimalType(20, 2)).alias("total_revenue"),
+        F.sum("trip_duration_minutes").cast("bigint").alias("total_duration_minutes"),
+    )
+
+
+def hourly_demand_profile(star: DataFrame) -> DataFrame:
+    """Per pickup weekday (0 Sunday) and hour: trips, revenue and the number of dates they fall on.
+
+    The distinct dates per slot are a small set (one per calendar day), so the
+    exact distinct count is cheap.
+    """
+    return star.groupBy("pickup_dow", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").cast(T.DecimalType(20, 2)).alias("total_revenue"),
+        F.count_distinct("pickup_date").alias("active_days"),
+    )
