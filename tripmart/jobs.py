@@ -8,10 +8,9 @@ folder under the session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import labels as _labels
@@ -34,14 +33,17 @@ SUMMARY_START, SUMMARY_END = "2023-01-01", "2023-06-30"
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered raw trip records of ``data_dir``."""
     return _read_trips(spark, f"{data_dir.rstrip('/')}/trip_records.parquet")
 
 
 def staged_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips in full-profile staging types (lazy)."""
     return staging.stage_trips_full(trips(spark, data_dir))
 
 
 def staged_stepwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips in stepwise staging types (lazy)."""
     return staging.stage_trips_stepwise(trips(spark, data_dir))
 
 
@@ -53,63 +55,78 @@ def full_warehouse(spark: SparkSession, data_dir: str) -> FullWarehouse:
 
 # -- raw deliveries -----------------------------------------------------------
 def read_trips_parquet(spark, data_dir):
+    """Every raw trip record as stored, with the month of the file that delivered it."""
     return trips(spark, data_dir)
 
 
 def file_row_counts(spark, data_dir):
+    """Per delivered monthly file: rows, NULL pickups, pickups outside the month, first and last pickup; for reconciling loads."""
     return deliveries.file_row_counts(trips(spark, data_dir))
 
 
 def late_trip_records(spark, data_dir):
+    """Records whose pickup month differs from their file's month, counted per file month and pickup month."""
     return deliveries.late_trip_records(trips(spark, data_dir))
 
 
 def resent_trip_records(spark, data_dir):
+    """Trip records delivered again in more than one monthly file, with the months and the number of copies."""
     return deliveries.resent_trip_records(trips(spark, data_dir))
 
 
 def pickup_time_parts(spark, data_dir):
+    """Calendar parts, Sunday-based weekday and YYYYMMDDHH hour key of every pickup, as the time dimensions use them."""
     return deliveries.pickup_time_parts(trips(spark, data_dir))
 
 
 def trip_duration_and_surcharges(spark, data_dir):
+    """Per trip: minutes (boundaries crossed) and the surcharge totals with and without tolls."""
     return deliveries.trip_duration_and_surcharges(trips(spark, data_dir))
 
 
 def decode_code_labels(spark, data_dir):
+    """Every vendor, rate and payment code seen, labelled under the full and the incremental label sets."""
     return deliveries.decode_code_labels(trips(spark, data_dir))
 
 
 def narrow_numeric_codes(spark, data_dir):
+    """Per double-typed code or count value: the INT it narrows to (ties to even) and how many rows hold it."""
     return deliveries.narrow_numeric_codes(trips(spark, data_dir))
 
 
 def select_required_columns(spark, data_dir):
+    """The 18 required trip columns in order; fails naming every missing one."""
     return staging.select_required(trips(spark, data_dir))
 
 
 def normalize_column_names(spark, data_dir):
+    """Trip columns under lower-case names in file order, values untouched."""
     return staging.normalize_names(trips(spark, data_dir))
 
 
 def fill_missing_passengers(spark, data_dir):
+    """Raw trips with a missing passenger count set to 0."""
     return staging.fill_passenger_count(trips(spark, data_dir))
 
 
 def conform_trips_incremental(spark, data_dir):
+    """Raw trips conformed to the incremental loader's 18-column raw table."""
     return staging.conform_trips_incremental(trips(spark, data_dir))
 
 
 # -- full profile, stage by stage (lazy) ----------------------------------------
 def stage_trips_full(spark, data_dir):
+    """Raw trips in the full profile's staging types."""
     return staged_full(spark, data_dir)
 
 
 def filter_valid_trips(spark, data_dir):
+    """Staged trips with both times present and non-negative distance and total."""
     return cleaning.filter_valid_trips(staged_full(spark, data_dir))
 
 
 def distinct_trips(spark, data_dir):
+    """One copy of staged trips that agree on everything but the store-and-forward flag."""
     return cleaning.distinct_trips(staged_full(spark, data_dir))
 
 
@@ -130,48 +147,59 @@ def _clean(spark, data_dir):
 
 
 def dim_vendor_full(spark, data_dir):
+    """The vendor dimension of the clean trips, keyed in code order."""
     return dims.dim_vendor(_clean(spark, data_dir))
 
 
 def dim_rate_code_full(spark, data_dir):
+    """The rate-code dimension of the clean trips, keyed in code order."""
     return dims.dim_rate_code(_clean(spark, data_dir))
 
 
 def dim_payment_type_full(spark, data_dir):
+    """The payment-type dimension of the clean trips, keyed in code order."""
     return dims.dim_payment_type(_clean(spark, data_dir))
 
 
 def dim_datetime_hourly(spark, data_dir):
+    """The pickup-hour dimension of the clean trips, keyed in date and hour order."""
     return dims.dim_datetime_hourly(_clean(spark, data_dir))
 
 
 def assign_trip_keys(spark, data_dir):
+    """Clean trips with trip keys that do not depend on partitioning or evaluation."""
     clean = clean_trips_full(spark, data_dir).select(*FULL_CLEAN_BASE_COLUMNS)
     return _assign_trip_keys(clean)
 
 
 def fact_join_loss_by_day(spark, data_dir):
+    """Per trip date: clean trips, those reaching the fact, and the trips and revenue lost to NULL codes."""
     return quality.fact_join_loss_by_day(_clean(spark, data_dir))
 
 
 def trip_map_view(spark, data_dir):
+    """The map view over the written clean table, registered under its view name."""
     return serving.map_view(clean_trips_full(spark, data_dir), register=True)
 
 
 def pickup_zone_summary(spark, data_dir):
+    """Per pickup zone: trips, passengers, distance and revenue from the map view."""
     return serving.pickup_zone_summary(trip_map_view(spark, data_dir))
 
 
 def zone_pair_flows(spark, data_dir):
+    """Per pickup and drop-off zone pair: trips, distance, revenue and minutes from the clean trips."""
     return serving.zone_pair_flows(clean_trips_full(spark, data_dir))
 
 
 # -- full profile, over a built warehouse -------------------------------------------
 def build_fact_full(spark, data_dir):
+    """The full-profile fact table of a fresh rebuild."""
     return full_warehouse(spark, data_dir).fact
 
 
 def star_view(spark, data_dir):
+    """The star view of a fresh rebuild, registered under its view name."""
     return full_warehouse(spark, data_dir).star_view(register=True)
 
 
@@ -184,32 +212,39 @@ def build_warehouse_full(spark, data_dir):
 
 
 def trips_in_date_range(spark, data_dir, start="2023-02-27", end="2023-03-05"):
+    """Star-view trips picked up between two dates, both included; bounds travel as values."""
     star = full_warehouse(spark, data_dir).star_view(start=start, end=end)
     return serving.trips_in_date_range(star, start, end)
 
 
 def daily_summary(spark, data_dir, start=SUMMARY_START, end=SUMMARY_END):
+    """Per pickup date in range: trips, passengers, distance and revenue, ordered by date."""
     star = full_warehouse(spark, data_dir).star_view(start=start, end=end)
     return serving.daily_summary(star, start, end)
 
 
 def hourly_demand_profile(spark, data_dir):
+    """Per pickup weekday and hour: trips, revenue and the dates they fall on."""
     return serving.hourly_demand_profile(full_warehouse(spark, data_dir).star_view())
 
 
 def layer_row_counts(spark, data_dir):
+    """Row counts of staging, clean table and fact, for reconciliation."""
     return full_warehouse(spark, data_dir).layer_row_counts()
 
 
 def null_key_audit(spark, data_dir):
+    """NULLs in each foreign key of the fact (0 on a correct build)."""
     return full_warehouse(spark, data_dir).null_key_audit()
 
 
 def amount_stats(spark, data_dir):
+    """Minimum, maximum and exact mean total amount of the fact."""
     return full_warehouse(spark, data_dir).amount_stats()
 
 
 def approx_amount_quantiles(spark, data_dir):
+    """Approximate quantiles of the fact's total amounts, in one pass."""
     return quality.approx_amount_quantiles(full_warehouse(spark, data_dir).fact)
 
 
@@ -222,10 +257,12 @@ def export_daily_summary_csv(spark, data_dir, start="2023-01-01", end="2023-01-3
 
 # -- stepwise profile -----------------------------------------------------------
 def stage_trips_stepwise(spark, data_dir):
+    """Raw trips in the stepwise profile's all-double staging types."""
     return staged_stepwise(spark, data_dir)
 
 
 def filter_complete_trips(spark, data_dir):
+    """Stepwise-staged trips with pickup, drop-off and total present."""
     return cleaning.filter_complete_trips(staged_stepwise(spark, data_dir))
 
 
@@ -234,26 +271,32 @@ def _pre_purge(spark, data_dir):
 
 
 def clean_trips_stepwise(spark, data_dir):
+    """The stepwise clean table: complete trips with derived parts, purged vendor-hours removed."""
     return cleaning.purge_duplicate_buckets(_pre_purge(spark, data_dir))
 
 
 def duplicate_groups(spark, data_dir):
+    """Groups of look-alike stepwise trips with more than one row."""
     return cleaning.duplicate_groups(_pre_purge(spark, data_dir))
 
 
 def purge_duplicate_buckets(spark, data_dir):
+    """The vendor-hours the stepwise duplicate removal empties, with trips and revenue removed."""
     return cleaning.purged_bucket_report(_pre_purge(spark, data_dir))
 
 
 def dim_datetime_hour_key(spark, data_dir):
+    """The stepwise pickup-hour dimension keyed by the number YYYYMMDDHH."""
     return dims.dim_datetime_hour_key(clean_trips_stepwise(spark, data_dir))
 
 
 def build_fact_stepwise(spark, data_dir):
+    """The stepwise fact over the raw trips, on computed keys."""
     return stepwise_fact_from_staged(staged_stepwise(spark, data_dir))
 
 
 def csv_rows(spark, data_dir):
+    """The delivered CSV lines, split into their text fields."""
     return read_table(spark, data_dir, "trip_csv_rows")
 
 
@@ -272,10 +315,12 @@ def ingest_trip_csv(spark, data_dir):
 
 
 def coerce_numeric_fields(spark, data_dir):
+    """The 14 numeric CSV fields as doubles, unparseable text as NULL."""
     return csv_text.coerce_numeric_fields(csv_rows(spark, data_dir))
 
 
 def csv_field_faults(spark, data_dir):
+    """Per CSV file and field: empty, blank, NaN and unparseable values, and quarantined lines."""
     return csv_text.csv_field_faults(csv_rows(spark, data_dir))
 
 
@@ -302,22 +347,26 @@ def incremental_seed(spark, data_dir, store: TableStore | None = None) -> inc.In
 
 
 def dim_datetime_timestamp(spark, data_dir):
+    """A pickup-time dimension built from scratch: one row per distinct pickup timestamp."""
     return dims.dim_datetime_timestamp(trips(spark, data_dir))
 
 
 def merge_new_dimension_members(spark, data_dir):
+    """The earlier load's code dimensions with the trips' unseen codes added."""
     seed = incremental_seed(spark, data_dir)
     conformed = staging.conform_trips_incremental(trips(spark, data_dir))
     return inc.as_members(inc.merge_code_dimensions(seed.seed_codes, conformed))
 
 
 def backfill_dimension_labels(spark, data_dir):
+    """The merged code dimensions with missing labels filled."""
     seed = incremental_seed(spark, data_dir)
     codes, _ = inc.merged_dimensions_for(seed, trips(spark, data_dir))
     return inc.as_members(codes)
 
 
 def merge_pickup_time_members(spark, data_dir):
+    """The earlier load's pickup-time dimension with the trips' unseen timestamps added."""
     seed = incremental_seed(spark, data_dir)
     return dims.merge_pickup_times(seed.seed_times, trips(spark, data_dir))
 
@@ -346,10 +395,12 @@ def _incremental_one_batch(spark, data_dir):
 
 
 def build_fact_incremental(spark, data_dir):
+    """Incremental fact rows for all trips as one batch, against the merged dimensions."""
     return _incremental_one_batch(spark, data_dir)[1]
 
 
 def constraint_violations(spark, data_dir):
+    """Violations of the incremental warehouse's declared rules for all trips as one batch."""
     written, fact = _incremental_one_batch(spark, data_dir)
     return quality.constraint_violations(
         written["dim_vendor"], written["dim_rate_code"], written["dim_payment_type"], written["dim_datetime"], fact
@@ -357,6 +408,7 @@ def constraint_violations(spark, data_dir):
 
 
 def load_warehouse_incremental(spark, data_dir):
+    """Load every monthly batch into a fresh incremental warehouse; the final fact with natural values."""
     wh = incremental_seed(spark, data_dir).load(trips(spark, data_dir))
     return wh.fact_with_codes()
 
@@ -394,12 +446,14 @@ RAW_DB_TABLE = "raw_yellow_tripdata"
 
 
 def load_raw_trips_to_database(spark, data_dir, url: str | None = None):
+    """Append the conformed raw trips to a database table over JDBC and read the table back."""
     url = url or _embedded_database_url()
     jdbc.write_jdbc(staging.conform_trips_incremental(trips(spark, data_dir)), url, RAW_DB_TABLE)
     return jdbc.lower_names(jdbc.read_jdbc(spark, url, RAW_DB_TABLE))
 
 
 def read_trips_from_database(spark, data_dir, url: str | None = None, partitions: int = 8):
+    """Fill a database table with the conformed raw trips, then read it back in parallel ranges of pickup zone."""
     url = url or _embedded_database_url()
     jdbc.write_jdbc(staging.conform_trips_incremental(trips(spark, data_dir)), url, RAW_DB_TABLE)
     return jdbc.lower_names(jdbc.read_jdbc(spark, url, RAW_DB_TABLE, split_column="pulocationid", partitions=partitions))
@@ -407,11 +461,13 @@ def read_trips_from_database(spark, data_dir, url: str | None = None, partitions
 
 # -- cross-profile ------------------------------------------------------------------
 def profile_daily_comparison(spark, data_dir):
+    """Per pickup date: trips and revenue kept by the full, stepwise and incremental profiles."""
     star = full_warehouse(spark, data_dir).star_view()
     return _compare(trips(spark, data_dir), star, incremental_seed(spark, data_dir))
 
 
 def dw_table(spark, data_dir, name):
+    """One table of the earlier incremental load."""
     return read_table(spark, data_dir, name)
 
 
