@@ -12,9 +12,10 @@ from tripmart.plans.stepwise import stepwise_fact_from_staged
 
 
 def _daily(df: DataFrame, date_col, prefix: str) -> DataFrame:
+    """Trips and revenue per day; decimal amounts are summed exactly and only the total becomes a double."""
     return df.groupBy(date_col.alias("pickup_date")).agg(
         F.count(F.lit(1)).alias(f"{prefix}_trips"),
-        F.sum(F.col("total_amount").cast("double")).alias(f"{prefix}_revenue"),
+        F.sum("total_amount").cast("double").alias(f"{prefix}_revenue"),
     )
 
 
