@@ -69,10 +69,15 @@ def assign_surrogate_keys(
     sizes = rows.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
     # One row per bucket: a bounded table, so a single-task running sum and a broadcast are safe.
     prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(prior), F.lit(0)).alias("_offset"))
+    offsets = sizes.select(
+        F.col("_bucket").alias("_of_bucket"), F.coalesce(F.sum("_size").over(prior), F.lit(0)).alias("_offset")
+    )
     first = F.lit(start) if not isinstance(start, Column) else start
-    keyed = rows.join(F.broadcast(offsets), "_bucket").withColumn(
-        "_first", (first.cast("long") + F.col("_offset") + F.col("_upto") - F.col("_copies"))
+    # Null-safe: a bucket column may be NULL, and those rows are numbered like any other bucket.
+    keyed = (
+        rows.join(F.broadcast(offsets), F.col("_bucket").eqNullSafe(F.col("_of_bucket")))
+        .drop("_of_bucket")
+        .withColumn("_first", (first.cast("long") + F.col("_offset") + F.col("_upto") - F.col("_copies")))
     )
 
     if rows_distinct:
