@@ -22,7 +22,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from every node of a batch to the smallest node it reaches there; a batch at a time bounds the memory."""
     for batch in batches:
-        nodes, ends = np.unique(np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]), return_inverse=True)
+        columns = [batch[c].to_numpy(zero_copy_only=False) for c in ("a", "b")]
+        nodes, ends = np.unique(np.concatenate(columns), return_inverse=True)
         parent = list(range(len(nodes)))
 
         def root(x: int, parent: list[int] = parent) -> int:
@@ -37,7 +38,7 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parent[max(x, y)] = min(x, y)
         roots = np.array([root(x) for x in range(len(nodes))], dtype=np.int64)
         linked = np.flatnonzero(roots != np.arange(len(nodes)))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[roots[linked]])], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[x], batch.schema.types[0]) for x in (linked, roots[linked])], names=["a", "b"])
 
 
 def _to_smallest(links: DataFrame, keep_larger_only: bool) -> DataFrame:
@@ -51,17 +52,17 @@ def _to_smallest(links: DataFrame, keep_larger_only: bool) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Each linked node with the smallest node that it reaches.
 
-    ``links`` has two bigint columns, taken in any direction; rows with a null
-    or a node linked to itself are ignored, and nodes without other links do
-    not appear in the result ``node, component``.  Alternates the large-star and
+    ``links`` has two columns of numbers or of strings, taken in any direction;
+    rows with a null or a node linked to itself are ignored, and nodes without
+    other links do not appear in the result ``node, component``.  Alternates the large-star and
     small-star steps until the table no longer changes, which takes about as
     many rounds as the logarithm of the longest path.  The smallest neighbour is
     pre-aggregated in each task, and a node with very many links is split by the
     skewed-join handling of adaptive execution.
     """
     a, b = links.columns
-    links = links.select(F.col(a).cast("bigint").alias("a"), F.col(b).cast("bigint").alias("b"))
-    trees = written(links.where("a <> b").mapInArrow(_forest, "a bigint, b bigint").distinct(), "links")
+    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b")
+    trees = written(links.mapInArrow(_forest, links.schema).distinct(), "links")
     state = None
     while True:
         both = trees.union(trees.select(F.col("b").alias("a"), F.col("a").alias("b")))
