@@ -82,8 +82,12 @@ def word_spans(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, n
     return np.flatnonzero(word & after_gap), np.flatnonzero(word & before_gap) + 1
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a string column, in order, and the n + 1 offsets of its rows among them."""
+def word_hashes(texts: pa.Array, beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a string column, in order, and the n + 1 offsets of its rows among them.
+
+    With ``beginnings`` the hashes have a row for each word, with those of its
+    first so many bytes behind its own.
+    """
     data, offsets = text_bytes(texts)
     hashes, firsts, start = [], [], 0
     while start < len(data):
@@ -94,11 +98,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         powers, inverses = _power_tables(max(len(part), PIECE))
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(_LETTER[part] * powers[: len(part)], out=sums[1:])
-        hashes.append(mix((sums[last] - sums[first]) * inverses[first]))
+        own = mix((sums[last] - sums[first]) * inverses[first])
+        if beginnings:
+            cuts = ((sums[np.minimum(first + n, last)] - sums[first]) * inverses[first] + np.uint64(n) for n in beginnings)
+            own = np.stack([own, *map(mix, cuts)], axis=1)
+        hashes.append(own)
         firsts.append(first + start)
         start = end
     if not hashes:
-        return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+        return np.empty((0, 1 + len(beginnings)) if beginnings else 0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(firsts), offsets)
 
 
