@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import base64
 import gc
+import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,8 +26,19 @@ from pyspark.sql import functions as F
 #: Splits a text into the stretches that are encoded on their own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same for texts of Latin characters only, in terms that Python's own, faster engine knows.
+_LATIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
+_beyond_latin = re.compile("[^\t-\r -~\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]").search
+_split_latin, _split_any = re.compile(_LATIN_PATTERN).findall, regex.compile(SPLIT_PATTERN).findall
+
+
+def split(text: str) -> list[str]:
+    """The stretches of a text that are encoded on their own."""
+    return _split_any(text) if _beyond_latin(text) else _split_latin(text)
+
+
 #: States and words remembered at a time; beyond that, all are forgotten and made anew.
-MOST_STATES, MOST_WORDS = 150_000, 500_000
+MOST_STATES, MOST_WORDS = 100_000, 300_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -107,7 +119,7 @@ class Transducer:
 
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after one more byte, and the tokens that are certain by then."""
-        ways = []
+        ways, follows, complete = [], self.follows, None
         for last, waiting, node in self.states[state]:
             node = self.tree[node].get(byte)
             if node is None:
@@ -115,13 +127,15 @@ class Transducer:
             if self.tree[node]:
                 ways.append((last, waiting, node))
             token = self.token_at[node]
-            if token >= 0 and self.halves(token):
+            if complete is None and token >= 0 and self.halves(token):  # only one way can be complete at a time
                 pair = (last, token)
-                fits = self.follows.get(pair)
+                fits = follows.get(pair)
                 if fits is None:
-                    fits = self.follows[pair] = last < 0 or self.may_follow(last, token)
+                    fits = follows[pair] = last < 0 or self.may_follow(last, token)
                 if fits:
-                    ways.append((token, (*waiting, token), 0))
+                    complete = (token, (*waiting, token), 0)
+        if complete is not None:
+            ways.append(complete)
         common = 0
         shortest = min(len(w[1]) for w in ways)
         while common < shortest and len({w[1][common] for w in ways}) == 1:
@@ -160,7 +174,6 @@ class Words(dict):
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.transducer = Transducer(ranks)
-        self.split = regex.compile(SPLIT_PATTERN).findall
 
     def __missing__(self, word: str) -> bytes:
         ids = self[word] = array("i", self.transducer.encode(word.encode())).tobytes()
@@ -169,7 +182,7 @@ class Words(dict):
     def encode(self, text: str) -> bytes:
         if len(self) > MOST_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, self.split(text)))
+        return b"".join(map(self.__getitem__, split(text)))
 
 
 @lru_cache(maxsize=2)
@@ -177,9 +190,29 @@ def _words(content: bytes) -> Words:
     return Words(parse_ranks(content))
 
 
+class TokenBytes:
+    """The bytes of all tokens in one array, to join those of many tokens at once."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        size = max(ranks.values()) + 1
+        tokens = [b""] * size
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.lengths = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def join(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        if (lengths == 0).any() or (len(ids) and ids.min() < 0):
+            raise ValueError("an id has no token")
+        ends = np.cumsum(lengths)
+        return self.data[np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+
+
 @lru_cache(maxsize=2)
-def _token_bytes(content: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(content).items()}
+def _token_bytes(content: bytes) -> TokenBytes:
+    return TokenBytes(parse_ranks(content))
 
 
 class Utf8Stream:
@@ -207,11 +240,11 @@ class Utf8Stream:
         return rest.decode("utf-8", errors="replace")
 
 
-def decode_stream(ids: Sequence[int], bytes_of: dict[int, bytes], step: int = 4096) -> Iterator[str]:
+def decode_stream(ids: np.ndarray, tokens: TokenBytes, step: int = 1 << 16) -> Iterator[str]:
     """Text for token ids, a piece for every ``step`` of them."""
     stream = Utf8Stream()
     for at in range(0, len(ids), step):
-        yield stream.push(b"".join(map(bytes_of.__getitem__, ids[at : at + step])))
+        yield stream.push(tokens.join(ids[at : at + step]))
     yield stream.close()
 
 
@@ -227,7 +260,7 @@ def encode(text: Column | str, ranks: bytes) -> Column:
         collecting = gc.isenabled()
         gc.disable()  # the many small objects of states and words form no cycles
         try:
-            rows = [words.encode(t) if t else b"" for t in texts.to_pylist()]
+            rows = [words.encode(t.as_py() or "") for t in texts]
         finally:
             if collecting:
                 gc.enable()
@@ -242,8 +275,8 @@ def decode(ids: Column | str, ranks: bytes) -> Column:
 
     @F.arrow_udf("string")
     def of(rows: pa.Array) -> pa.Array:
-        bytes_of = _token_bytes(ranks)
-        flat, ends = rows.flatten().to_pylist(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy()).tolist()
-        return pa.array(["".join(decode_stream(flat[a:b], bytes_of)) for a, b in zip([0, *ends], ends, strict=False)], pa.string())
+        tokens, flat = _token_bytes(ranks), rows.flatten().to_numpy()
+        ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy()).tolist()
+        return pa.array(["".join(decode_stream(flat[a:b], tokens)) for a, b in zip([0, *ends], ends, strict=False)], pa.string())
 
     return of(ids)
