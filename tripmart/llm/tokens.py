@@ -38,7 +38,7 @@ def split(text: str) -> list[str]:
 
 
 #: States and words remembered at a time; beyond that, all are forgotten and made anew.
-MOST_STATES, MOST_WORDS = 100_000, 300_000
+MOST_STATES, MOST_WORDS = 220_000, 600_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
