@@ -224,9 +224,9 @@ def _remaining_links(compared: DataFrame, links: DataFrame, sets: DataFrame, per
     ).where("with < 0 or with >= block").withColumnRenamed("block", "of")
     right = rows.select("*", F.explode(others).alias("of"), F.lit(1).alias("side")).where("main or block >= of").withColumnRenamed("block", "with")
     columns = ["group", "of", "with", "side", "id", "component", "shingles"]
-    return left.select(columns).union(right.select(columns)).groupBy("group", "of", "with").applyInArrow(
-        _compare_blocks(percent), "a bigint, b bigint"
-    )
+    # Dealt anew, or all block pairs of a group would stay in the task that has the group.
+    dealt = left.select(columns).union(right.select(columns)).repartition("group", "of", "with")
+    return dealt.groupBy("group", "of", "with").applyInArrow(_compare_blocks(percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.words import word_hashes
 
 #: Labelled texts learned from at most, those whose ids have the smallest hashes.
-MOST_TEXTS = 5000
+MOST_TEXTS = 3000
 
 #: Texts that a word or beginning must be in to have an embedding; others add nothing.
 LEAST_TEXTS = 4
