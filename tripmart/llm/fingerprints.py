@@ -69,9 +69,8 @@ def _resemblance(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _containment(a: np.ndarray, b: np.ndarray) -> float:
-    if len(b) >= SIZE:
-        a = a[a <= b[-1]]
-    return float(np.isin(a, b).mean()) if len(a) else 1.0
+    both = a[a <= b[-1]] if len(b) >= SIZE else a
+    return float(np.isin(both, b).mean()) if len(both) else float(not len(a))
 
 
 def _count(a: np.ndarray) -> int:
@@ -84,7 +83,7 @@ def resemblance(a: Column | str, b: Column | str) -> Column:
 
 
 def containment(a: Column | str, b: Column | str) -> Column:
-    """Estimated share of the first set's shingles that the second has; 1 if the sample of the first has none to look for."""
+    """Estimated share of the first set's shingles that the second has: 1 for an empty first set, 0 if its sample has no hash in the second one's range."""
     return _estimate(_containment)(a, b)
 
 

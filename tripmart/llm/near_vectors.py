@@ -113,7 +113,7 @@ def _close_pairs(intervals: DataFrame, epsilon: float) -> DataFrame:
     for level in range(levels - 1, -1, -1):
         part = F.shiftright("number", PART_BITS * level)
         parts = boxes.groupBy(part.alias("part")).agg(
-            *(F.min(F.col("low")[k]).alias(f"low{k}") for k in range(BOX_AXES)), *(F.max(F.col("high")[k]).alias(f"high{k}") for k in range(BOX_AXES))
+            *(F.min(F.get("low", F.lit(k))).alias(f"low{k}") for k in range(BOX_AXES)), *(F.max(F.get("high", F.lit(k))).alias(f"high{k}") for k in range(BOX_AXES))
         )
         x, y = (parts.select(F.shiftright("part", PART_BITS).alias(f"{s}_of"), *(F.col(c).alias(f"{s}_{c}") for c in parts.columns)) for s in "xy")
         if pairs is None:
