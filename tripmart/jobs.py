@@ -420,8 +420,7 @@ def append_raw_trips(spark, data_dir):
     months = sorted(r[0] for r in raw.select("file_month").distinct().collect())
     for month in months:
         batch = raw.where(F.col("file_month") == month)
-        store.put_batch(inc.RAW_TABLE, month, staging.conform_trips_incremental(batch).withColumn("file_month", F.lit(month)))
-        store.mark_complete(month)
+        store.append(inc.RAW_TABLE, staging.conform_trips_incremental(batch).withColumn("file_month", F.lit(month)))
     table = store.table(inc.RAW_TABLE)
     return table.select("file_month", *[c for c in table.columns if c != "file_month"])
 

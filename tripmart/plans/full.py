@@ -2,9 +2,9 @@
 
 Stages run in order and each writes its table before the next reads it, so
 the clean table is computed once for the four dimensions, the fact and the
-map view.  Every table is replaced whole through the versioned store: a
-reader sees the old version until the new one is complete, and a rebuild that
-stopped part way is finished simply by running it again.
+map view.  All seven tables are replaced together by one commit after the last is
+written, so a reader never joins a new dimension to an old fact, and a rebuild
+that stopped part way leaves the old tables and is simply run again.
 """
 
 from __future__ import annotations
@@ -68,14 +68,15 @@ class FullWarehouse:
 
         Hour keys follow date and hour order and every fact file is sorted by
         them, so the range becomes a key range that Parquet row-group
-        statistics skip on, instead of a scan of the whole fact.
+        statistics skip on, instead of a scan of the whole fact.  Only the
+        whole view is registered under its public name.
         """
         fact = self.fact
         if start is not None and end is not None:
             hours = filter_date_range(self.table("dim_datetime"), start, end)
             lo, hi = hours.agg(F.min("datetime_key"), F.max("datetime_key")).first()
             fact = fact.where(F.lit(False)) if lo is None else fact.where(F.col("datetime_key").between(lo, hi))
-        return star_view(fact, *self.dimensions(), register=register)
+        return star_view(fact, *self.dimensions(), register=register and start is None and end is None)
 
     def map_view(self, register: bool = True) -> DataFrame:
         return map_view(self.clean, register=register)
@@ -99,15 +100,16 @@ class FullWarehouse:
 def build_warehouse_full(raw: DataFrame, store: TableStore) -> FullWarehouse:
     """Rebuild every full-profile table from raw trips, then define the views."""
     wh = FullWarehouse(store)
-    staged = store.replace("stg_yellow_tripdata", stage_trips_full(raw))
-    clean = store.replace("taxi_trips_clean", clean_trips_full(staged))
+    staged = store.replace("stg_yellow_tripdata", stage_trips_full(raw), defer=True)
+    clean = store.replace("taxi_trips_clean", clean_trips_full(staged), defer=True)
     built = store.replace_all(
         {
             "dim_vendor": dims.dim_vendor(clean),
             "dim_rate_code": dims.dim_rate_code(clean),
             "dim_payment_type": dims.dim_payment_type(clean),
             "dim_datetime": dims.dim_datetime_hourly(clean),
-        }
+        },
+        defer=True,
     )
     vendor, rate, payment, hours = (
         built["dim_vendor"],
@@ -116,7 +118,8 @@ def build_warehouse_full(raw: DataFrame, store: TableStore) -> FullWarehouse:
         built["dim_datetime"],
     )
     fact = build_fact_full(clean, vendor, rate, payment, hours)
-    store.replace("fact_taxi_trips", fact.sortWithinPartitions("datetime_key"))
+    store.replace("fact_taxi_trips", fact.sortWithinPartitions("datetime_key"), defer=True)
+    store.publish()
     wh.star_view(register=True)
     wh.map_view(register=True)
     return wh

@@ -20,6 +20,7 @@ dimension keys never change, and new keys always exceed every earlier key.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -81,8 +82,7 @@ class IncrementalWarehouse:
 
     # -- current state ---------------------------------------------------------
     def _last_batch(self) -> str | None:
-        done = self.store.completed_batches()
-        return done[-1] if done else None
+        return self.store.last_completed()
 
     def code_dimensions(self) -> dict[str, DataFrame]:
         last = self._last_batch()
@@ -120,12 +120,16 @@ class IncrementalWarehouse:
         return self.store.table(LOAD_LOG)
 
     # -- loading ---------------------------------------------------------------
-    def load_batch(self, batch: str, raw_batch: DataFrame) -> None:
-        """Load one batch and record it as complete once all its tables are written and checked."""
+    def load_batch(self, batch: str, raw_batch: DataFrame, month: str | None = None, files: list[str] | None = None) -> None:
+        """Load one batch and record it, with the files it came from, as complete once all its tables are written and checked.
+
+        ``month`` is the batch's file month, if the batch isn't named so.
+        """
+        month = month or batch
         select_required(raw_batch)
         store = self.store
         raw = store.put_batch(
-            RAW_TABLE, batch, conform_trips_incremental(raw_batch).withColumn("file_month", F.lit(batch)), defer=True
+            RAW_TABLE, batch, conform_trips_incremental(raw_batch).withColumn("file_month", F.lit(month)), defer=True
         )
         start, time_start = self._next_keys()
         codes = backfill_code_dimensions(merge_code_dimensions(self.code_dimensions(), raw))
@@ -145,20 +149,38 @@ class IncrementalWarehouse:
             F.count(F.lit(1)).alias("fact_rows"),
             F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
             F.coalesce(F.max("trip_key") + 1, F.lit(start).cast("bigint")).alias("next_trip_key"),
-        ).select(F.lit(batch).alias("file_month"), "*", F.lit(next_time).cast("bigint").alias("next_datetime_key"))
+        ).select(
+            F.lit(month).alias("file_month"),
+            "*",
+            F.lit(next_time).cast("bigint").alias("next_datetime_key"),
+            F.array(*map(F.lit, files or [""])).alias("files"),
+        )
         store.put_batch(LOAD_LOG, batch, summary, defer=True)
         store.mark_complete(batch)
         self.loaded.append(batch)
 
     def load(self, raw: DataFrame, months: list[str] | None = None) -> "IncrementalWarehouse":
-        """Load every monthly batch of ``raw`` not yet complete, in ascending order."""
+        """Load, month by month, the rows of ``raw`` from files not loaded before.
+
+        A month may come in several files, at once or later; rows that come from
+        no file count as one file of their month.
+        """
         select_required(raw)
-        if months is None:
-            months = [r[0] for r in raw.select("file_month").distinct().collect()]
-        done = set(self.store.completed_batches())
-        for month in sorted(months):
-            if month not in done:
-                self.load_batch(month, raw.where(F.col("file_month") == month))
+        found = raw if months is None else raw.where(F.col("file_month").isin(months))
+        found = found.select("file_month", F.input_file_name().alias("file"))
+        found = found.groupBy("file_month").agg(F.collect_set("file").alias("files")).collect()
+        known: dict[str, set[str]] = {}
+        if self._last_batch() is not None:
+            for r in self.load_log().select("file_month", "files").collect():
+                known.setdefault(r["file_month"], set()).update(r["files"])
+        for month, files in sorted((r["file_month"], sorted(r["files"])) for r in found):
+            rows, before = raw.where(F.col("file_month") == month), known.get(month, set())
+            new = [f for f in files if f not in before]
+            if before and new:
+                digest = hashlib.sha256("\n".join(new).encode()).hexdigest()[:16]
+                self.load_batch(f"{month}-{digest}", rows.where(F.input_file_name().isin(new)), month, new)
+            elif new:
+                self.load_batch(month, rows, files=new)
         return self
 
     def fact_with_codes(self) -> DataFrame:

@@ -28,8 +28,8 @@ LINE_COLUMNS = ["line_id", "csv_file", "line_no"]
 
 
 def data_lines(rows: DataFrame) -> DataFrame:
-    """Lines after the header line of each file."""
-    return rows.where(F.col("line_no") > 1)
+    """Lines after the header line of each file; lines of unknown number come from readers that skip it."""
+    return rows.where(F.col("line_no").isNull() | (F.col("line_no") > 1))
 
 
 def _typed(field: str, text: Column) -> Column:
@@ -179,7 +179,7 @@ def read_trip_csv_lines(spark, path: str) -> DataFrame:
 
 def read_trips_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """(loaded staging rows, quarantined lines) of the CSV files under ``path``, by the load rules."""
-    return ingest_trip_csv(read_trip_csv_lines(spark, path).withColumn("line_no", F.lit(2).cast("bigint")))
+    return ingest_trip_csv(read_trip_csv_lines(spark, path))
 
 
 # -- writing CSV ----------------------------------------------------------------
@@ -187,8 +187,8 @@ def parquet_to_csv(raw: DataFrame, path: str) -> None:
     """Write raw trips as CSV with a header line and no index column, one folder per file month.
 
     Doubles are written in their shortest round-trip form, timestamps as
-    yyyy-MM-dd HH:mm:ss, NULL and NaN as empty fields; text holding a comma,
-    quote or line break is quoted with doubled quotes.
+    yyyy-MM-dd HH:mm:ss, NULL and NaN as empty fields, empty text as ``""``; text holding a comma,
+    quote or line break is quoted with doubled quotes.  Outer spaces stay.
     """
     from tripmart.functions.columns import nan_to_null
 
@@ -206,6 +206,8 @@ def parquet_to_csv(raw: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .mode("overwrite")
         .csv(path)
     )

@@ -19,7 +19,7 @@ def read_trips_parquet(spark: SparkSession, path: str, months: list[str] | None
     otherwise it is the ``file_month`` column.  Asking for ``months`` prunes
     whole monthly folders (or row groups) at the scan.
     """
-    df = spark.read.schema(TRIP_FILES_SCHEMA).parquet(path)
+    df = spark.read.parquet(path)
     if months is not None:
         df = df.where(F.col("file_month").isin(list(months)))
     return df

@@ -114,15 +114,29 @@ class TableStore:
         return reader.parquet(path)
 
     # -- whole tables -------------------------------------------------------
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and return it as read back."""
-        return self._write([(name, None, df)])[(name, None)]
+    def replace(self, name: str, df: DataFrame, defer: bool = False) -> DataFrame:
+        """Write ``df`` as the new version of table ``name`` and return it as read back.
 
-    def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        With ``defer`` other readers see it only after ``publish``.
+        """
+        return self._write([(name, None, df)], defer)[(name, None)]
+
+    def replace_all(self, tables: dict[str, DataFrame], defer: bool = False) -> dict[str, DataFrame]:
         """Replace several independent tables, written concurrently; each becomes visible whole."""
-        written = self._write([(name, None, df) for name, df in tables.items()])
+        written = self._write([(name, None, df) for name, df in tables.items()], defer)
         return {name: written[(name, None)] for name in tables}
 
+    def publish(self) -> None:
+        """Commit all deferred versions of whole tables in one log write."""
+        self._commit([e for e in self._pending if e[1] is None])
+        self._pending = [e for e in self._pending if e[1] is not None]
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add ``df`` to table ``name``, creating it if absent; the same rows given again are added again."""
+        batch = _new_version()
+        self.put_batch(name, batch, df, defer=True)
+        self.mark_complete(batch)
+
     def reload(self, name: str, declared: T.StructType, rows: DataFrame) -> DataFrame:
         """Empty a declared table and refill it from ``rows``, matched to columns by name.
 
@@ -179,9 +193,15 @@ class TableStore:
     def mark_complete(self, batch: str) -> None:
         """Commit the batch's deferred versions and its completion mark in one log write."""
         mine = [e for e in self._pending if e[1] == batch]
-        self._commit(mine + [(COMPLETED, batch, _new_version(), "")])
+        version = _new_version()
+        self._commit(mine + [(COMPLETED, batch, version, version)])
         self._pending = [e for e in self._pending if e[1] != batch]
-        self._known()[(COMPLETED, batch)] = ("", None)
+        self._known()[(COMPLETED, batch)] = (version, None)
 
     def completed_batches(self) -> list[str]:
         return sorted(b for t, b in self._known() if t == COMPLETED)
+
+    def last_completed(self) -> str | None:
+        """The batch completed last, whatever its name."""
+        marks = [(version, b) for (t, b), (version, _) in self._known().items() if t == COMPLETED]
+        return max(marks)[1] if marks else None

@@ -3,13 +3,17 @@
 Each landed file holds the lines of one delivered CSV file, split into its
 19 text fields.  Every micro-batch is parsed with the bulk-load rules; good
 lines go to staging and the rest to the quarantine table, both written as the
-micro-batch's slice and committed together.  A replayed micro-batch after a
-stop rewrites the same slice, so no line is loaded twice or skipped.
+micro-batch's slice and committed together.  A slice is named after the files it
+came from, so a replayed micro-batch rewrites the same slice, and another
+landing folder or a new checkpoint adds to what is there.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.schemas import TRIP_FILE_COLUMNS
@@ -35,7 +39,8 @@ def stream_csv_deliveries(
     """Load CSV line files landing in ``landing`` into staging and quarantine tables of ``store``."""
 
     def load(lines: DataFrame, epoch: int) -> None:
-        batch = f"{epoch:012d}"
+        names = sorted(r[0] for r in lines.select(F.input_file_name()).distinct().collect())
+        batch = hashlib.sha256("\n".join(names).encode()).hexdigest()[:32]
         parsed = parse_trip_lines(lines)
         store.put_batches({STAGING_TABLE: loaded_lines(parsed), QUARANTINE_TABLE: quarantined_lines(parsed)}, batch)
         store.mark_complete(batch)

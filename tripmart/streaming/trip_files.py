@@ -3,7 +3,7 @@
 A file-source stream picks up one new file per micro-batch, oldest first, and
 hands it to the incremental loader as one batch.  Progress lives in two
 places: the stream's checkpoint (which files were handed over) and the
-warehouse's batch log (which batches are complete).  After a stop, the stream
+warehouse's load log (which files are loaded).  After a stop, the stream
 replays at most the micro-batch that was in flight; the loader skips it if it
 completed and otherwise writes it again, so no file is loaded twice or skipped.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.staging import select_required
 from tripmart.plans.incremental import IncrementalWarehouse
 from tripmart.sources.parquet import TRIP_FILES_SCHEMA
 
@@ -30,18 +31,17 @@ def trip_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
 def stream_trip_files_to_fact(
     spark: SparkSession, landing: str, warehouse: IncrementalWarehouse, checkpoint: str, run_until_idle: bool = True
 ):
-    """Load every file landing in ``landing`` into ``warehouse``, one incremental batch per file month.
+    """Load every file landing in ``landing`` into ``warehouse``, one incremental batch per file and month.
 
     With ``run_until_idle`` the stream processes what has landed and stops;
     otherwise it keeps watching the folder and the running query is returned.
     """
 
     def load(files: DataFrame, epoch: int) -> None:
-        done = set(warehouse.store.completed_batches())
-        months = sorted(r[0] for r in files.select("file_month").distinct().collect())
-        for month in months:
-            if month not in done:
-                warehouse.load_batch(month, files.where(F.col("file_month") == month))
+        names = [r[0] for r in files.select(F.input_file_name()).distinct().collect()]
+        if names:  # the stream's schema would turn a missing column into NULLs
+            select_required(spark.read.parquet(*names))
+            warehouse.load(files)
 
     writer = trip_file_stream(spark, landing).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     if run_until_idle:
@@ -53,4 +53,5 @@ def stream_trip_files_to_fact(
 
 def batch_results(warehouse: IncrementalWarehouse) -> DataFrame:
     """Per loaded file month: the fact rows it appended and their revenue."""
-    return warehouse.load_log().select("file_month", "fact_rows", "revenue")
+    log = warehouse.load_log().groupBy("file_month")
+    return log.agg(F.sum("fact_rows").alias("fact_rows"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
