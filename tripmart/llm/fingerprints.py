@@ -13,7 +13,7 @@ import base64
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.words import shingle_hashes, word_hashes
@@ -107,14 +107,12 @@ def merge_fingerprints(df: DataFrame, fingerprint_column: str, *keys: str) -> Da
 
     @F.arrow_udf("array<string>")
     def hashes(a: pa.Array) -> pa.Array:
-        return pa.array([[h.tobytes().hex() for h in _decoded(x).astype(">u8")] for x in a.to_pylist()], pa.list_(pa.string()))
+        return pa.array([[f"{h:016x}" for h in _decoded(x).tolist()] for x in a.to_pylist()], pa.list_(pa.string()))
 
     @F.arrow_udf("string")
     def joined(a: pa.Array) -> pa.Array:
         return pa.array([base64.b64encode(bytes.fromhex("".join(x))).decode() for x in a.to_pylist()], pa.string())
 
-    from pyspark.sql import Window
-
     by = [F.col(k) for k in keys]
     rows = df.select(*by, F.explode_outer(hashes(fingerprint_column)).alias("hash")).distinct()
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("hash").asc_nulls_last()))
