@@ -202,7 +202,9 @@ def read_warc(archives: DataFrame, range_bytes: int = 32 << 20) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("bigint")))
     ranges = archives.where("bytes > 0").select("path", "bytes", starts.alias("start"))
     ranges = ranges.withColumn("end", F.least(F.col("bytes"), F.col("start") + range_bytes))
-    return ranges.repartition("path", "start").mapInArrow(_read, RECORD_TYPES)
+    # A given number, as adaptive execution would merge these few small rows into one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(_read, RECORD_TYPES)
 
 
 def archives_in(spark: SparkSession, folder: str) -> DataFrame:
