@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: The same for texts of Latin characters only, in terms that Python's own, faster engine knows.
-_LATIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
+_LATIN_LETTERS = r"[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f]+"
+_LATIN_PATTERN = rf"""{_LATIN_LETTERS}| {_LATIN_LETTERS}|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 _beyond_latin = re.compile("[^\t-\r -~\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]").search
 _split_latin, _split_any = re.compile(_LATIN_PATTERN).findall, regex.compile(SPLIT_PATTERN).findall
 
@@ -46,6 +47,21 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in content.splitlines() if line.strip())}
 
 
+class State(dict):
+    """The next state and the tokens certain by then, for each byte met here so far."""
+
+    __slots__ = ("rest", "transducer", "ways")
+
+    def __init__(self, transducer: Transducer, ways: tuple[tuple[int, tuple[int, ...], int], ...]) -> None:
+        self.transducer, self.ways = transducer, ways
+        #: The tokens still to come if the stretch ends here.
+        self.rest = next((waiting for _, waiting, node in ways if node == 0), ())
+
+    def __missing__(self, byte: int) -> tuple[State, tuple[int, ...]]:
+        move = self[byte] = self.transducer.move(self.ways, byte)
+        return move
+
+
 class Transducer:
     """Encodes single stretches of bytes; the ranks must hold all 256 single bytes."""
 
@@ -54,27 +70,31 @@ class Transducer:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.follows: dict[tuple[int, int], bool] = {}
         self.parts: dict[int, tuple[int, int] | None] = {}
-        self.tree: list[dict[int, int]] = [{}]
-        self.token_at: list[int] = [-1]
+        #: Nodes of the tree of tokens by 256 times the node above plus a byte.
+        self.below: dict[int, int] = {}
+        self.token_at = [-1]
+        inner = {0}
         for token, rank in ranks.items():
             node = 0
             for byte in token:
-                after = self.tree[node].get(byte)
+                inner.add(node)
+                after = self.below.get(node << 8 | byte)
                 if after is None:
-                    after = self.tree[node][byte] = len(self.tree)
-                    self.tree.append({})
+                    after = self.below[node << 8 | byte] = len(self.token_at)
                     self.token_at.append(-1)
                 node = after
             self.token_at[node] = rank
+        self.states: dict[tuple[tuple[int, tuple[int, ...], int], ...], State] = {}
+        self.goes_on = [node in inner for node in range(len(self.token_at))]
         self.forget()
 
     def forget(self) -> None:
         """Drop all states but the first."""
-        start = ((-1, (), 0),)
-        self.states = [start]
-        self.number = {start: 0}
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-        self.rest: list[tuple[int, ...]] = [()]
+        for state in self.states.values():
+            state.clear()  # states lead to each other in circles, which would keep them in memory
+        ways = ((-1, (), 0),)
+        self.start = State(self, ways)
+        self.states = {ways: self.start}
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens that are joined last when this one is encoded; itself twice for a single byte, None if encoding gives others.
@@ -102,6 +122,10 @@ class Transducer:
         time, the later of the two joins next to the border is undone; the pair
         at the border then existed up to that join, and must not have come first.
         """
+        if left < 0:
+            return self.halves(right) is not None
+        if self.halves(right) is None:
+            return False
         first, second = left, right
         join, names = self.ranks.get, self.bytes_of
         before = 1 << 40
@@ -117,39 +141,39 @@ class Transducer:
                 return True
         return False
 
-    def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def move(self, ways: tuple[tuple[int, tuple[int, ...], int], ...], byte: int) -> tuple[State, tuple[int, ...]]:
         """The state after one more byte, and the tokens that are certain by then."""
-        ways, follows, complete = [], self.follows, None
-        for last, waiting, node in self.states[state]:
-            node = self.tree[node].get(byte)
+        after, complete = [], None
+        below, token_at, goes_on, follows = self.below, self.token_at, self.goes_on, self.follows
+        for last, waiting, node in ways:
+            node = below.get(node << 8 | byte)
             if node is None:
                 continue
-            if self.tree[node]:
-                ways.append((last, waiting, node))
-            token = self.token_at[node]
-            if complete is None and token >= 0 and self.halves(token):  # only one way can be complete at a time
-                pair = (last, token)
+            if goes_on[node]:
+                after.append((last, waiting, node))
+            if complete is None and (token := token_at[node]) >= 0:  # only one way can be complete at a time
+                pair = last, token
                 fits = follows.get(pair)
                 if fits is None:
-                    fits = follows[pair] = last < 0 or self.may_follow(last, token)
+                    fits = follows[pair] = self.may_follow(last, token)
                 if fits:
-                    complete = (token, (*waiting, token), 0)
+                    complete = token, (*waiting, token), 0
         if complete is not None:
-            ways.append(complete)
+            after.append(complete)
+        waits = [way[1] for way in after]
+        least, most = min(waits), max(waits)
         common = 0
-        shortest = min(len(w[1]) for w in ways)
-        while common < shortest and len({w[1][common] for w in ways}) == 1:
+        for a, b in zip(least, most, strict=False):  # what these two begin with, all begin with
+            if a != b:
+                break
             common += 1
-        certain = ways[0][1][:common]
-        after = tuple((last, waiting[common:], node) for last, waiting, node in ways)
-        number = self.number.get(after)
-        if number is None:
-            number = self.number[after] = len(self.states)
-            self.states.append(after)
-            self.moves.append({})
-            self.rest.append(next((waiting for _, waiting, node in after if node == 0), ()))
-        self.moves[state][byte] = number, certain
-        return number, certain
+        if common:
+            after = [(last, waiting[common:], node) for last, waiting, node in after]
+        key = tuple(after)
+        state = self.states.get(key)
+        if state is None:
+            state = self.states[key] = State(self, key)
+        return state, least[:common]
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of a stretch; one that is itself a token is encoded as that."""
@@ -159,13 +183,13 @@ class Transducer:
         if len(self.states) > MOST_STATES:
             self.forget()
         out: list[int] = []
-        state, moves = 0, self.moves
+        state = self.start
         for byte in piece:
-            move = moves[state].get(byte) or self.move(state, byte)
-            state = move[0]
-            if move[1]:
-                out += move[1]
-        return [*out, *self.rest[state]]
+            state, certain = state[byte]
+            if certain:
+                out += certain
+        out += state.rest
+        return out
 
 
 class Words(dict):
