@@ -13,7 +13,7 @@ from tripmart.operators.quality import amount_stats
 from tripmart.operators.staging import stage_trips_full, stage_trips_stepwise
 from tripmart.plans import incremental as inc
 from tripmart.plans.full import build_warehouse_full
-from tripmart.plans.stepwise import StepwiseWarehouse, stepwise_dimensions, stepwise_fact_from_staged
+from tripmart.plans.stepwise import StepwiseWarehouse, stepwise_dimensions
 from tripmart.sources.store import TableStore
 
 
@@ -67,8 +67,11 @@ def test_stepwise_profile(spark, edge, store):
     clean = cleaning.clean_trips_stepwise(staged)
     assert clean.count() == 9
     assert _pickups(clean, "trip_date").count("2023-01-01") == 1
-    fact = stepwise_fact_from_staged(staged)
+    wh = StepwiseWarehouse(store)
+    wh.load_staging_frame(staged)
+    fact = wh.build().fact
     assert fact.count() == 6
+    assert store.table("sanity_checks").first()["fact_rows"] == 6
     assert stepwise_dimensions(clean)["dim_datetime"].count() == 8
     surcharges = sorted((r["total_surcharges"] is None, r["total_surcharges"]) for r in fact.collect())
     assert (False, 11.55) in [(a, round(b, 2) if b is not None else b) for a, b in surcharges]
@@ -76,11 +79,6 @@ def test_stepwise_profile(spark, edge, store):
     totals = fact.agg(F.min("total_amount"), F.max("total_amount"), F.avg("total_amount")).first()
     assert tuple(totals) == (-15.0, 15.0, 7.5)
 
-    wh = StepwiseWarehouse(store)
-    wh.load_staging_frame(staged)
-    wh.load_clean()
-    wh.load_dimensions()
-    wh.load_fact()
     assert wh.fact_with_codes().count() == 6
     wh.load_clean()
     assert store.table("taxi_trips_clean").count() == 9

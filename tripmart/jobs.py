@@ -21,8 +21,8 @@ from tripmart.operators.facts import build_fact_incremental as _fact_incremental
 from tripmart.plans import incremental as inc
 from tripmart.plans.compare import profile_daily_comparison as _compare
 from tripmart.plans.full import FullWarehouse, build_warehouse_full as _build_full, sanity_checks
+from tripmart.plans.stepwise import StepwiseWarehouse
 from tripmart.plans.stepwise import build_warehouse_stepwise as _build_stepwise
-from tripmart.plans.stepwise import stepwise_fact_from_staged
 from tripmart.schemas import DECLARED_DIMENSIONS, FULL_CLEAN_BASE_COLUMNS, TRIP_FILE_COLUMNS
 from tripmart.session import fresh_dir
 from tripmart.sources import csv_text, jdbc
@@ -228,6 +228,16 @@ def hourly_demand_profile(spark, data_dir):
     return serving.hourly_demand_profile(full_warehouse(spark, data_dir).star_view())
 
 
+def daily_trip_percentiles(spark, data_dir):
+    """Per pickup date: trips and the distance and fare percentiles of the dashboard's box plots."""
+    return serving.daily_trip_percentiles(full_warehouse(spark, data_dir).star_view())
+
+
+def monthly_revenue_by_code(spark, data_dir):
+    """Per pickup month and vendor, rate or payment code: trips, revenue and revenue share."""
+    return serving.monthly_revenue_by_code(full_warehouse(spark, data_dir).star_view())
+
+
 def layer_row_counts(spark, data_dir):
     """Row counts of staging, clean table and fact, for reconciliation."""
     return full_warehouse(spark, data_dir).layer_row_counts()
@@ -290,9 +300,16 @@ def dim_datetime_hour_key(spark, data_dir):
     return dims.dim_datetime_hour_key(clean_trips_stepwise(spark, data_dir))
 
 
+def stepwise_warehouse(spark: SparkSession, data_dir: str) -> StepwiseWarehouse:
+    """Build the stepwise warehouse from the raw trips in a fresh folder."""
+    wh = StepwiseWarehouse(TableStore(spark, fresh_dir(spark, "stepwise-trips")))
+    wh.load_staging_frame(staged_stepwise(spark, data_dir))
+    return wh.build()
+
+
 def build_fact_stepwise(spark, data_dir):
     """The stepwise fact over the raw trips, on computed keys."""
-    return stepwise_fact_from_staged(staged_stepwise(spark, data_dir))
+    return stepwise_warehouse(spark, data_dir).fact
 
 
 def csv_rows(spark, data_dir):
@@ -301,11 +318,17 @@ def csv_rows(spark, data_dir):
 
 
 def build_warehouse_stepwise(spark, data_dir):
-    """All four stepwise steps from the CSV deliveries; fact rows with their codes."""
+    """All stepwise steps from the CSV deliveries; fact rows with their codes."""
     store = TableStore(spark, fresh_dir(spark, "stepwise-warehouse"))
     return _build_stepwise(csv_rows(spark, data_dir), store).fact_with_codes()
 
 
+def stepwise_sanity_checks(spark, data_dir):
+    """The checks that end a stepwise rebuild from the CSV deliveries: row counts, NULL keys, total amounts."""
+    store = TableStore(spark, fresh_dir(spark, "stepwise-warehouse"))
+    return _build_stepwise(csv_rows(spark, data_dir), store).store.table("sanity_checks")
+
+
 # -- CSV deliveries -----------------------------------------------------------
 def ingest_trip_csv(spark, data_dir):
     """Loaded staging rows; quarantined lines are written to their own table beside them."""
@@ -361,7 +384,7 @@ def merge_new_dimension_members(spark, data_dir):
 def backfill_dimension_labels(spark, data_dir):
     """The merged code dimensions with missing labels filled."""
     seed = incremental_seed(spark, data_dir)
-    codes, _ = inc.merged_dimensions_for(seed, trips(spark, data_dir))
+    codes, _ = inc.merged_dimensions_for(seed, staging.conform_trips_incremental(trips(spark, data_dir)))
     return inc.as_members(codes)
 
 
@@ -371,40 +394,41 @@ def merge_pickup_time_members(spark, data_dir):
     return dims.merge_pickup_times(seed.seed_times, trips(spark, data_dir))
 
 
-def _incremental_one_batch(spark, data_dir):
+def _incremental_one_batch(spark, data_dir) -> tuple[TableStore, dict[str, DataFrame], DataFrame]:
+    """All trips as one batch: the store, its dimensions and the fact, written but not yet visible to other readers."""
     seed = incremental_seed(spark, data_dir)
-    raw = trips(spark, data_dir)
-    codes, times = inc.merged_dimensions_for(seed, raw)
     store = seed.store
+    batch = store.replace(inc.RAW_TABLE, staging.conform_trips_incremental(trips(spark, data_dir)), defer=True)
+    codes, times = inc.merged_dimensions_for(seed, batch)
     written = store.replace_all(
         {
             "dim_vendor": codes["vendor"],
             "dim_rate_code": codes["rate_code"],
             "dim_payment_type": codes["payment_type"],
             "dim_datetime": times,
-        }
+        },
+        defer=True,
     )
-    fact = _fact_incremental(
-        staging.conform_trips_incremental(raw),
-        written["dim_vendor"],
-        written["dim_rate_code"],
-        written["dim_payment_type"],
-        written["dim_datetime"],
-    )
-    return written, fact
+    return store, written, store.replace(inc.FACT_TABLE, _fact_incremental(batch, *written.values()), defer=True)
 
 
 def build_fact_incremental(spark, data_dir):
     """Incremental fact rows for all trips as one batch, against the merged dimensions."""
-    return _incremental_one_batch(spark, data_dir)[1]
+    store, _, fact = _incremental_one_batch(spark, data_dir)
+    store.publish()
+    return fact
 
 
 def constraint_violations(spark, data_dir):
-    """Violations of the incremental warehouse's declared rules for all trips as one batch."""
-    written, fact = _incremental_one_batch(spark, data_dir)
-    return quality.constraint_violations(
-        written["dim_vendor"], written["dim_rate_code"], written["dim_payment_type"], written["dim_datetime"], fact
-    )
+    """Violations of the incremental warehouse's declared rules for all trips as one batch.
+
+    The batch is published only if there are none; the report is kept either way.
+    """
+    store, written, fact = _incremental_one_batch(spark, data_dir)
+    report = store.replace("constraint_violations", quality.constraint_violations(*written.values(), fact))
+    if report.where("violations > 0").isEmpty():
+        store.publish()
+    return report
 
 
 def load_warehouse_incremental(spark, data_dir):
@@ -462,7 +486,8 @@ def read_trips_from_database(spark, data_dir, url: str | None = None, partitions
 def profile_daily_comparison(spark, data_dir):
     """Per pickup date: trips and revenue kept by the full, stepwise and incremental profiles."""
     star = full_warehouse(spark, data_dir).star_view()
-    return _compare(trips(spark, data_dir), star, incremental_seed(spark, data_dir))
+    _, written, fact = _incremental_one_batch(spark, data_dir)
+    return _compare(star, stepwise_warehouse(spark, data_dir).fact, fact, written["dim_datetime"])
 
 
 def dw_table(spark, data_dir, name):

@@ -47,8 +47,11 @@ def build_fact_full(
     dim_payment_type: DataFrame,
     dim_datetime: DataFrame,
 ) -> DataFrame:
-    """The full profile's fact: one row per clean trip whose three codes are all present."""
-    trips = assign_trip_keys(_codes_present(clean))
+    """The full profile's fact: one row per clean trip whose three codes are all present.
+
+    ``clean`` is the written clean table; keys come from row positions in it, so no trip moves.
+    """
+    trips = append_keys(_codes_present(clean), "trip_key")
     hours = dim_datetime.select(
         F.col("datetime_key"),
         F.col("pickup_date").alias("trip_date"),
@@ -79,22 +82,15 @@ def build_fact_stepwise(
     dim_rate_code: DataFrame,
     dim_payment_type: DataFrame,
     dim_datetime: DataFrame,
-    stored: bool = False,
-    with_keys: bool = True,
 ) -> DataFrame:
     """The stepwise fact on computed keys: the hour number, the rate code rounded to INT.
 
     Vendor and payment codes match their dimension's INT code by value.  The
     surcharge total includes tolls and is NULL when any part is NULL.  Trips
-    may repeat, and each copy gets its own key.  With ``stored`` (``clean`` is
-    a scan of the written clean table) keys come from row positions and need
-    no shuffle; otherwise rows are numbered in a total order.  Without
-    ``with_keys`` there is no ``trip_key``, for reports that only aggregate.
+    may repeat, and each copy gets its own key.  ``clean`` is the written clean
+    table; keys come from row positions in it.
     """
-    rows = _codes_present(clean)
-    if stored:
-        rows = append_keys(rows, "trip_key")
-    rows = rows.withColumns(
+    rows = append_keys(_codes_present(clean), "trip_key").withColumns(
         {
             "datetime_key": hour_key("trip_year", "trip_month", "trip_day", "trip_hour"),
             "_rate": round_half_even_int("ratecodeid"),
@@ -109,11 +105,7 @@ def build_fact_stepwise(
         .join(payments, F.col("payment_type") == F.col("_payment"))
         .join(dim_datetime.select("datetime_key"), "datetime_key")
     )
-    if stored:
-        return joined.select(*STEPWISE_FACT_COLUMNS)
-    if not with_keys:
-        return joined.select(*STEPWISE_FACT_COLUMNS[1:])
-    return assign_surrogate_keys(joined.select(*STEPWISE_FACT_COLUMNS[1:]), "trip_key")
+    return joined.select(*STEPWISE_FACT_COLUMNS)
 
 
 def build_fact_incremental(
@@ -123,22 +115,15 @@ def build_fact_incremental(
     dim_payment_type: DataFrame,
     dim_datetime: DataFrame,
     start: int = 1,
-    keep_codes: bool = False,
-    stored: bool = False,
-    with_keys: bool = True,
 ) -> DataFrame:
     """Incremental fact rows straight from conformed raw trips.
 
     Keys are looked up by code (rate code rounded half to even) and by the
     exact pickup timestamp.  Passengers narrow to INT (ties to even), the other
     measures to DECIMAL(10,2).  No validity filter and no de-duplication.
-    With ``keep_codes`` the natural values ride along after the fact columns.
-    With ``stored`` (``batch`` is a scan of the written raw batch) keys come
-    from row positions and need no shuffle.
+    ``batch`` is the written raw batch; keys come from row positions in it.
     """
-    rows = _codes_present(batch, ["tpep_pickup_datetime"])
-    if stored:
-        rows = append_keys(rows, "trip_key", start)
+    rows = append_keys(_codes_present(batch, ["tpep_pickup_datetime"]), "trip_key", start)
     rows = rows.withColumn("_rate", round_half_even_int("ratecodeid"))
     joined = (
         rows.join(dim_vendor.select("vendor_key", "vendorid"), "vendorid")
@@ -158,19 +143,5 @@ def build_fact_incremental(
     measures = [round_half_even_int("passenger_count").alias("passenger_count")] + [
         to_decimal(c, MONEY).alias(c) for c in INCREMENTAL_FACT_MEASURES
     ]
-    natural = [
-        "vendorid",
-        F.col("_rate").alias("ratecodeid"),
-        "payment_type",
-        F.col("tpep_pickup_datetime").alias("pickup_datetime"),
-    ]
-    keys = ["trip_key"] if stored else []
-    fact = joined.select(
-        *keys, "vendor_key", "ratecode_key", "payment_type_key", "pickup_datetime_key", *measures, *natural
-    )
-    if not stored and with_keys:
-        fact = assign_surrogate_keys(fact, "trip_key", start=start)
-    cols = INCREMENTAL_FACT_COLUMNS + (["vendorid", "ratecodeid", "payment_type", "pickup_datetime"] if keep_codes else [])
-    if not (stored or with_keys):
-        cols = cols[1:]
-    return fact.select(*cols)
+    keys = ["trip_key", "vendor_key", "ratecode_key", "payment_type_key", "pickup_datetime_key"]
+    return joined.select(*keys, *measures).select(*INCREMENTAL_FACT_COLUMNS)

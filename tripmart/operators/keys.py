@@ -3,8 +3,8 @@
 A global ``row_number()`` needs one task to see every row.  Instead rows are
 spread over a bounded number of buckets, numbered inside each bucket in a
 total order, and shifted by the row count of all earlier buckets.  Only the
-per-bucket counts (one row per bucket) travel through a single task and are
-broadcast back, so the bound on the broadcast is the bucket count, not the data.
+per-bucket counts (one row per bucket) travel through a single task.  With hash
+buckets they are broadcast back, bounded by the bucket count, not the data.
 
 Two ways to bucket:
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 # also bounds the per-bucket offsets table that is broadcast (one row each).
 KEY_BUCKETS = 1 << 16
 
-_CHUNK = 1_000_000
+_CHUNK = 1 << 16
 
 
 def _ordering(cols: list[str]) -> list[Column]:
@@ -67,15 +67,17 @@ def assign_surrogate_keys(
     rows = rows.withColumn("_upto", F.sum("_copies").over(in_bucket))
 
     sizes = rows.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
-    # One row per bucket: a bounded table, so a single-task running sum and a broadcast are safe.
+    # One row per bucket, so a single-task running sum is safe.
     prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         F.col("_bucket").alias("_of_bucket"), F.coalesce(F.sum("_size").over(prior), F.lit(0)).alias("_offset")
     )
+    if bucket_by is None:
+        offsets = F.broadcast(offsets)  # at most one row for each of the n_buckets
     first = F.lit(start) if not isinstance(start, Column) else start
     # Null-safe: a bucket column may be NULL, and those rows are numbered like any other bucket.
     keyed = (
-        rows.join(F.broadcast(offsets), F.col("_bucket").eqNullSafe(F.col("_of_bucket")))
+        rows.join(offsets, F.col("_bucket").eqNullSafe(F.col("_of_bucket")))
         .drop("_of_bucket")
         .withColumn("_first", (first.cast("long") + F.col("_offset") + F.col("_upto") - F.col("_copies")))
     )
@@ -83,23 +85,12 @@ def assign_surrogate_keys(
     if rows_distinct:
         out = keyed.withColumn(key, F.col("_first"))
     else:
-        # Ordinary blocks expand where they are.  Blocks above one chunk are cut
-        # into chunks that are spread over tasks before they expand.
-        small = keyed.where(F.col("_copies") <= _CHUNK).withColumn(
-            "_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))
-        )
-        n_chunks = F.floor((F.col("_copies") - 1) / _CHUNK).cast("long")
-        chunks = keyed.where(F.col("_copies") > _CHUNK).withColumn(
-            "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks))
-        )
-        chunks = chunks.withColumn("_lo", F.col("_chunk") * _CHUNK).withColumn(
-            "_hi", F.least(F.col("_copies"), F.col("_lo") + _CHUNK) - 1
-        )
-        big = chunks.repartition(F.col("_first"), F.col("_chunk")).withColumn(
-            "_i", F.explode(F.sequence(F.col("_lo"), F.col("_hi")))
-        )
-        cols_out = [*keyed.columns, "_i"]
-        out = small.select(*cols_out).unionByName(big.select(*cols_out)).withColumn(key, F.col("_first") + F.col("_i"))
+        # Blocks are cut into chunks that are dealt over tasks before they expand.
+        last_chunk = F.floor((F.col("_copies") - 1) / _CHUNK).cast("long")
+        chunks = keyed.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))).repartition("_first", "_chunk")
+        low = F.col("_chunk") * _CHUNK
+        copies = F.sequence(low, F.least(F.col("_copies"), low + _CHUNK) - 1)
+        out = chunks.withColumn("_i", F.explode(copies)).withColumn(key, F.col("_first") + F.col("_i"))
     return out.select(F.col(key), *[F.col(f"`{c}`") for c in df.columns])
 
 

@@ -59,6 +59,16 @@ def approx_amount_quantiles(fact: DataFrame, quantiles: list[float] = QUANTILES,
     return one.select(F.inline(rows))
 
 
+def stepwise_sanity_checks(clean: DataFrame, fact: DataFrame) -> DataFrame:
+    """One row: clean and fact rows, NULLs per foreign key, and the range and mean of total amounts (NULL without facts)."""
+    checks = fact.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        *[F.count_if(F.col(k).isNull()).alias(f"null_{k}") for k in FACT_KEYS],
+        *[f("total_amount").alias(f"{f.__name__}_total_amount") for f in (F.min, F.max, F.avg)],
+    )
+    return checks.select(_count(clean).alias("clean_rows"), "*")
+
+
 def fact_join_loss_by_day(clean: DataFrame) -> DataFrame:
     """Per trip date: clean trips, those reaching the fact, and the trips and revenue lost to NULL codes."""
     kept = F.col("vendorid").isNotNull() & F.col("ratecodeid").isNotNull() & F.col("payment_type").isNotNull()
@@ -96,13 +106,21 @@ def _table_rules(df: DataFrame, table: str, not_null: list[str], unique: list[st
     return df.agg(F.array(*checks).alias("_r")).select(F.inline("_r"))
 
 
-def _references(fact: DataFrame, fk: str, dim: DataFrame, key: str) -> DataFrame:
-    orphans = fact.where(F.col(fk).isNotNull()).select(F.col(fk).alias("_k")).join(
-        dim.select(F.col(key).alias("_k")), "_k", "left_anti"
-    )
-    return orphans.agg(F.count(F.lit(1)).alias("_v")).select(
-        F.inline(F.array(_rule("fact_taxi_trips", fk, "references", F.col("_v"))))
-    )
+def _fact_rules(fact: DataFrame, references: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """NOT NULL, UNIQUE and REFERENCES violation counts of the fact in one pass over its keys.
+
+    ``references`` gives each foreign key's dimension and the key column there.
+    """
+    rows = fact.select("trip_key", *references)
+    for fk, (dim, key) in references.items():
+        rows = rows.join(dim.select(F.col(key).alias(fk), F.col(key).alias(f"_found_{fk}")).distinct(), fk, "left")
+    table = "fact_taxi_trips"
+    checks = [_rule(table, c, "not_null", F.count_if(F.col(c).isNull())) for c in ["trip_key", *references]]
+    checks.append(_rule(table, "trip_key", "unique", F.count("trip_key") - F.count_distinct("trip_key")))
+    checks += [
+        _rule(table, fk, "references", F.count_if(F.col(fk).isNotNull() & F.col(f"_found_{fk}").isNull())) for fk in references
+    ]
+    return rows.agg(F.array(*checks).alias("_r")).select(F.inline("_r"))
 
 
 def constraint_violations(
@@ -126,16 +144,15 @@ def constraint_violations(
             dim_payment_type, "dim_payment_type", ["payment_type_key", "payment_type"], ["payment_type_key", "payment_type"]
         ),
         _table_rules(dim_datetime, "dim_datetime", ["datetime_key", "pickup_datetime"], ["datetime_key", "pickup_datetime"]),
-        _table_rules(
+        _fact_rules(
             fact,
-            "fact_taxi_trips",
-            ["trip_key", "vendor_key", "ratecode_key", "payment_type_key", "pickup_datetime_key"],
-            ["trip_key"],
+            {
+                "vendor_key": (dim_vendor, "vendor_key"),
+                "ratecode_key": (dim_rate_code, "ratecode_key"),
+                "payment_type_key": (dim_payment_type, "payment_type_key"),
+                "pickup_datetime_key": (dim_datetime if datetime_keys is None else datetime_keys, "datetime_key"),
+            },
         ),
-        _references(fact, "vendor_key", dim_vendor, "vendor_key"),
-        _references(fact, "ratecode_key", dim_rate_code, "ratecode_key"),
-        _references(fact, "payment_type_key", dim_payment_type, "payment_type_key"),
-        _references(fact, "pickup_datetime_key", dim_datetime if datetime_keys is None else datetime_keys, "datetime_key"),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,3 +144,47 @@ def hourly_demand_profile(star: DataFrame) -> DataFrame:
         F.sum("total_amount").cast(T.DecimalType(20, 2)).alias("total_revenue"),
         F.count_distinct("pickup_date").alias("active_days"),
     )
+
+
+#: Percentiles that the dashboard's box plots show.
+BOX_PLOT_PERCENTILES = (5, 25, 50, 75, 95)
+
+
+def daily_trip_percentiles(star: DataFrame) -> DataFrame:
+    """Per pickup date: trips, and exact percentiles of distance and fare, each a value of that day.
+
+    Tasks count equal values before the shuffle, so a day's state is bounded by
+    its distinct distances and fares, not by its trips.
+    """
+    measures = [("distance", "trip_distance", T.DecimalType(10, 3)), ("fare", "fare_amount", T.DecimalType(10, 2))]
+    return star.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[
+            F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY {column})").cast(kind).alias(f"{name}_p{p:02d}")
+            for name, column, kind in measures
+            for p in BOX_PLOT_PERCENTILES
+        ],
+    )
+
+
+def monthly_revenue_by_code(star: DataFrame) -> DataFrame:
+    """Per pickup month and vendor, rate or payment code: trips, revenue and the share of the month's revenue.
+
+    Trips are first reduced to one row per month and combination of codes.
+    """
+    dimensions = {"vendor": ("vendorid", "vendor_name"), "rate_code": ("ratecodeid", "ratecode_desc"), "payment_type": ("payment_type", "payment_desc")}
+    month = ["pickup_year", "pickup_month"]
+    combined = star.groupBy(*month, *[c for pair in dimensions.values() for c in pair]).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast(T.DecimalType(20, 2)).alias("revenue")
+    )
+    codes = F.array(
+        *[
+            F.struct(F.lit(name).alias("dimension"), F.col(code).cast("int").alias("code"), F.col(label).alias("label"))
+            for name, (code, label) in dimensions.items()
+        ]
+    )
+    out = combined.select(*month, "trips", "revenue", F.inline(codes)).groupBy(*month, "dimension", "code", "label").agg(
+        F.sum("trips").alias("trips"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(T.DecimalType(20, 2)).alias("revenue")
+    )
+    whole = F.sum("revenue").over(Window.partitionBy(*month, "dimension")).cast("double")
+    return out.withColumn("revenue_share", F.when(whole != 0, F.col("revenue").cast("double") / whole))

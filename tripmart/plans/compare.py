@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.facts import build_fact_incremental
-from tripmart.operators.staging import conform_trips_incremental, stage_trips_stepwise
-from tripmart.plans.incremental import IncrementalWarehouse, merged_dimensions_for
-from tripmart.plans.stepwise import stepwise_fact_from_staged
-
 
 def _daily(df: DataFrame, date_col, prefix: str) -> DataFrame:
     """Trips and revenue per day; decimal amounts are summed exactly and only the total becomes a double."""
@@ -25,25 +20,17 @@ def stepwise_day(datetime_key: str = "datetime_key"):
     return F.make_date((k / 1000000).cast("int"), ((k / 10000) % 100).cast("int"), ((k / 100) % 100).cast("int"))
 
 
-def profile_daily_comparison(raw: DataFrame, star: DataFrame, seed: IncrementalWarehouse) -> DataFrame:
+def profile_daily_comparison(star: DataFrame, stepwise_fact: DataFrame, incremental_fact: DataFrame, pickup_times: DataFrame) -> DataFrame:
     """Per pickup date: trips and revenue of the full star view, the stepwise fact and the incremental fact.
 
     Each profile is first reduced to one row per day; only those small
     results are joined.  A profile without trips on a day shows 0 and 0.0.
+    ``pickup_times`` is the time dimension of the incremental fact.
     """
     full = _daily(star, F.col("pickup_date"), "full")
-    stepwise = _daily(stepwise_fact_from_staged(stage_trips_stepwise(raw), with_keys=False), stepwise_day(), "stepwise")
-    codes, times = merged_dimensions_for(seed, raw)
-    inc_fact = build_fact_incremental(
-        conform_trips_incremental(raw),
-        codes["vendor"],
-        codes["rate_code"],
-        codes["payment_type"],
-        times,
-        keep_codes=True,
-        with_keys=False,
-    )
-    incremental = _daily(inc_fact, F.col("pickup_datetime").cast("date"), "incremental")
+    stepwise = _daily(stepwise_fact, stepwise_day(), "stepwise")
+    days = pickup_times.select(F.col("datetime_key").alias("pickup_datetime_key"), F.col("pickup_datetime").cast("date").alias("day"))
+    incremental = _daily(incremental_fact.join(days, "pickup_datetime_key"), F.col("day"), "incremental")
     joined = full.join(stepwise, "pickup_date", "full_outer").join(incremental, "pickup_date", "full_outer")
     zero_trips = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ["full_trips", "stepwise_trips", "incremental_trips"]}
     zero_rev = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ["full_revenue", "stepwise_revenue", "incremental_revenue"]}

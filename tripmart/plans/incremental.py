@@ -141,7 +141,7 @@ class IncrementalWarehouse:
         vendor, rate, payment, added = (written[t] for t in ("dim_vendor", "dim_rate_code", "dim_payment_type", TIME_TABLE))
         hours = known_times.unionByName(added)
         fact = store.put_batch(
-            FACT_TABLE, batch, build_fact_incremental(raw, vendor, rate, payment, hours, start=start, stored=True), defer=True
+            FACT_TABLE, batch, build_fact_incremental(raw, vendor, rate, payment, hours, start=start), defer=True
         )
         require_no_violations(constraint_violations(vendor, rate, payment, added, fact, datetime_keys=hours))
         next_time = added.agg(F.coalesce(F.max("datetime_key") + 1, F.lit(time_start).cast("bigint"))).first()[0]
@@ -228,9 +228,8 @@ def seeded(store: TableStore, dw_vendor: DataFrame, dw_rate_code: DataFrame, dw_
     )
 
 
-def merged_dimensions_for(seed: IncrementalWarehouse, raw: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Dimensions after one batch holding all of ``raw``: merged and back-filled codes, merged times."""
-    conformed = conform_trips_incremental(raw)
+def merged_dimensions_for(seed: IncrementalWarehouse, conformed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Dimensions after one batch of conformed trips: merged and back-filled codes, merged times."""
     codes = backfill_code_dimensions(merge_code_dimensions(seed.seed_codes, conformed))
     times = dims.merge_pickup_times(seed.seed_times, conformed)
     return codes, times

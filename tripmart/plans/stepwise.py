@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tripmart.operators import dimensions as dims
 from tripmart.operators.cleaning import clean_trips_stepwise
 from tripmart.operators.facts import build_fact_stepwise, narrow_codes
+from tripmart.operators.quality import stepwise_sanity_checks
 from tripmart.schemas import CHARGE_COLUMNS
 from tripmart.sources.csv_text import loaded_lines, parse_trip_lines, quarantined_lines
 from tripmart.sources.store import TableStore
@@ -59,7 +60,23 @@ class StepwiseWarehouse:
     def load_fact(self) -> DataFrame:
         """Step 4: the fact on computed keys."""
         clean = self.store.table("taxi_trips_clean")
-        return self.store.replace("fact_taxi_trips", build_fact_stepwise(clean, *self.dimensions(), stored=True))
+        return self.store.replace("fact_taxi_trips", build_fact_stepwise(clean, *self.dimensions()))
+
+    def load_checks(self) -> DataFrame:
+        """Step 5: the sanity checks of the finished tables, kept beside them."""
+        return self.store.replace("sanity_checks", stepwise_sanity_checks(self.store.table("taxi_trips_clean"), self.fact))
+
+    def build(self) -> StepwiseWarehouse:
+        """Steps 2 to 5, after staging is loaded."""
+        self.load_clean()
+        self.load_dimensions()
+        self.load_fact()
+        self.load_checks()
+        return self
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.store.table("fact_taxi_trips")
 
     def dimensions(self) -> list[DataFrame]:
         return [self.store.table(n) for n in STEPWISE_DIMENSIONS]
@@ -67,9 +84,8 @@ class StepwiseWarehouse:
     def fact_with_codes(self) -> DataFrame:
         """Fact rows with the dimension codes in place of the three code keys."""
         vendor, rate, payment, _ = self.dimensions()
-        fact = self.store.table("fact_taxi_trips")
         return (
-            fact.join(vendor.select("vendor_key", "vendorid"), "vendor_key")
+            self.fact.join(vendor.select("vendor_key", "vendorid"), "vendor_key")
             .join(rate.select("ratecode_key", "ratecodeid"), "ratecode_key")
             .join(payment.select("payment_type_key", "payment_type"), "payment_type_key")
             .select(
@@ -88,20 +104,7 @@ class StepwiseWarehouse:
 
 
 def build_warehouse_stepwise(csv_rows: DataFrame, store: TableStore) -> StepwiseWarehouse:
-    """Run all four steps from CSV deliveries."""
+    """Run all steps from CSV deliveries."""
     wh = StepwiseWarehouse(store)
     wh.load_staging(csv_rows)
-    wh.load_clean()
-    wh.load_dimensions()
-    wh.load_fact()
-    return wh
-
-
-def stepwise_fact_from_staged(staged: DataFrame, with_keys: bool = True) -> DataFrame:
-    """The stepwise fact computed lazily from stepwise-staged trips (no tables written)."""
-    clean = clean_trips_stepwise(staged)
-    d = stepwise_dimensions(clean)
-    return build_fact_stepwise(
-        clean, d["dim_vendor"], d["dim_rate_code"], d["dim_payment_type"], d["dim_datetime"], with_keys=with_keys
-    )
-
+    return wh.build()
