@@ -10,7 +10,7 @@ Steps, each written to the shared work folder:
 
 1. size, set digest and bands of every document; documents with equal sets
    become one class, so copies cost nothing further;
-2. classes sorted by table key, in ranges that may cut a bucket; every member is
+2. classes sorted by the table keys made of bands that they share, in ranges that may cut a bucket; every member is
    paired with the first of its bucket, never all with all;
 3. pairs compared on full sets;
 4. groups whose members are not all joined yet are compared in full, in blocks
@@ -90,6 +90,16 @@ def _signatures(width: int):
     return run
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by band, those with the band of a neighbour; a batch's first and last, whose neighbours may lie outside, always stay."""
+    for batch in batches:
+        bands = batch["band"].to_numpy()
+        same = bands[1:] == bands[:-1]
+        stays = np.ones(len(bands), dtype=bool)
+        stays[1:-1] = same[1:] | same[:-1]
+        yield batch.filter(pa.array(stays))
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair every member of a bucket with its first, over rows sorted by key and id.
 
@@ -127,8 +137,13 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidates(classes: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of classes, a < b, each class with the first one of every bucket it is in."""
-    rows = classes.select("id", "size", "right", F.explode("left").alias("l")).select("id", "size", "l", F.explode("right").alias("r"))
-    rows = rows.select(F.xxhash64("l", "r").alias("key"), "id", "size")
+    # Two classes in one bucket share both of its bands, so bands that only one class has need no table keys.
+    bands = classes.select("id", "size", F.posexplode(F.concat("left", "right")).alias("place", "band"))
+    shared = bands.repartitionByRange("band", "id").sortWithinPartitions("band").mapInArrow(_shared, bands.schema)
+    sides = (("left", F.col("place") < BANDS), ("right", F.col("place") >= BANDS))
+    rows = shared.groupBy("id", "size").agg(*(F.collect_list(F.when(own, F.col("band"))).alias(side) for side, own in sides))
+    rows = rows.select("id", "size", "right", F.explode("left").alias("l")).select("id", "size", "l", F.explode("right").alias("r"))
+    rows = written(rows.select(F.xxhash64("l", "r").alias("key"), "id", "size"), "buckets")
     stars = written(
         rows.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(_stars, "a bigint, b bigint, key bigint"),
         "bucket-pairs",
@@ -206,15 +221,16 @@ def _remaining_links(compared: DataFrame, links: DataFrame, sets: DataFrame, per
         F.count("*").alias("parts"), F.sum("n").alias("nodes"), F.max(F.struct("n", "component"))["component"].alias("largest")
     )
     largest = largest.join(pairs, "group").where("parts > 1 and 2 * pairs < nodes * (nodes - 1)").select("group", "largest")
-    rows = members.join(largest, "group").withColumn("main", F.col("component") == F.col("largest")).drop("largest")
-    rows = written(rows.join(sets, F.col("node") == F.col("id")).drop("node"), "open-groups")
+    # Small tables are written before they are joined: the planner then knows their size and need not deal the other side by group.
+    rows = members.join(written(largest, "largest"), "group").withColumn("main", F.col("component") == F.col("largest")).drop("largest")
+    rows = written(written(rows, "open-members").join(sets, F.col("node") == F.col("id")).drop("node"), "open-groups")
     blocks = rows.groupBy("group").agg(
         *(
             F.ceil(F.sum(F.when(F.col("main") == main, F.size("shingles") + 100).otherwise(0)) / BLOCK_SHINGLES).cast("int").alias(name)
             for name, main in (("main_blocks", True), ("other_blocks", False))
         )
     )
-    rows = rows.join(blocks, "group").withColumn(
+    rows = rows.join(written(blocks, "blocks"), "group").withColumn(
         "block", F.when(F.col("main"), -1 - F.pmod(F.hash("id"), "main_blocks")).otherwise(F.pmod(F.hash("id"), "other_blocks"))
     )
     # Side 0 is always a block outside the largest component; side 1 is any block not before it.
