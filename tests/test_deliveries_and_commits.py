@@ -12,6 +12,7 @@ from tripmart.session import fresh_dir
 from tripmart.sources.csv_text import parquet_to_csv, read_csv_text, read_trips_csv
 from tripmart.sources.parquet import read_trips_parquet
 from tripmart.sources.store import TableStore
+from tripmart.streaming.daily_summary import current_summary, stream_daily_summary
 from tripmart.streaming.trip_files import batch_results, stream_trip_files_to_fact
 
 
@@ -91,3 +92,20 @@ def test_csv_keeps_outer_spaces_and_quarantines_line_breaks(spark, edge):
 
     texts = spark.createDataFrame([("2.5",), ("2.5\n",), ("2.5\r",)], "t string")
     assert [r[0] for r in texts.select(parse_number(F.col("t"))).collect()] == [2.5, None, None]
+
+
+def test_live_summary_counts_late_trips_and_no_trip_twice(spark, edge, store):
+    landing, checkpoint = fresh_dir(spark, "landing"), fresh_dir(spark, "progress")
+
+    def totals(files, progress=checkpoint):
+        files.coalesce(1).write.mode("append").parquet(landing)
+        stream_daily_summary(spark, landing, store, progress)
+        return {str(r[0]): (r[1], r[2], float(r[3]), float(r[4])) for r in current_summary(store).collect()}
+
+    first = totals(edge)
+    assert first["2023-01-02"] == (1, None, 1.0, 15.0)
+    assert "2023-01-04" not in first  # no vendor
+    assert totals(edge) == first
+    late = edge.where("tpep_pickup_datetime = '2023-01-02 09:00:00'").withColumn("passenger_count", F.lit(3.0)).withColumn("total_amount", F.lit(20.5))
+    assert totals(late) == first | {"2023-01-02": (2, 3, 2.0, 35.5)}
+    assert totals(edge.limit(0), fresh_dir(spark, "new-progress")) == first | {"2023-01-02": (2, 3, 2.0, 35.5)}

@@ -131,11 +131,12 @@ class TableStore:
         self._commit([e for e in self._pending if e[1] is None])
         self._pending = [e for e in self._pending if e[1] is not None]
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add ``df`` to table ``name``, creating it if absent; the same rows given again are added again."""
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add ``df`` to table ``name``, creating it if absent, and return it as read back; the same rows given again are added again."""
         batch = _new_version()
-        self.put_batch(name, batch, df, defer=True)
+        added = self.put_batch(name, batch, df, defer=True)
         self.mark_complete(batch)
+        return added
 
     def reload(self, name: str, declared: T.StructType, rows: DataFrame) -> DataFrame:
         """Empty a declared table and refill it from ``rows``, matched to columns by name.

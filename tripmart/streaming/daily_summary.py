@@ -1,17 +1,20 @@
 """The full-profile daily summary kept current while trip files stream in.
 
-Rows are staged and filtered as in the full rebuild, made distinct against
-everything that has arrived (a trip re-sent in a later file counts once), and
-dropped when a code is NULL, as the fact's inner joins drop them.  A late row
-updates the day it belongs to however late it comes, so the de-duplication
-state is kept without a watermark; on a large deployment use the RocksDB
-state store so that state lives on disk.  The per-day totals are small and
-are rewritten whole after every micro-batch.
+Rows are staged and filtered as in the full rebuild, and dropped when a code is
+NULL, as the fact's inner joins drop them.  The trips of every micro-batch are
+added to a table sorted by pickup time; then only the days that they touch are
+summed anew, from the distinct trips stored for those days.  So a late row
+updates its day however late it comes, a trip sent again counts once, a
+replayed micro-batch changes nothing, and the stream itself keeps no state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,16 +25,30 @@ from tripmart.sources.store import TableStore
 from tripmart.streaming.trip_files import trip_file_stream
 
 SUMMARY_TABLE = "daily_summary"
+TRIPS_TABLE = "daily_summary_trips"
 
 
-def summary_stream(files: DataFrame) -> DataFrame:
-    """Streaming daily totals of the distinct valid trips with all three codes."""
+def counted_trips(files: DataFrame) -> DataFrame:
+    """The valid trips with all three codes, in the columns that tell trips apart; repeats stay."""
     trips = filter_valid_trips(stage_trips_full(files.drop("file_month"))).select(*FULL_TRIP_IDENTITY)
-    distinct = trips.dropDuplicates(FULL_TRIP_IDENTITY)
-    kept = distinct.where(
-        F.col("vendorid").isNotNull() & F.col("ratecodeid").isNotNull() & F.col("payment_type").isNotNull()
-    )
-    return kept.groupBy(F.col("tpep_pickup_datetime").cast("date").alias("pickup_date")).agg(
+    return trips.dropna(subset=["vendorid", "ratecodeid", "payment_type"])
+
+
+def within_days(when: Column, days: list[dt.date]) -> Column:
+    """Whether a timestamp lies on one of the days; runs of days become ranges, which the Parquet scan can skip files by."""
+    runs: list[list[dt.date]] = []
+    for day in sorted(days):
+        if runs and runs[-1][1] == day:
+            runs[-1][1] += dt.timedelta(days=1)
+        else:
+            runs.append([day, day + dt.timedelta(days=1)])
+    midnight = lambda day: F.lit(str(day)).cast("timestamp_ntz")
+    return functools.reduce(operator.or_, [(when >= midnight(a)) & (when < midnight(b)) for a, b in runs], F.lit(False))
+
+
+def totals_by_day(trips: DataFrame) -> DataFrame:
+    """Daily totals of the distinct trips."""
+    return trips.distinct().groupBy(F.col("tpep_pickup_datetime").cast("date").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.sum("passenger_count").cast("bigint").alias("total_passengers"),
         F.sum("trip_distance").cast(T.DecimalType(20, 3)).alias("total_trip_distance"),
@@ -39,18 +56,25 @@ def summary_stream(files: DataFrame) -> DataFrame:
     )
 
 
+def add_trip_files(store: TableStore, files: DataFrame) -> None:
+    """Bring table ``daily_summary`` up to date with further raw trips."""
+    added = store.append(TRIPS_TABLE, counted_trips(files).repartitionByRange("tpep_pickup_datetime"))
+    days = [r[0] for r in added.select(F.col("tpep_pickup_datetime").cast("date")).distinct().collect()]  # a row for each day
+    totals = totals_by_day(store.table(TRIPS_TABLE).where(within_days(F.col("tpep_pickup_datetime"), days)))
+    if store.exists(SUMMARY_TABLE):
+        untouched = store.table(SUMMARY_TABLE).where(~within_days(F.col("pickup_date").cast("timestamp_ntz"), days))
+        totals = untouched.union(totals)
+    store.replace(SUMMARY_TABLE, totals)
+
+
 def stream_daily_summary(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str, run_until_idle: bool = True
 ):
     """Maintain table ``daily_summary`` in ``store`` from trip files landing in ``landing``."""
 
-    def publish(totals: DataFrame, epoch: int) -> None:
-        store.replace(SUMMARY_TABLE, totals)
-
     writer = (
-        summary_stream(trip_file_stream(spark, landing))
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        trip_file_stream(spark, landing)
+        .writeStream.foreachBatch(lambda files, _: add_trip_files(store, files))
         .option("checkpointLocation", checkpoint)
     )
     if run_until_idle:
