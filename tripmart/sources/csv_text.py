@@ -41,13 +41,6 @@ def _typed(field: str, text: Column) -> Column:
     return parse_number(text, PLAIN_DECIMAL)
 
 
-def _parsed(field: str) -> tuple[Column, Column]:
-    """(typed value, fails) for one field, straight from the raw text."""
-    text = text_value(field)
-    value = _typed(field, text)
-    return value, text.isNotNull() & value.isNull()
-
-
 def _cleaned_lines(rows: DataFrame) -> DataFrame:
     """Data lines with every field's cleaned text, computed once per field in its own projection."""
     return data_lines(rows).select(*LINE_COLUMNS, *[text_value(f).alias(f"_t_{f}") for f in TRIP_FILE_COLUMNS])
@@ -108,28 +101,33 @@ def coerce_numeric_fields(rows: DataFrame) -> DataFrame:
     return cleaned.select(*out)
 
 
+FAULTS = ("empty", "blank", "nan", "bad")
+
+
+def _fault(field: str) -> Column:
+    """What is wrong with a field's text, one of FAULTS; else an empty text."""
+    trimmed = trim_blanks(F.col(field))
+    return (
+        F.when(F.coalesce(F.col(field), F.lit("")) == "", "empty")
+        .when(trimmed == "", "blank")
+        .when(is_nan_text(trimmed), "nan")
+        .when(_typed(field, trimmed).isNull(), "bad")
+        .otherwise("")
+    )
+
+
 def csv_field_faults(rows: DataFrame) -> DataFrame:
     """Per file and field: empty, blank, NaN and unparseable values, and the file's quarantined lines.
 
-    Everything is counted in one aggregation per file (a few dozen counters),
-    then turned into one row per field, so the lines are never multiplied by
-    the number of fields.
+    Every field of a line has one fault at most, found in a single pass over
+    its text.  The faults are counted in one aggregation per file and then
+    turned into one row per field, so the lines are never multiplied by the
+    number of fields.
     """
-    lines = data_lines(rows)
-    aggs = []
-    any_fail = None
-    for field in TRIP_FILE_COLUMNS:
-        raw = F.col(field)
-        trimmed = trim_blanks(raw)
-        _, failed = _parsed(field)
-        aggs += [
-            F.count_if(raw.isNull() | (raw == "")).alias(f"{field}__empty"),
-            F.count_if((raw != "") & (trimmed == "")).alias(f"{field}__blank"),
-            F.count_if(is_nan_text(trimmed)).alias(f"{field}__nan"),
-            F.count_if(failed).alias(f"{field}__bad"),
-        ]
-        any_fail = failed if any_fail is None else (any_fail | failed)
-    per_file = lines.groupBy("csv_file").agg(*aggs, F.count_if(any_fail).alias("quarantined_lines"))
+    faults = data_lines(rows).select("csv_file", *[_fault(f).alias(f) for f in TRIP_FILE_COLUMNS])
+    counts = [F.count_if(F.col(f) == fault).alias(f"{f}__{fault}") for f in TRIP_FILE_COLUMNS for fault in FAULTS]
+    quarantined = F.count_if(F.array_contains(F.array(*TRIP_FILE_COLUMNS), "bad")).alias("quarantined_lines")
+    per_file = faults.groupBy("csv_file").agg(*counts, quarantined)
     stacked = F.array(
         *[
             F.struct(
