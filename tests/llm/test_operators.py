@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import fingerprints, packing, personal_data, quality, tokens, toxicity, url_filter, warc
 from tripmart.llm.components import components
-from tripmart.llm.near_duplicates import near_duplicates
+from tripmart.llm.near_duplicates import BANDS, _bands, _distinct_sets, near_duplicates
 from tripmart.llm.near_vectors import near_vectors
 from tripmart.session import fresh_dir
 
@@ -60,6 +62,30 @@ def test_near_duplicates_that_only_link_over_others(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_near_duplicates_among_half_similar_texts(spark):
+    """For every table there is an earlier text that shares it with both copies, though only 15 of their 40 words."""
+    rng = random.Random(1)
+    words = [f"w{i}" for i in range(40)]
+    band = lambda kept, seed, i: _bands(_distinct_sets(pa.array([" ".join(kept)]), 1), seed)[0, i]
+    deciding = {}
+    for seed, i in itertools.product((1, 2), range(BANDS)):
+        kept = words
+        for w in words:
+            fewer = [x for x in kept if x != w]
+            kept = fewer if fewer and band(fewer, seed, i) == band(words, seed, i) else kept
+        deciding[seed, i] = set(kept)
+    texts = []
+    for i, j in itertools.product(range(BANDS), repeat=2):
+        needed = deciding[1, i] | deciding[2, j]
+        texts.append(" ".join(sorted(needed) + rng.sample([w for w in words if w not in needed], 15 - len(needed))))
+    texts += [" ".join(words), " ".join([*words, "x", "y"])]
+    sets = [shingles(t, 1) for t in texts]
+    expected = smallest_reached(list(range(len(texts))), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), width=1).collect()
+    assert {r["id"]: r["component_id"] for r in found} == expected
+    assert expected[len(texts) - 1] == len(texts) - 2
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 8))

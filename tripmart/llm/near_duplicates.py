@@ -12,7 +12,8 @@ Steps, each written to the shared work folder:
    become one class, so copies cost nothing further;
 2. classes sorted by the table keys made of bands that they share, in ranges that may cut a bucket; every member is
    paired with the first of its bucket, never all with all;
-3. pairs compared on full sets;
+3. pairs compared on full sets; members too unlike the first of their bucket are paired with others left in it, until
+   none is left;
 4. groups whose members are not all joined yet are compared in full, in blocks
    of bounded size; blocks known to lie within one component are left out.
 """
@@ -33,8 +34,11 @@ from tripmart.llm.words import mix, shingle_hashes, word_hashes
 #: Bands in each collection, and minhashes in a band.  A pair of similarity 0.8 shares no table with a probability of 0.0004.
 BANDS, BAND_SIZE = 12, 3
 
-#: Pairs at or over this similarity are compared with all that their partners were compared with.
-NEAR_MISS = 0.4
+#: Pairs at or over this similarity, in hundredths, are compared with all that their partners were compared with.
+NEAR_MISS = 40
+
+#: The members left in a bucket are paired with so many of them at first, and with so many times more each time.
+LEADERS = 4
 
 #: Shingles in a block of documents that are compared with another block in full.
 BLOCK_SHINGLES = 200_000
@@ -104,53 +108,46 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair every member of a bucket with its first, over rows sorted by key and id.
 
     A range of sorted rows may begin or end inside a bucket: the first members
-    of its first and last bucket are also returned with the key, to be joined.
+    of its first and last bucket are also returned alone, to be joined.
     """
     key = first = None
-    size = 0
 
     def ends(key: int, first: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([first]), pa.array([None], pa.int64()), pa.array([key])], names=["a", "b", "key"]
-        )
+        return pa.RecordBatch.from_arrays([pa.array([first]), pa.array([None], pa.int64()), pa.array([key])], names=["a", "b", "key"])
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys, ids, sizes = (batch[c].to_numpy() for c in ("key", "id", "size"))
+        keys, ids = (batch[c].to_numpy() for c in ("key", "id"))
         opens = np.flatnonzero(np.concatenate([[keys[0] != key], keys[1:] != keys[:-1]]))
         lead = np.searchsorted(opens, np.arange(len(keys)), side="right") - 1
         leaders = np.where(lead < 0, first if key is not None else 0, ids[opens[lead]] if len(opens) else 0)
-        lead_sizes = np.where(lead < 0, size, sizes[opens[lead]] if len(opens) else 0)
         if key is None:
             yield ends(int(keys[0]), int(ids[0]))
-        pairs = np.flatnonzero(
-            (leaders != ids) & (np.minimum(lead_sizes, sizes) >= NEAR_MISS * np.maximum(lead_sizes, sizes))
-        )
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(leaders[pairs]), pa.array(ids[pairs]), pa.nulls(len(pairs), pa.int64())], names=["a", "b", "key"]
-        )
-        key, first, size = keys[-1], leaders[-1], lead_sizes[-1]
+        pairs = np.flatnonzero(leaders != ids)
+        yield pa.RecordBatch.from_arrays([pa.array(x[pairs]) for x in (leaders, ids, keys)], names=["a", "b", "key"])
+        key, first = keys[-1], leaders[-1]
     if key is not None:
         yield ends(int(key), int(first))
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of classes, a < b, each class with the first one of every bucket it is in."""
+    """Rows (a, b, key), a < b: each class b with the first one, a, of every bucket that it is in."""
     # Two classes in one bucket share both of its bands, so bands that only one class has need no table keys.
-    bands = classes.select("id", "size", F.posexplode(F.concat("left", "right")).alias("place", "band"))
+    bands = classes.select("id", F.posexplode(F.concat("left", "right")).alias("place", "band"))
     shared = bands.repartitionByRange("band", "id").sortWithinPartitions("band").mapInArrow(_shared, bands.schema)
     sides = (("left", F.col("place") < BANDS), ("right", F.col("place") >= BANDS))
-    rows = shared.groupBy("id", "size").agg(*(F.collect_list(F.when(own, F.col("band"))).alias(side) for side, own in sides))
-    rows = rows.select("id", "size", "right", F.explode("left").alias("l")).select("id", "size", "l", F.explode("right").alias("r"))
-    rows = written(rows.select(F.xxhash64("l", "r").alias("key"), "id", "size"), "buckets")
+    rows = shared.groupBy("id").agg(*(F.collect_list(F.when(own, F.col("band"))).alias(side) for side, own in sides))
+    rows = rows.select("id", "right", F.explode("left").alias("l")).select("id", "l", F.explode("right").alias("r"))
+    rows = written(rows.select(F.xxhash64("l", "r").alias("key"), "id"), "buckets")
     stars = written(
         rows.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(_stars, "a bigint, b bigint, key bigint"),
         "bucket-pairs",
     )
-    cut = stars.where("key is not null").select("key", "a").distinct()
-    cut = cut.join(cut.groupBy("key").agg(F.min("a").alias("first")), "key").select(F.col("first").alias("a"), F.col("a").alias("b"))
-    return stars.where("key is null").select("a", "b").union(cut.where("a <> b")).distinct()
+    ends = stars.where("b is null").select("key", "a").distinct()
+    cut = written(ends.groupBy("key").agg(F.min("a").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "cut-buckets")
+    whole = stars.where("b is not null").join(cut, "key", "left").select(F.coalesce("first", "a").alias("a"), "b", "key")
+    return whole.union(ends.join(cut, "key").where("a <> first").select(F.col("first").alias("a"), F.col("a").alias("b"), "key"))
 
 
 def _sets(width: int):
@@ -166,6 +163,43 @@ def _sets(width: int):
     return run
 
 
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the sizes of their common and united sets; of sizes too far apart for a near miss nothing counts as common."""
+    sizes = (F.size("x"), F.size("y"))
+    common = F.when(100 * F.least(*sizes) >= NEAR_MISS * F.greatest(*sizes), F.size(F.array_intersect("x", "y"))).otherwise(0)
+    rows = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").join(
+        sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a"
+    )
+    return written(rows.select("a", "b", common.alias("common"), (sizes[0] + sizes[1] - common).alias("union")), "compared")
+
+
+def _compared_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compared pairs that bring any two linked classes of a bucket together, directly or over near misses with a third.
+
+    One minus the similarity is a distance.  So a class close enough to a
+    leader of its bucket, by ``close``, may leave the bucket: all that it links
+    with are near misses of that leader at least.  All others stay and are
+    compared with further leaders from among them.
+    """
+    close = 100 * F.col("common") >= (NEAR_MISS + 100 - percent) * F.col("union")
+    found = _compared(written(members.select("a", "b").distinct(), "pairs"), sets)
+    every = found
+    apart = written(found.where(~close).select("a", "b"), "apart")
+    left = written(members.join(apart, ["a", "b"]).select("key", F.col("b").alias("id")), "left")
+    leaders = LEADERS
+    while True:
+        leads = written(left.groupBy("key", F.pmod(F.hash("id"), F.lit(leaders))).agg(F.min("id").alias("lead")).select("key", "lead"), "leaders")
+        pairs = left.join(leads, "key").where("id <> lead").select("key", "id", F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
+        pairs = written(pairs, "left-pairs")
+        if pairs.isEmpty():
+            return every.distinct()
+        found = _compared(pairs.select("a", "b").distinct(), sets)
+        every = every.union(found)
+        gone = pairs.join(found.where(close).select("a", "b"), ["a", "b"]).select("key", "id").union(leads)
+        left = written(left.join(gone.toDF("key", "id"), ["key", "id"], "left_anti"), "left")
+        leaders *= LEADERS
+
+
 def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections of two lists of sets."""
     rows = np.repeat(np.arange(len(a) + len(b)), [len(s) for s in [*a, *b]])
@@ -267,17 +301,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("size", "left", "right"))),
         "classes",
     )
-    pairs = written(_candidates(classes), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    members = _candidates(classes)
+    wanted = members.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = rows.join(wanted, "id", "left_semi").mapInArrow(_sets(width), "id bigint, digest binary, shingles array<bigint>")
     sets = written(sets.groupBy("id").agg(F.min(F.struct("digest", "shingles"))["shingles"].alias("shingles")), "shingle-sets")
-    common = F.size(F.array_intersect("x", "y"))
-    compared = (
-        pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .select("a", "b", common.alias("common"), (F.size("x") + F.size("y") - common).alias("union"))
-    )
-    compared = written(compared.where(F.col("common") >= NEAR_MISS * F.col("union")), "compared")
+    compared = _compared_in_buckets(members, sets, percent)
+    compared = written(compared.where(100 * F.col("common") >= NEAR_MISS * F.col("union")), "near-misses")
     links = compared.where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
     links = written(links.union(_remaining_links(compared, links, sets, percent)), "links")
     found = components(links)
