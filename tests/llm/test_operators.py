@@ -158,6 +158,9 @@ def test_personal_data(spark):
         "4111 1111 1111 1111, 4111 1111 1111 1112, " + "1" * 5000: [("card", 0, 19)],
         "call +1 (555) 010-9999 or +12": [("phone", 5, 22)],
         "IBAN GB82 WEST 1234 5698 7654 32 or GB83 WEST 1234 5698 7654 32": [("iban", 5, 32)],
+        "ES91 2100 0418 4502 0005 1332 BIC": [("iban", 0, 29)],
+        "ES9121000418450200051332 2024": [("iban", 0, 24)],
+        "ES91 2100 0418 4502 0005 1332 GB82 WEST 1234 5698 7654 32": [("iban", 0, 29), ("iban", 30, 57)],
         "ssn 123-45-6789": [("national_id", 4, 15)],
         "part 123-45-6789": [],
         "a" * 50_000: [],
