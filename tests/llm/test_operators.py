@@ -198,6 +198,29 @@ def test_url_rules_and_aliases(spark):
     assert {r["b"] for r in targets.collect()} == {"//x.example", "//y.example", "//z.example/a"}
 
 
+def test_relative_links_of_pages(spark):
+    page = "https://x.example/en/old/page?q=1#top"
+    cases = {
+        "/en/page": "//x.example/en/page",
+        "new?id=2": "//x.example/en/old/new?id=2",
+        "../a/./b": "//x.example/en/a/b",
+        "../../../../c": "//x.example/c",
+        "//host.example/page": "//host.example/page",
+        "?q=2": "//x.example/en/old/page?q=2",
+        "/go?to=http://z.example/": "//x.example/go?to=http://z.example/",
+        "http://y.example/d": "//y.example/d",
+        "mailto:someone": None,
+    }
+    own = "//x.example/en/old/page?q=1"
+    for form in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'):
+        rows = spark.createDataFrame([(page, form.format(t)) for t in cases], "url string, html string").coalesce(1)
+        found = [x["b"] for x in url_filter.page_links(rows).collect()]
+        assert found == [b for c in cases.values() for b in (own, c) if b]
+    html = '<base href="/fr/"><link rel="canonical" href="e">'
+    bare = spark.createDataFrame([("http://x.example", html), ("http://x.example", '<link rel="canonical" href="f">')], "url string, html string")
+    assert {x["b"] for x in url_filter.page_links(bare).collect()} == {"//x.example", "//x.example/fr/e", "//x.example/f"}
+
+
 @pytest.fixture(scope="session")
 def labelled(spark, sf001):
     return spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").toPandas()

@@ -35,12 +35,38 @@ def canonical(url: Column) -> Column:
     return F.concat(F.lit("//"), host(url), F.regexp_replace(path(url), "/+$", ""), F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
 
 
+def resolve(target: Column, base: Column) -> Column:
+    """The full address that a link's target stands for on a page with the address ``base``; null for an empty one or one without a host, as in mailto:."""
+    root = F.regexp_extract(base, "(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(path(base), "(?s)^.*/", 0)
+    place, rest = F.regexp_extract(target, "(?s)^[^?#]*", 0), F.regexp_extract(target, "(?s)[?#].*$", 0)
+    full = F.when(place.startswith("/"), place).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), place))
+    # The first part is the empty one before the leading slash, which .. can't remove.
+    up = lambda parts: F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(1)))
+    step = lambda parts, x: F.when(x == ".", parts).when(x == "..", up(parts)).otherwise(F.concat(parts, F.array(x)))
+    plain = F.array_join(F.aggregate(F.split(full, "/"), F.array().cast("array<string>"), step), "/")
+    return (
+        F.when(target == "", None)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, "(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("#"), base)
+        .when(target.startswith("?"), F.concat(root, path(base), target))
+        .otherwise(F.concat(root, plain, rest))
+    )
+
+
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """Pairs of addresses of the same page: canonical links and refreshes in the pages, and each address with its canonical form."""
+    """Pairs of addresses of the same page: canonical links and refreshes in the pages, and each address with its canonical form.
+
+    Relative targets count from the page's ``<base>`` if it has one, else from its own address.
+    """
     url, html = F.col(url_column), F.col(html_column)
     link = F.regexp_extract(html, r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    targets = F.array(canonical(url), *(F.when(x.contains("://"), canonical(x)) for x in (link, refresh)))
+    stated = F.regexp_extract(html, r"""(?i)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
+    base = F.coalesce(resolve(stated, url), url)
+    targets = F.array(canonical(url), *(F.when(x.isNotNull(), canonical(x)) for x in (resolve(link, base), resolve(refresh, base))))
     links = pages.where(url.contains("://")).select(url.alias("a"), F.explode(targets).alias("b"))
     return links.where("b is not null")
 
