@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import near_duplicates as near_documents
 from tripmart.llm import near_vectors as vectors
-from tripmart.llm import packing, personal_data, quality, tokens, toxicity, warc
+from tripmart.llm import main_text, packing, personal_data, quality, tokens, toxicity, warc
 from tripmart.session import fresh_dir
 
 #: Kinds whose spans follow from their patterns and checks alone.
@@ -95,3 +95,10 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    pages = table(spark, folder, "pages")
+    found = pages.select("page_id", "url", main_text.main_text("html", main_text.learn_from(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
