@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import fingerprints, packing, personal_data, quality, tokens, toxicity, url_filter, warc
+from tripmart.llm import near_duplicates as near_duplicates_module
 from tripmart.llm.components import components
 from tripmart.llm.near_duplicates import BANDS, _bands, _distinct_sets, near_duplicates
 from tripmart.llm.near_vectors import near_vectors
@@ -86,6 +87,28 @@ def test_near_duplicates_among_half_similar_texts(spark):
     assert expected[len(texts) - 1] == len(texts) - 2
 
 
+def test_pairs_grow_with_the_number_of_half_similar_texts(spark, monkeypatch):
+    """Texts that share a passage, half of each, and nothing else: pairs compared stay in proportion to them."""
+    rng, compared = random.Random(2), []
+    write = near_duplicates_module.written
+
+    def counted(df, name):
+        found = write(df, name)
+        compared.append(found.count() if name == "pairs" else 0)
+        return found
+
+    monkeypatch.setattr(near_duplicates_module, "written", counted)
+    for n in (100, 400):
+        rows = [(i, " ".join([f"w{k}" for k in range(60)] + [f"x{rng.random()}" for _ in range(60)])) for i in range(n)]
+        rows.append((n, rows[7][1] + " more"))
+        compared.append(-1)
+        found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), width=1).collect()
+        assert {r["id"]: r["component_id"] for r in found} == {i: i for i in range(n)} | {n: 7}
+    split = compared.index(-1, 1)
+    few, many = sum(compared[1:split]), sum(compared[split + 1 :])
+    assert 0 < many < 8 * few
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 8))

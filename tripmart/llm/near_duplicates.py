@@ -12,10 +12,11 @@ Steps, each written to the shared work folder:
    become one class, so copies cost nothing further;
 2. classes sorted by the table keys made of bands that they share, in ranges that may cut a bucket; every member is
    paired with the first of its bucket, never all with all;
-3. pairs compared on full sets; members too unlike the first of their bucket are paired with others left in it, until
-   none is left;
-4. groups whose members are not all joined yet are compared in full, in blocks
-   of bounded size; blocks known to lie within one component are left out.
+3. pairs compared on full sets;
+4. buckets whose members are not all joined by then may hide links between
+   others than the first.  Two linked sets have one of their rarest shingles in
+   common, which texts that merely share a passage don't, so only members with
+   such a shingle in common are compared further.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components, written
@@ -34,16 +35,6 @@ from tripmart.llm.words import mix, shingle_hashes, word_hashes
 #: Bands in each collection, and minhashes in a band.  A pair of similarity 0.8 shares no table with a probability of 0.0004.
 BANDS, BAND_SIZE = 12, 3
 
-#: Pairs at or over this similarity, in hundredths, are compared with all that their partners were compared with.
-NEAR_MISS = 40
-
-#: The members left in a bucket are paired with so many of them at first, and with so many times more each time.
-LEADERS = 4
-
-#: Shingles in a block of documents that are compared with another block in full.
-BLOCK_SHINGLES = 200_000
-
-
 def _distinct_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     shingles, starts = shingle_hashes(*word_hashes(texts), width)
     return [np.unique(shingles[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
@@ -163,120 +154,41 @@ def _sets(width: int):
     return run
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the sizes of their common and united sets; of sizes too far apart for a near miss nothing counts as common."""
-    sizes = (F.size("x"), F.size("y"))
-    common = F.when(100 * F.least(*sizes) >= NEAR_MISS * F.greatest(*sizes), F.size(F.array_intersect("x", "y"))).otherwise(0)
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are similar enough."""
     rows = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").join(
         sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a"
     )
-    return written(rows.select("a", "b", common.alias("common"), (sizes[0] + sizes[1] - common).alias("union")), "compared")
-
-
-def _compared_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compared pairs that bring any two linked classes of a bucket together, directly or over near misses with a third.
-
-    One minus the similarity is a distance.  So a class close enough to a
-    leader of its bucket, by ``close``, may leave the bucket: all that it links
-    with are near misses of that leader at least.  All others stay and are
-    compared with further leaders from among them.
-    """
-    close = 100 * F.col("common") >= (NEAR_MISS + 100 - percent) * F.col("union")
-    found = _compared(written(members.select("a", "b").distinct(), "pairs"), sets)
-    every = found
-    apart = written(found.where(~close).select("a", "b"), "apart")
-    left = written(members.join(apart, ["a", "b"]).select("key", F.col("b").alias("id")), "left")
-    leaders = LEADERS
-    while True:
-        leads = written(left.groupBy("key", F.pmod(F.hash("id"), F.lit(leaders))).agg(F.min("id").alias("lead")).select("key", "lead"), "leaders")
-        pairs = left.join(leads, "key").where("id <> lead").select("key", "id", F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
-        pairs = written(pairs, "left-pairs")
-        if pairs.isEmpty():
-            return every.distinct()
-        found = _compared(pairs.select("a", "b").distinct(), sets)
-        every = every.union(found)
-        gone = pairs.join(found.where(close).select("a", "b"), ["a", "b"]).select("key", "id").union(leads)
-        left = written(left.join(gone.toDF("key", "id"), ["key", "id"], "left_anti"), "left")
-        leaders *= LEADERS
-
-
-def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all intersections of two lists of sets."""
-    rows = np.repeat(np.arange(len(a) + len(b)), [len(s) for s in [*a, *b]])
-    _, column, counts = np.unique(np.concatenate([*a, *b]), return_inverse=True, return_counts=True)
-    shared = np.flatnonzero(counts[column] > 1)
-    shared = shared[np.argsort(column[shared], kind="stable")]
-    rows, column = rows[shared], column[shared]
-    column = np.cumsum(np.concatenate([[0], column[1:] != column[:-1]])) if len(column) else column
-    total = np.zeros((len(a), len(b)), dtype=np.float64)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        low, high = np.searchsorted(column, [first, first + 4096])
-        held = np.zeros((len(a) + len(b), 4096), dtype=np.float32)
-        held[rows[low:high], column[low:high] - first] = 1
-        total += held[: len(a)] @ held[len(a) :].T
-    return total
-
-
-def _compare_blocks(percent: int):
-    """Links between the two sides of a block pair, at least one for each two components linked there."""
-
-    def run(table: pa.Table) -> pa.Table:
-        side = table["side"].to_numpy()
-        halves = []
-        for k in (0, 1):
-            part = table.filter(pa.array(side == k))
-            halves.append((part["id"].to_numpy(), part["component"].to_numpy(), [np.asarray(s.values) for s in part["shingles"]]))
-        (a, group_a, sets_a), (b, group_b, sets_b) = halves
-        if not len(a) or not len(b):
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        common = _common(sets_a, sets_b)
-        union = np.array([len(s) for s in sets_a])[:, None] + np.array([len(s) for s in sets_b])[None, :] - common
-        x, y = np.nonzero((100 * common >= percent * union) & (group_a[:, None] != group_b[None, :]))
-        _, one = np.unique(np.stack([group_a[x], group_b[y]]), axis=1, return_index=True)
-        return pa.table({"a": a[x[one]], "b": b[y[one]]})
-
-    return run
-
-
-def _remaining_links(compared: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that comparing with first members alone has missed: (a, b) joining different components.
-
-    Candidates connected through pairs of at least NEAR_MISS form a group.  A
-    group of one component, or with all its pairs compared, is complete.  In
-    any other, everything outside its largest component is compared with the
-    whole group, block by block.
-    """
-    group = components(compared.select("a", "b")).withColumnRenamed("component", "group")
-    members = group.join(components(links).select("node", "component"), "node", "left")
-    members = written(members.select("node", "group", F.coalesce("component", "node").alias("component")), "groups")
-    pairs = compared.join(group, F.col("a") == F.col("node")).groupBy("group").agg(F.count("*").alias("pairs"))
-    parts = members.groupBy("group", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("group").agg(
-        F.count("*").alias("parts"), F.sum("n").alias("nodes"), F.max(F.struct("n", "component"))["component"].alias("largest")
-    )
-    largest = largest.join(pairs, "group").where("parts > 1 and 2 * pairs < nodes * (nodes - 1)").select("group", "largest")
-    # Small tables are written before they are joined: the planner then knows their size and need not deal the other side by group.
-    rows = members.join(written(largest, "largest"), "group").withColumn("main", F.col("component") == F.col("largest")).drop("largest")
-    rows = written(written(rows, "open-members").join(sets, F.col("node") == F.col("id")).drop("node"), "open-groups")
-    blocks = rows.groupBy("group").agg(
-        *(
-            F.ceil(F.sum(F.when(F.col("main") == main, F.size("shingles") + 100).otherwise(0)) / BLOCK_SHINGLES).cast("int").alias(name)
-            for name, main in (("main_blocks", True), ("other_blocks", False))
-        )
-    )
-    rows = rows.join(written(blocks, "blocks"), "group").withColumn(
-        "block", F.when(F.col("main"), -1 - F.pmod(F.hash("id"), "main_blocks")).otherwise(F.pmod(F.hash("id"), "other_blocks"))
-    )
-    # Side 0 is always a block outside the largest component; side 1 is any block not before it.
-    others = F.sequence(F.lit(0), F.col("other_blocks") - 1)
-    left = rows.where("not main").select(
-        "*", F.explode(F.sequence(-F.col("main_blocks"), F.col("other_blocks") - 1)).alias("with"), F.lit(0).alias("side")
-    ).where("with < 0 or with >= block").withColumnRenamed("block", "of")
-    right = rows.select("*", F.explode(others).alias("of"), F.lit(1).alias("side")).where("main or block >= of").withColumnRenamed("block", "with")
-    columns = ["group", "of", "with", "side", "id", "component", "shingles"]
-    # Dealt anew, or all block pairs of a group would stay in the task that has the group.
-    dealt = left.select(columns).union(right.select(columns)).repartition("group", "of", "with")
-    return dealt.groupBy("group", "of", "with").applyInArrow(_compare_blocks(percent), "a bigint, b bigint")
+    sizes = (F.size("x"), F.size("y"))
+    alike = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    common = F.when(alike, F.size(F.array_intersect("x", "y"))).otherwise(0)
+    return written(rows.where(100 * common >= percent * (sizes[0] + sizes[1] - common)).select("a", "b"), "links")
+
+
+def _with_component(rows: DataFrame, found: DataFrame, column: str = "id") -> DataFrame:
+    return rows.join(found.withColumnRenamed("node", column), column, "left").withColumn("component", F.coalesce("component", column))
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a bucket's doubt and a rare shingle: all that may still be linked."""
+    rows = members.select("key", F.explode(F.array("a", "b")).alias("id")).distinct()
+    rows = written(_with_component(rows, found), "bucket-members")
+    doubtful = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    left = written(rows.join(doubtful, "key").select("id", "component").distinct(), "left")
+    rows = sets.join(left, "id").select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    rows = written(rows, "left-shingles")
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = rows.join(written(shared.where("n > 1"), "shared-shingles"), "shingle")
+    # A set's shingles that no other has come first, so the others' places follow from their number.
+    own = Window.partitionBy("id")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle")) - 1
+    rare = rows.withColumn("place", place).where((100 * F.col("place") <= (100 - percent) * F.col("size")) & (F.col("low") < F.col("high")))
+    rare = written(rare.select("shingle", "id", "component", "size", "place"), "rare-shingles")
+    x, y = rare.alias("x"), rare.alias("y")
+    most = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    enough = (100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & enough)
+    return written(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pairs")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -301,14 +213,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("size", "left", "right"))),
         "classes",
     )
-    members = _candidates(classes)
+    members = written(_candidates(classes), "bucket-pairs")
     wanted = members.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = rows.join(wanted, "id", "left_semi").mapInArrow(_sets(width), "id bigint, digest binary, shingles array<bigint>")
     sets = written(sets.groupBy("id").agg(F.min(F.struct("digest", "shingles"))["shingles"].alias("shingles")), "shingle-sets")
-    compared = _compared_in_buckets(members, sets, percent)
-    compared = written(compared.where(100 * F.col("common") >= NEAR_MISS * F.col("union")), "near-misses")
-    links = compared.where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
-    links = written(links.union(_remaining_links(compared, links, sets, percent)), "links")
+    links = _linked(written(members.select("a", "b").distinct(), "pairs"), sets, percent)
+    links = links.union(_linked(_open_pairs(members, sets, components(links), percent), sets, percent))
     found = components(links)
     class_of = classes.select("digest", F.col("id").alias("class"))
     out = signed.select("id", "digest", "size").join(class_of, "digest", "left").join(found, F.col("class") == F.col("node"), "left")
