@@ -30,6 +30,20 @@ def _decoded(fingerprint: str | None) -> np.ndarray:
     return np.frombuffer(base64.b64decode(fingerprint or ""), dtype=">u8").astype(np.uint64)
 
 
+def fingerprints_of(texts: pa.Array, width: int = 5) -> list[str]:
+    """The fingerprints of an array of texts, for use within a task; see ``fingerprint``."""
+    out = []
+    for at in range(0, len(texts), 256):
+        hashes, starts = shingle_hashes(*word_hashes(texts.slice(at, 256)), width)
+        for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+            row = hashes[a:b]
+            if b - a > 4 * SIZE:  # most hashes are too large to matter; repeats may leave too few of the others
+                low = np.unique(row[row <= np.partition(row, 2 * SIZE)[2 * SIZE]])
+                row = low if len(low) >= SIZE else row
+            out.append(_encoded(np.unique(row)[:SIZE]))
+    return out
+
+
 def fingerprint(text: Column | str, width: int = 5) -> Column:
     """The fingerprint of a text's distinct shingles of ``width`` words, letter case of A-Z aside.
 
@@ -39,16 +53,7 @@ def fingerprint(text: Column | str, width: int = 5) -> Column:
 
     @F.arrow_udf("string")
     def of(texts: pa.Array) -> pa.Array:
-        out = []
-        for at in range(0, len(texts), 256):
-            hashes, starts = shingle_hashes(*word_hashes(texts.slice(at, 256)), width)
-            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                row = hashes[a:b]
-                if b - a > 4 * SIZE:  # most hashes are too large to matter; repeats may leave too few of the others
-                    low = np.unique(row[row <= np.partition(row, 2 * SIZE)[2 * SIZE]])
-                    row = low if len(low) >= SIZE else row
-                out.append(_encoded(np.unique(row)[:SIZE]))
-        return pa.array(out, pa.string())
+        return pa.array(fingerprints_of(texts, width), pa.string())
 
     return of(text)
 
@@ -77,6 +82,11 @@ def _count(a: np.ndarray) -> int:
     return len(a) if len(a) < SIZE else round((SIZE - 1) / (float(a[-1]) / 2.0**64))
 
 
+def resemblance_of(a: str | None, b: str | None) -> float:
+    """The resemblance of two fingerprints, for use within a task."""
+    return _resemblance(_decoded(a), _decoded(b))
+
+
 def resemblance(a: Column | str, b: Column | str) -> Column:
     """Estimated size of the intersection of two shingle sets over that of their union; 1 for two empty ones."""
     return _estimate(_resemblance)(a, b)
