@@ -211,6 +211,12 @@ def build_warehouse_full(spark, data_dir):
     return wh.star_view(register=True)
 
 
+def publish_warehouse_tables(spark, data_dir, schema="taxi_dw"):
+    """Rebuild the warehouse under fixed names in one schema, for SQL clients, and return its data dictionary."""
+    store = TableStore(spark, fresh_dir(spark, schema), schema)
+    return _build_full(trips(spark, data_dir), store).data_dictionary()
+
+
 def trips_in_date_range(spark, data_dir, start="2023-02-27", end="2023-03-05"):
     """Star-view trips picked up between two dates, both included; bounds travel as values."""
     star = full_warehouse(spark, data_dir).star_view(start=start, end=end)

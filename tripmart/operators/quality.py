@@ -170,3 +170,19 @@ def require_no_violations(report: DataFrame) -> None:
     if bad:
         listed = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}: {r['violations']}" for r in bad)
         raise ConstraintViolation(f"declared rules violated: {listed}")
+
+
+def data_dictionary(objects: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """One row per column of each named table or view: its place and type, the object's rows, and those with NULL there.
+
+    ``objects`` maps names to their kind, ``table`` or ``view``, and rows.  Each is read once.
+    """
+    rows, spark = [], None
+    for name, (kind, df) in objects.items():
+        spark = df.sparkSession
+        counts = df.agg(F.count(F.lit(1)), *(F.count(F.col(f"`{c}`")) for c in df.columns)).first()
+        for place, ((column, dtype), filled) in enumerate(zip(df.dtypes, counts[1:], strict=True), 1):
+            rows.append((name, kind, place, column, dtype, counts[0], counts[0] - filled))
+    return spark.createDataFrame(
+        rows, "object_name string, object_type string, column_position int, column_name string, data_type string, row_count bigint, null_count bigint"
+    )

@@ -13,6 +13,25 @@ from tripmart.schemas import STAR_VIEW_COLUMNS
 STAR_VIEW = "v_taxi_trips_star"
 MAP_VIEW = "v_taxi_trips_for_map"
 
+MAP_VIEW_COLUMNS = [
+    "CAST(pulocationid AS INT) AS locationid",
+    "tpep_pickup_datetime AS pickup_datetime",
+    "tpep_dropoff_datetime AS dropoff_datetime",
+    "passenger_count",
+    "trip_distance",
+    "total_amount",
+]
+
+# Each dimension with the key that joins it to the fact.
+STAR_JOINS = {"dim_datetime": "datetime_key", "dim_vendor": "vendor_key", "dim_rate_code": "ratecode_key", "dim_payment_type": "payment_type_key"}
+
+#: The views as stored queries over the warehouse's named tables.
+VIEW_QUERIES = {
+    STAR_VIEW: f"SELECT {', '.join(STAR_VIEW_COLUMNS)} FROM {{schema}}.fact_taxi_trips"
+    + "".join(f" JOIN {{schema}}.{dim} USING ({key})" for dim, key in STAR_JOINS.items()),
+    MAP_VIEW: f"SELECT {', '.join(MAP_VIEW_COLUMNS)} FROM {{schema}}.taxi_trips_clean",
+}
+
 
 def star_view(
     fact: DataFrame,
@@ -37,14 +56,7 @@ def star_view(
 
 def map_view(clean: DataFrame, register: bool = False) -> DataFrame:
     """Clean trips for a pickup map, including those with NULL codes that the fact lacks."""
-    view = clean.select(
-        F.col("pulocationid").cast("int").alias("locationid"),
-        F.col("tpep_pickup_datetime").alias("pickup_datetime"),
-        F.col("tpep_dropoff_datetime").alias("dropoff_datetime"),
-        "passenger_count",
-        "trip_distance",
-        "total_amount",
-    )
+    view = clean.selectExpr(*MAP_VIEW_COLUMNS)
     if register:
         view.createOrReplaceTempView(MAP_VIEW)
     return view

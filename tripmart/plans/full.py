@@ -2,9 +2,9 @@
 
 Stages run in order and each writes its table before the next reads it, so
 the clean table is computed once for the four dimensions, the fact and the
-map view.  All seven tables are replaced together by one commit after the last is
-written, so a reader never joins a new dimension to an old fact, and a rebuild
-that stopped part way leaves the old tables and is simply run again.
+map view.  All seven tables are pointed to their new rows after the last is
+written, so a rebuild that stopped part way leaves the old tables and is simply
+run again.  The star and map views are stored beside them, for SQL clients.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tripmart.operators import dimensions as dims
 from tripmart.operators.cleaning import clean_trips_full
 from tripmart.operators.facts import build_fact_full
-from tripmart.operators.quality import amount_stats, layer_row_counts, null_key_audit
-from tripmart.operators.serving import filter_date_range, map_view, star_view
+from tripmart.operators.quality import amount_stats, data_dictionary, layer_row_counts, null_key_audit
+from tripmart.operators.serving import VIEW_QUERIES, filter_date_range, map_view, star_view
 from tripmart.operators.staging import stage_trips_full
 from tripmart.sources.store import TableStore
 
@@ -90,6 +90,11 @@ class FullWarehouse:
     def amount_stats(self) -> DataFrame:
         return amount_stats(self.fact)
 
+    def data_dictionary(self) -> DataFrame:
+        """Every column of the tables and stored views, read by name: type, rows and NULLs."""
+        tables = {name: ("table", self.table(name)) for name in FULL_TABLES}
+        return data_dictionary(tables | {name: ("view", self.table(name)) for name in VIEW_QUERIES})
+
     def row_counts(self) -> DataFrame:
         """One row per warehouse table with its current row count."""
         spark = self.store.spark
@@ -122,6 +127,8 @@ def build_warehouse_full(raw: DataFrame, store: TableStore) -> FullWarehouse:
     fact = fact.repartitionByRange("datetime_key", "trip_key").sortWithinPartitions("datetime_key")
     store.replace("fact_taxi_trips", fact, defer=True)
     store.publish()
+    for name, query in VIEW_QUERIES.items():
+        store.define_view(name, query)
     wh.star_view(register=True)
     wh.map_view(register=True)
     return wh

@@ -129,19 +129,19 @@ class IncrementalWarehouse:
         select_required(raw_batch)
         store = self.store
         raw = store.put_batch(
-            RAW_TABLE, batch, conform_trips_incremental(raw_batch).withColumn("file_month", F.lit(month)), defer=True
+            RAW_TABLE, batch, conform_trips_incremental(raw_batch).withColumn("file_month", F.lit(month))
         )
         start, time_start = self._next_keys()
         codes = backfill_code_dimensions(merge_code_dimensions(self.code_dimensions(), raw))
         known_times = self.time_dimension()
         new_times = dims.new_pickup_times(known_times, raw, start=time_start)
         written = store.put_batches(
-            {**{DIMENSION_TABLES[n]: d for n, d in codes.items()}, TIME_TABLE: new_times}, batch, defer=True
+            {**{DIMENSION_TABLES[n]: d for n, d in codes.items()}, TIME_TABLE: new_times}, batch
         )
         vendor, rate, payment, added = (written[t] for t in ("dim_vendor", "dim_rate_code", "dim_payment_type", TIME_TABLE))
         hours = known_times.unionByName(added)
         fact = store.put_batch(
-            FACT_TABLE, batch, build_fact_incremental(raw, vendor, rate, payment, hours, start=start), defer=True
+            FACT_TABLE, batch, build_fact_incremental(raw, vendor, rate, payment, hours, start=start)
         )
         require_no_violations(constraint_violations(vendor, rate, payment, added, fact, datetime_keys=hours))
         next_time = added.agg(F.coalesce(F.max("datetime_key") + 1, F.lit(time_start).cast("bigint"))).first()[0]
@@ -155,7 +155,7 @@ class IncrementalWarehouse:
             F.lit(next_time).cast("bigint").alias("next_datetime_key"),
             F.array(*map(F.lit, files or [""])).alias("files"),
         )
-        store.put_batch(LOAD_LOG, batch, summary, defer=True)
+        store.put_batch(LOAD_LOG, batch, summary)
         store.mark_complete(batch)
         self.loaded.append(batch)
 

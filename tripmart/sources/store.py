@@ -1,142 +1,116 @@
-"""Versioned Parquet tables under one shared root folder.
+"""Warehouse tables in a schema of Spark's catalog, readable by name from any SQL client.
 
-Each write goes to a folder of its own.  A version becomes visible only when a
-row naming it is appended to the commit log after its data write completed,
-so a reader never sees a half-written table, and the previous version stays
-readable until its replacement is complete.  A job that dies part way leaves
-only unreferenced folders behind; running it again replaces the table whole.
+The tables are ordinary Parquet tables.  New data is written to a folder of its
+own, and only then is the table pointed to it, so a reader never sees a
+half-written table and a job that dies part way leaves the old rows in place.
 
-Tables are either *whole* (each version replaces the last) or *batched* (one
-current version per batch, e.g. per monthly file; replacing a batch replaces
-only that batch).  Batches count only once they are marked complete, which is
-how an interrupted incremental load is undone: its partial batch is never read
-and is written again on restart.
+A table is either *whole*, each write replacing the last, or loaded in
+*batches*, one partition each.  A batch's partitions are added once all its
+tables are written and it is marked complete; readers of ``TableStore.table``
+see only complete batches.  Replacing a batch points its partition elsewhere.
 
-A single writer per root is assumed.
+Names outlive the session if its catalog does, as with a Hive metastore.  A
+single writer per schema is assumed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("batch", T.StringType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("committed_at", T.LongType()),
-    ]
-)
+#: The table whose partitions, numbered in order of completion, name the complete batches.
+COMPLETED = "completed_batches"
 
-# The table that records which batches of a batched load are complete.
-COMPLETED = "_completed_batches"
 
-
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _text(value: str) -> str:
+    """A value as a SQL text literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables stored below ``root`` and named in ``schema``, by default one of the root's own."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Newest committed version per (table, batch): path and schema (None if not yet read).
-        self._versions: dict[tuple[str, str | None], tuple[str, T.StructType | None]] | None = None
-        # Batch versions written but committed only with their batch's completion mark.
-        self._pending: list[tuple[str, str | None, str, str]] = []
-
-    # -- commit log -------------------------------------------------------
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
-
-    def _known(self) -> dict[tuple[str, str | None], tuple[str, T.StructType | None]]:
-        """The newest version of every (table, batch), read from the log once; one row each."""
-        if self._versions is None:
-            self._versions = {}
-            log = self._log()
-            if log is not None:
-                newest = log.groupBy("table_name", "batch").agg(F.max_by("path", "version").alias("path"))
-                for r in newest.collect():
-                    self._versions[(r["table_name"], r["batch"])] = (r["path"], None)
-        return self._versions
-
-    def _commit(self, entries: list[tuple[str, str | None, str, str]]) -> None:
-        rows = [(name, batch, version, path, time.time_ns()) for name, batch, version, path in entries]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-
-    def _write(
-        self, items: list[tuple[str, str | None, DataFrame]], defer: bool = False
-    ) -> dict[tuple[str, str | None], DataFrame]:
-        """Write each DataFrame to a new version folder, concurrently, then commit them together.
-
-        With ``defer`` the versions are committed later, with their batch's completion mark.
-        """
-        known = self._known()
-        planned = []
-        for name, batch, df in items:
-            version = _new_version()
-            folder = f"{self.root}/{name}" + (f"/batch={batch}" if batch is not None else "")
-            planned.append((name, batch, version, f"{folder}/{version}", df))
-
-        def write(item):
-            item[4].write.parquet(item[3])
-
-        if len(planned) == 1:
-            write(planned[0])
-        else:
-            with ThreadPoolExecutor(max_workers=min(8, len(planned))) as pool:
-                list(pool.map(write, planned))
-        entries = [(n, b, v, p) for n, b, v, p, _ in planned]
-        if defer:
-            self._pending.extend(entries)
-        else:
-            self._commit(entries)
-        out = {}
-        for name, batch, _, path, df in planned:
-            known[(name, batch)] = (path, df.schema)
-            out[(name, batch)] = self.spark.read.schema(df.schema).parquet(path)
-        return out
-
-    def _read(self, name: str, batch: str | None) -> DataFrame:
-        path, schema = self._known()[(name, batch)]
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
+        self.schema = schema or "warehouse_" + hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {_text(self.root)}")
+        # Written but not yet shown: (table, batch, path, columns).
+        self._pending: list[tuple[str, str | None, str, T.StructType]] = []
+
+    def full_name(self, name: str) -> str:
+        return f"`{self.schema}`.`{name}`"
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.schema}.{name}")
+
+    def define_view(self, name: str, query: str) -> None:
+        """Store a view under a name; ``{schema}`` in its query stands for this schema."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query.replace('{schema}', f'`{self.schema}`')}")
+
+    # -- writing ------------------------------------------------------------
+    def _write(self, items: dict[str, DataFrame], batch: str | None) -> dict[str, DataFrame]:
+        """Write every table to a new folder, concurrently, and return them as read back."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        paths = {name: f"{self.root}/{name}/{version}" for name in items}
+        with ThreadPoolExecutor(max_workers=min(8, len(items))) as pool:
+            list(pool.map(lambda name: items[name].write.parquet(paths[name]), items))
+        self._pending.extend((name, batch, paths[name], df.schema) for name, df in items.items())
+        return {name: self.spark.read.schema(df.schema).parquet(paths[name]) for name, df in items.items()}
+
+    def _create(self, name: str, columns: str, path: str, partitioned: str = "") -> None:
+        self.spark.sql(f"CREATE TABLE {self.full_name(name)} ({columns}) USING parquet {partitioned} LOCATION {_text(path)}")
+
+    def _show(self, name: str, batch: str | None, path: str, schema: T.StructType) -> None:
+        """Point a table, or its partition for a batch, to newly written rows."""
+        table, plain = self.full_name(name), T.StructType([T.StructField(f.name, f.dataType) for f in schema])
+        if batch is None:
+            if self.exists(name) and self.spark.table(table).dtypes != self.spark.createDataFrame([], plain).dtypes:
+                self.spark.sql(f"DROP TABLE {table}")  # the columns changed; the files stay
+            if self.exists(name):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(path)}")
+            else:
+                self._create(name, plain.toDDL(), path)
+            return
+        if not self.exists(name):
+            self._create(name, plain.add("batch", "string").toDDL(), f"{self.root}/{name}", "PARTITIONED BY (batch)")
+        part = f"PARTITION (batch={_text(batch)})"
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION {_text(path)}")
+        self.spark.sql(f"ALTER TABLE {table} {part} SET LOCATION {_text(path)}")
+
+    def _show_pending(self, batch: str | None) -> None:
+        for item in [p for p in self._pending if p[1] == batch]:
+            self._show(*item)
+            self._pending.remove(item)
 
     # -- whole tables -------------------------------------------------------
     def replace(self, name: str, df: DataFrame, defer: bool = False) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and return it as read back.
+        """Write ``df`` as the new rows of table ``name`` and return it as read back.
 
         With ``defer`` other readers see it only after ``publish``.
         """
-        return self._write([(name, None, df)], defer)[(name, None)]
+        return self.replace_all({name: df}, defer)[name]
 
     def replace_all(self, tables: dict[str, DataFrame], defer: bool = False) -> dict[str, DataFrame]:
-        """Replace several independent tables, written concurrently; each becomes visible whole."""
-        written = self._write([(name, None, df) for name, df in tables.items()], defer)
-        return {name: written[(name, None)] for name in tables}
+        """Replace several independent tables, written concurrently and shown when all are complete."""
+        written = self._write(tables, None)
+        if not defer:
+            names = [p for p in self._pending if p[1] is None and p[0] in tables]
+            for item in names:
+                self._show(*item)
+                self._pending.remove(item)
+        return written
 
     def publish(self) -> None:
-        """Commit all deferred versions of whole tables in one log write."""
-        self._commit([e for e in self._pending if e[1] is None])
-        self._pending = [e for e in self._pending if e[1] is not None]
-
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add ``df`` to table ``name``, creating it if absent, and return it as read back; the same rows given again are added again."""
-        batch = _new_version()
-        added = self.put_batch(name, batch, df, defer=True)
-        self.mark_complete(batch)
-        return added
+        """Show all deferred tables, one right after the other."""
+        self._show_pending(None)
 
     def reload(self, name: str, declared: T.StructType, rows: DataFrame) -> DataFrame:
         """Empty a declared table and refill it from ``rows``, matched to columns by name.
@@ -155,54 +129,65 @@ class TableStore:
             cols.append(value.alias(f.name))
         return self.replace(name, rows.select(*cols))
 
-    def exists(self, name: str) -> bool:
-        return any(t == name for t, _ in self._known())
-
     def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current version of a whole table, or the union of every completed batch of a batched one."""
-        known = self._known()
-        if (name, None) in known:
-            return self._read(name, None)
-        done = set(self.completed_batches())
-        batches = sorted(b for t, b in known if t == name and b in done)
-        if not batches:
+        """A whole table, or the rows of all complete batches; an empty one of ``schema`` if it doesn't exist."""
+        if not self.exists(name):
             if schema is None:
-                raise LookupError(f"table {name} has no committed version in {self.root}")
+                raise LookupError(f"no table {name} in schema {self.schema}")
             return self.spark.createDataFrame([], schema)
-        paths = [known[(name, b)][0] for b in batches]
-        known_schema = next((known[(name, b)][1] for b in batches if known[(name, b)][1] is not None), None)
-        reader = self.spark.read if known_schema is None else self.spark.read.schema(known_schema)
-        return reader.parquet(*paths)
-
-    # -- batched tables -----------------------------------------------------
-    def put_batch(self, name: str, batch: str, df: DataFrame, defer: bool = False) -> DataFrame:
-        """Write ``df`` as batch ``batch`` of table ``name``, replacing an earlier attempt of that batch.
-
-        With ``defer`` the new version is committed together with ``mark_complete(batch)``.
-        """
-        return self._write([(name, batch, df)], defer)[(name, batch)]
+        rows = self.spark.table(self.full_name(name))
+        if "batch" not in rows.columns:
+            return rows
+        partial = {b for (b,) in self._partitions(name)}.difference(self.completed_batches())
+        return (rows.where(~F.col("batch").isin(*partial)) if partial else rows).drop("batch")
+
+    # -- batches --------------------------------------------------------------
+    def _partitions(self, name: str) -> list[tuple[str, ...]]:
+        if not self.exists(name):
+            return []
+        found = self.spark.sql(f"SHOW PARTITIONS {self.full_name(name)}").collect()  # a row for each batch
+        return [tuple(unquote(part.split("=", 1)[1]) for part in r[0].split("/")) for r in found]
+
+    def put_batches(self, tables: dict[str, DataFrame], batch: str) -> dict[str, DataFrame]:
+        """Write one batch of several tables concurrently; it is shown by ``mark_complete``."""
+        self._pending = [p for p in self._pending if not (p[1] == batch and p[0] in tables)]
+        return self._write(tables, batch)
+
+    def put_batch(self, name: str, batch: str, df: DataFrame) -> DataFrame:
+        return self.put_batches({name: df}, batch)[name]
 
-    def put_batches(self, name_to_df: dict[str, DataFrame], batch: str, defer: bool = False) -> dict[str, DataFrame]:
-        """Write one batch of several tables concurrently."""
-        written = self._write([(name, batch, df) for name, df in name_to_df.items()], defer)
-        return {name: written[(name, batch)] for name in name_to_df}
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add ``df`` to table ``name``, creating it if absent, and return it as read back; the same rows given again are added again."""
+        batch = uuid.uuid4().hex
+        added = self.put_batch(name, batch, df)
+        self.mark_complete(batch)
+        return added
 
-    def batch_table(self, name: str, batch: str) -> DataFrame | None:
-        """The newest version of one batch of ``name``, complete or not."""
-        return self._read(name, batch) if (name, batch) in self._known() else None
+    def batch_table(self, name: str, batch: str) -> DataFrame:
+        """One complete batch of a table."""
+        return self.spark.table(self.full_name(name)).where(F.col("batch") == batch).drop("batch")
 
     def mark_complete(self, batch: str) -> None:
-        """Commit the batch's deferred versions and its completion mark in one log write."""
-        mine = [e for e in self._pending if e[1] == batch]
-        version = _new_version()
-        self._commit(mine + [(COMPLETED, batch, version, version)])
-        self._pending = [e for e in self._pending if e[1] != batch]
-        self._known()[(COMPLETED, batch)] = (version, None)
+        """Show everything written for a batch."""
+        self._show_pending(batch)
+        done = self._completed()
+        if not done:
+            if not self.exists(COMPLETED):
+                self._create(COMPLETED, "nothing int, number int, batch string", f"{self.root}/{COMPLETED}", "PARTITIONED BY (number, batch)")
+        if batch not in done:
+            self.spark.sql(f"ALTER TABLE {self.full_name(COMPLETED)} ADD PARTITION (number={len(done) + 1}, batch={_text(batch)})")
+
+    def drop_batch(self, name: str, batch: str) -> None:
+        """Take one table's rows of a batch out of the table; the files stay."""
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} DROP IF EXISTS PARTITION (batch={_text(batch)})")
+
+    def _completed(self) -> list[str]:
+        """The complete batches in order of completion."""
+        return [b for _, b in sorted((int(n), b) for n, b in self._partitions(COMPLETED))]
 
     def completed_batches(self) -> list[str]:
-        return sorted(b for t, b in self._known() if t == COMPLETED)
+        return sorted(self._completed())
 
     def last_completed(self) -> str | None:
         """The batch completed last, whatever its name."""
-        marks = [(version, b) for (t, b), (version, _) in self._known().items() if t == COMPLETED]
-        return max(marks)[1] if marks else None
+        return (self._completed() or [None])[-1]
