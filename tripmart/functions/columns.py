@@ -6,6 +6,10 @@ generation and are evaluated where the data lives.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,3 +162,15 @@ def parse_timestamp(text: Column) -> Column:
     )
     us = F.when(text.rlike(US_TIMESTAMP) & hour24.isNotNull(), us_text.try_cast("timestamp_ntz"))
     return F.coalesce(iso, us)
+
+
+def within_days(when: Column, days: list[dt.date], kind: str = "timestamp_ntz") -> Column:
+    """Whether a timestamp, or a value of another ``kind`` such as date, lies on one of the days; runs of days become ranges, which the Parquet scan can skip files by."""
+    runs: list[list[dt.date]] = []
+    for day in sorted(days):
+        if runs and runs[-1][1] == day:
+            runs[-1][1] += dt.timedelta(days=1)
+        else:
+            runs.append([day, day + dt.timedelta(days=1)])
+    midnight = lambda day: F.lit(str(day)).cast(kind)
+    return functools.reduce(operator.or_, [(when >= midnight(a)) & (when < midnight(b)) for a, b in runs], F.lit(False))

@@ -69,6 +69,11 @@ def late_trip_records(spark, data_dir):
     return deliveries.late_trip_records(trips(spark, data_dir))
 
 
+def late_row_impact(spark, data_dir):
+    """Per day and later monthly file: what the file added to the day's summary, to decide when a month can be closed."""
+    return deliveries.late_row_impact(trips(spark, data_dir))
+
+
 def resent_trip_records(spark, data_dir):
     """Trip records delivered again in more than one monthly file, with the months and the number of copies."""
     return deliveries.resent_trip_records(trips(spark, data_dir))

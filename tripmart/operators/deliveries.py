@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import (
@@ -16,7 +16,10 @@ from tripmart.functions.columns import (
     total_surcharges_with_tolls,
 )
 from tripmart.functions.labels import FULL_LABEL_SETS, INCREMENTAL_LABEL_SETS, decode_labels
-from tripmart.schemas import MONEY, TRIP_FILE_COLUMNS
+from tripmart.operators.cleaning import filter_valid_trips
+from tripmart.operators.staging import stage_trips_full
+from tripmart.schemas import FULL_TRIP_IDENTITY, MONEY, TRIP_FILE_COLUMNS
+from tripmart.session import written
 
 PICKUP_COLUMN = "tpep_pickup_datetime"
 
@@ -65,10 +68,14 @@ RESENT_IDENTITY = [
 def resent_trip_records(raw: DataFrame) -> DataFrame:
     """Records (equal on all 19 trip columns, NULL = NULL, NaN = NaN) delivered in two or more files.
 
-    Grouping keeps at most one set of months per record and task, so even a
-    record copied very often is pre-aggregated before the shuffle.
+    Few are, so only a hash and the month of each row are shuffled at first.
+    Rows whose hash occurs in two months are then grouped by all columns.
     """
-    grouped = raw.groupBy(*TRIP_FILE_COLUMNS).agg(
+    rows = raw.withColumn("_hash", F.xxhash64(*TRIP_FILE_COLUMNS))
+    months = rows.groupBy("_hash").agg(F.min("file_month").alias("first"), F.max("file_month").alias("last"))
+    # Written first: its size then decides how the trips are joined with it.
+    again = written(months.where("first < last").select("_hash"), "resent-hashes")
+    grouped = rows.join(again, "_hash", "left_semi").groupBy(*TRIP_FILE_COLUMNS).agg(
         F.array_sort(F.collect_set("file_month")).alias("file_months"),
         F.count(F.lit(1)).alias("copies"),
     )
@@ -146,3 +153,26 @@ def narrow_numeric_codes(raw: DataFrame, columns: tuple[str, ...] = ("passenger_
     counted = stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     return counted.select("column_name", "value", round_half_even_int("value").alias("as_int"), "rows")
 
+
+def late_row_impact(raw: DataFrame) -> DataFrame:
+    """How much each later monthly file changed a day's summary: ``pickup_date, file_month, trips_before, added_...``.
+
+    A trip belongs to the first file that delivered it, as the warehouse keeps
+    one copy of each, so a file adds to a day the trips that it is the first to
+    deliver.  Only trips that reach the star view count, and only files later
+    than the day's own month are listed.  Trips are compared once, whatever the
+    number of files.
+    """
+    trips = filter_valid_trips(stage_trips_full(raw, also=("file_month",))).dropna(subset=["vendorid", "ratecodeid", "payment_type"])
+    first = trips.groupBy(*FULL_TRIP_IDENTITY).agg(F.min("file_month").alias("file_month"))
+    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+    added = first.groupBy(F.col("tpep_pickup_datetime").cast("date").alias("pickup_date"), "file_month").agg(
+        F.count(F.lit(1)).alias("added_trips"),
+        total("passenger_count", "bigint").alias("added_passengers"),
+        total("trip_distance", "decimal(20,3)").alias("added_distance"),
+        total("total_amount", "decimal(20,2)").alias("added_revenue"),
+    )
+    earlier = Window.partitionBy("pickup_date").orderBy("file_month").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("added_trips").over(earlier), F.lit(0)).cast("bigint")
+    changes = added.select("pickup_date", "file_month", before.alias("trips_before"), *added.columns[2:])
+    return changes.where(F.col("file_month") > F.date_format("pickup_date", "yyyy-MM"))

@@ -53,12 +53,12 @@ def _lower(c: str) -> str:
     return LOWER_CASE_NAMES.get(c, c)
 
 
-def stage_trips_full(raw: DataFrame) -> DataFrame:
+def stage_trips_full(raw: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Full-profile staging: integer codes, DECIMAL(10,3) distance, DECIMAL(10,2) money.
 
     NaN becomes NULL.  Doubles narrow to INT by rounding ties to even and to
     decimals by rounding half away from zero; out-of-range values raise.
-    The flag is kept as stored.
+    The flag is kept as stored, as are the columns named in ``also``.
     """
     out = []
     for c in TRIP_FILE_COLUMNS:
@@ -72,7 +72,7 @@ def stage_trips_full(raw: DataFrame) -> DataFrame:
         else:
             e = F.col(c)
         out.append(e.alias(name))
-    return raw.select(*out)
+    return raw.select(*out, *also)
 
 
 def stage_trips_stepwise(raw: DataFrame) -> DataFrame:

@@ -9,24 +9,27 @@ Per batch (one delivered monthly file):
    pickup timestamps as its slice of the time dimension, which grows with the
    data and is therefore never rewritten;
 4. build the batch's fact rows against those dimensions and write them;
-5. check the declared rules on what was written; only then commit the
-   batch's new table versions together with its completion mark.
+5. check the declared rules on what was written; only then show the batch's
+   rows in all tables and mark it complete.
 
 Readers see only completed batches, so a batch interrupted at any step leaves
 nothing behind: restarting skips completed batches, writes the interrupted
-one again (its new version replaces the partial one) and goes on.  Existing
-dimension keys never change, and new keys always exceed every earlier key.
+one again and goes on.  Existing dimension keys never change, and new keys
+always exceed every earlier key.  Of the time dimension a batch reads only the
+days that its own pickups lie on.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import round_half_even_int
+from tripmart.functions.columns import round_half_even_int, within_days
 from tripmart.operators import dimensions as dims
 from tripmart.operators.facts import build_fact_incremental
 from tripmart.operators.quality import constraint_violations, require_no_violations
@@ -37,6 +40,9 @@ from tripmart.sources.store import TableStore
 RAW_TABLE = "raw_yellow_tripdata"
 FACT_TABLE = "fact_taxi_trips"
 LOAD_LOG = "load_log"
+LOAD_LOG_COLUMNS = (
+    "file_month string, fact_rows bigint, revenue decimal(20,2), next_trip_key bigint, next_datetime_key bigint, files array<string>"
+)
 DIMENSION_TABLES = {"vendor": "dim_vendor", "rate_code": "dim_rate_code", "payment_type": "dim_payment_type"}
 TIME_TABLE = "dim_datetime"
 
@@ -120,45 +126,58 @@ class IncrementalWarehouse:
         return self.store.table(LOAD_LOG)
 
     # -- loading ---------------------------------------------------------------
-    def load_batch(self, batch: str, raw_batch: DataFrame, month: str | None = None, files: list[str] | None = None) -> None:
+    def times_of(self, days: list[dt.date]) -> DataFrame:
+        """The members of the time dimension on the given days; files and row groups of other days are skipped."""
+        return self.time_dimension().where(within_days(F.col("pickup_date"), days, "date"))
+
+    def load_batch(
+        self, batch: str, raw_batch: DataFrame, month: str | None = None, files: list[str] | None = None, instead_of: list[str] | None = None
+    ) -> None:
         """Load one batch and record it, with the files it came from, as complete once all its tables are written and checked.
 
-        ``month`` is the batch's file month, if the batch isn't named so.
+        ``month`` is the batch's file month, if the batch isn't named so.  Raw
+        rows, facts and log entries of the batches ``instead_of`` which it is
+        loaded go when it is shown.
         """
         month = month or batch
         select_required(raw_batch)
         store = self.store
-        raw = store.put_batch(
-            RAW_TABLE, batch, conform_trips_incremental(raw_batch).withColumn("file_month", F.lit(month))
-        )
+        raw = store.put_batch(RAW_TABLE, batch, conform_trips_incremental(raw_batch).withColumn("file_month", F.lit(month)))
         start, time_start = self._next_keys()
+        days = [r[0] for r in raw.select(F.col("tpep_pickup_datetime").cast("date")).distinct().collect() if r[0]]  # a row for each day
+        known = self.times_of(days)
         codes = backfill_code_dimensions(merge_code_dimensions(self.code_dimensions(), raw))
-        known_times = self.time_dimension()
-        new_times = dims.new_pickup_times(known_times, raw, start=time_start)
-        written = store.put_batches(
-            {**{DIMENSION_TABLES[n]: d for n, d in codes.items()}, TIME_TABLE: new_times}, batch
-        )
+        new_times = dims.new_pickup_times(known, raw, start=time_start).sortWithinPartitions("pickup_datetime")
+        # What the log needs is counted while the tables are written.
+        times_seen, facts_seen = Observation(), Observation()
+        new_times = new_times.observe(times_seen, F.max("datetime_key").alias("last"))
+        written = store.put_batches({**{DIMENSION_TABLES[n]: d for n, d in codes.items()}, TIME_TABLE: new_times}, batch)
         vendor, rate, payment, added = (written[t] for t in ("dim_vendor", "dim_rate_code", "dim_payment_type", TIME_TABLE))
-        hours = known_times.unionByName(added)
-        fact = store.put_batch(
-            FACT_TABLE, batch, build_fact_incremental(raw, vendor, rate, payment, hours, start=start)
+        hours = known.unionByName(added)
+        fact = build_fact_incremental(raw, vendor, rate, payment, hours, start=start).observe(
+            facts_seen, F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue"), F.max("trip_key").alias("last")
         )
+        fact = store.put_batch(FACT_TABLE, batch, fact)
         require_no_violations(constraint_violations(vendor, rate, payment, added, fact, datetime_keys=hours))
-        next_time = added.agg(F.coalesce(F.max("datetime_key") + 1, F.lit(time_start).cast("bigint"))).first()[0]
-        summary = fact.agg(
-            F.count(F.lit(1)).alias("fact_rows"),
-            F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
-            F.coalesce(F.max("trip_key") + 1, F.lit(start).cast("bigint")).alias("next_trip_key"),
-        ).select(
-            F.lit(month).alias("file_month"),
-            "*",
-            F.lit(next_time).cast("bigint").alias("next_datetime_key"),
-            F.array(*map(F.lit, files or [""])).alias("files"),
-        )
-        store.put_batch(LOAD_LOG, batch, summary)
-        store.mark_complete(batch)
+        facts, last_time = facts_seen.get, times_seen.get["last"]
+        entry = (month, facts["rows"], facts["revenue"], (facts["last"] or start - 1) + 1, (last_time or time_start - 1) + 1, files or [""])
+        store.put_batch(LOAD_LOG, batch, store.spark.createDataFrame([entry], LOAD_LOG_COLUMNS).coalesce(1))
+        store.mark_complete(batch, {t: instead_of or [] for t in (RAW_TABLE, FACT_TABLE, LOAD_LOG)})
         self.loaded.append(batch)
 
+    def replace_month(self, month: str, corrected: DataFrame, files: list[str] | None = None) -> None:
+        """Put a corrected file's rows in the place of all that was loaded for its month.
+
+        Other months keep their rows and keys, and the dimensions all their
+        members, which facts of other months may use.  The files loaded before
+        count as loaded still, so ``load`` doesn't bring them back.  Until all is
+        written and checked, readers see the earlier rows.
+        """
+        earlier = self.store.batches_of(LOAD_LOG, month)
+        known = {f for b in earlier for r in self.store.batch_table(LOAD_LOG, b).select("files").collect() for f in r["files"]}
+        batch = f"{month}-{uuid.uuid4().hex[:16]}"
+        self.load_batch(batch, corrected, month, sorted(known.union(files or [])), instead_of=earlier)
+
     def load(self, raw: DataFrame, months: list[str] | None = None) -> "IncrementalWarehouse":
         """Load, month by month, the rows of ``raw`` from files not loaded before.
 

@@ -167,9 +167,17 @@ class TableStore:
         """One complete batch of a table."""
         return self.spark.table(self.full_name(name)).where(F.col("batch") == batch).drop("batch")
 
-    def mark_complete(self, batch: str) -> None:
-        """Show everything written for a batch."""
+    def batches_of(self, name: str, prefix: str) -> list[str]:
+        """A table's complete batches whose names begin so."""
+        done = set(self.completed_batches())
+        return sorted(b for (b,) in self._partitions(name) if b in done and b.startswith(prefix))
+
+    def mark_complete(self, batch: str, instead_of: dict[str, list[str]] | None = None) -> None:
+        """Show everything written for a batch, and take those that it replaces out of the given tables; their files stay."""
         self._show_pending(batch)
+        for name, earlier in (instead_of or {}).items():
+            for b in earlier:
+                self.spark.sql(f"ALTER TABLE {self.full_name(name)} DROP IF EXISTS PARTITION (batch={_text(b)})")
         done = self._completed()
         if not done:
             if not self.exists(COMPLETED):
@@ -177,10 +185,6 @@ class TableStore:
         if batch not in done:
             self.spark.sql(f"ALTER TABLE {self.full_name(COMPLETED)} ADD PARTITION (number={len(done) + 1}, batch={_text(batch)})")
 
-    def drop_batch(self, name: str, batch: str) -> None:
-        """Take one table's rows of a batch out of the table; the files stay."""
-        self.spark.sql(f"ALTER TABLE {self.full_name(name)} DROP IF EXISTS PARTITION (batch={_text(batch)})")
-
     def _completed(self) -> list[str]:
         """The complete batches in order of completion."""
         return [b for _, b in sorted((int(n), b) for n, b in self._partitions(COMPLETED))]

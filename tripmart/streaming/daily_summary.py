@@ -10,14 +10,11 @@ replayed micro-batch changes nothing, and the stream itself keeps no state.
 
 from __future__ import annotations
 
-import datetime as dt
-import functools
-import operator
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.functions.columns import within_days
 from tripmart.operators.cleaning import filter_valid_trips
 from tripmart.operators.staging import stage_trips_full
 from tripmart.schemas import FULL_TRIP_IDENTITY
@@ -34,18 +31,6 @@ def counted_trips(files: DataFrame) -> DataFrame:
     return trips.dropna(subset=["vendorid", "ratecodeid", "payment_type"])
 
 
-def within_days(when: Column, days: list[dt.date]) -> Column:
-    """Whether a timestamp lies on one of the days; runs of days become ranges, which the Parquet scan can skip files by."""
-    runs: list[list[dt.date]] = []
-    for day in sorted(days):
-        if runs and runs[-1][1] == day:
-            runs[-1][1] += dt.timedelta(days=1)
-        else:
-            runs.append([day, day + dt.timedelta(days=1)])
-    midnight = lambda day: F.lit(str(day)).cast("timestamp_ntz")
-    return functools.reduce(operator.or_, [(when >= midnight(a)) & (when < midnight(b)) for a, b in runs], F.lit(False))
-
-
 def totals_by_day(trips: DataFrame) -> DataFrame:
     """Daily totals of the distinct trips."""
     return trips.distinct().groupBy(F.col("tpep_pickup_datetime").cast("date").alias("pickup_date")).agg(

@@ -54,4 +54,4 @@ def stream_trip_files_to_fact(
 def batch_results(warehouse: IncrementalWarehouse) -> DataFrame:
     """Per loaded file month: the fact rows it appended and their revenue."""
     log = warehouse.load_log().groupBy("file_month")
-    return log.agg(F.sum("fact_rows").alias("fact_rows"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+    return log.agg(F.sum("fact_rows").alias("fact_rows"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
