@@ -114,13 +114,14 @@ def test_near_vectors(spark):
     base = rng.normal(size=(60, 8))
     rows = [v.tolist() for v in base] + [(v + rng.normal(size=8) * 0.1).tolist() for v in base[:30]] + [base[0].tolist(), (base[1] * 3).tolist()]
     rows += [None, [], [0.0] * 8, [1.0] * 7, [math.nan] * 8, [None, *[1.0] * 7], [math.inf, *[1.0] * 7]]
-    usable = range(92)
+    rows += [[1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [5.0, -1.0, 0.0]]  # of another length
+    usable, short = range(92), len(rows) - 3
     x = np.array([rows[i] for i in usable])
     linked = x @ x.T >= 0.95 * np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(x, axis=1))
     np.fill_diagonal(linked, False)
-    least = smallest_reached(list(usable), lambda a, b: linked[a, b]) | {i: i for i in range(92, len(rows))}
+    least = smallest_reached(list(usable), lambda a, b: linked[a, b]) | {i: i for i in range(92, len(rows))} | {short + 1: short}
     found = near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")).collect()
-    assert {r["id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (int(linked[i].sum()) if i < 92 else 0, c) for i, c in least.items()}
+    assert {r["id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (int(linked[i].sum()) if i < 92 else int(i in (short, short + 1)), c) for i, c in least.items()}
     assert near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
 
 
@@ -216,6 +217,9 @@ def test_url_rules_and_aliases(spark):
     found = {r["id"]: (r["host"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, rules, links).collect()}
     assert found[0] == ("www.bad.example", "bad.example/", "block") and found[1][1:] == ("ok.bad.example/x/", "allow")
     assert [found[i][2] for i in range(2, 7)] == ["block", "block", "allow", "allow", "allow"]
+    # The blocked address is none of the pages.
+    page = spark.createDataFrame([(1, "http://copy.example/x", '<link rel="canonical" href="http://www.bad.example/x">')], "page_id bigint, url string, html string")
+    assert [r["verdict"] for r in url_filter.judge_urls(page, rules, url_filter.page_links(page)).collect()] == ["block"]
     html = """<link href="http://y.example/" rel="canonical"><meta http-equiv=refresh content="0; url=http://z.example/a">"""
     targets = url_filter.page_links(spark.createDataFrame([("http://x.example/?utm_source=a#b", html)], "url string, html string"))
     assert {r["b"] for r in targets.collect()} == {"//x.example", "//y.example", "//z.example/a"}

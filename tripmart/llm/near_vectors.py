@@ -168,6 +168,24 @@ def _compare(min_cosine: float):
     return run
 
 
+LINKS = "id bigint, links bigint, least bigint"
+
+
+def _links(classes: DataFrame, size: int, min_cosine: float) -> DataFrame:
+    """How often each vector is linked with those of the blocks compared, and the smallest id found there: several rows for a vector."""
+    axes, epsilon = _principal_axes(classes, size), math.sqrt(max(0.0, 2 - 2 * min_cosine))
+    kinds = "vector array<double>, id bigint, copies bigint"
+    cells = classes.mapInArrow(_cells(axes, max(epsilon, 1e-6)), f"{kinds}, cell array<int>")
+    intervals = cells.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id").mapInArrow(
+        _intervals(axes), "number bigint, low array<double>, high array<double>, ids binary, copies binary, vectors binary"
+    )
+    intervals = written(intervals, "intervals")
+    x, y = (intervals.select(*(F.col(c).alias(f"{s}_{c}") for c in ("number", "ids", "copies", "vectors"))) for s in "xy")
+    pairs = written(_close_pairs(intervals, epsilon), "interval-pairs")
+    pairs = pairs.join(x, F.col("x") == F.col("x_number")).join(y, F.col("y") == F.col("y_number"))
+    return written(pairs.drop("x_number", "y_number").mapInArrow(_compare(min_cosine), LINKS), "vector-links")
+
+
 def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", min_cosine: float = 0.95) -> DataFrame:
     """How many other vectors each is linked to, its component, and whether it stays.
 
@@ -175,32 +193,19 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     id.  Two vectors are linked when their cosine in double precision is at
     least ``min_cosine`` (above 0); ``component_id`` is the smallest id reachable over
     links.  A vector that is null, empty, all zero or holds a null or non-finite
-    component links with nothing, nor does one whose length is not the table's
-    most common (of equally common lengths, the largest).  Equal vectors are
-    compared once and count as often as they occur.  Other columns are not read.
+    component links with nothing.  Only vectors of equal length are compared.
+    Equal vectors are compared once and count as often as they occur.  Other
+    columns are not read.
     """
     rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")).where("id is not null")
     bad = F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     usable = F.coalesce(~bad & F.exists("vector", lambda v: v != 0), F.lit(False))
-    sizes = rows.where(usable).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    alone = rows.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    usable = usable & (F.size("vector") == sizes["size"])
     classes = rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes = written(classes, "vector-classes")
-
-    axes, epsilon = _principal_axes(classes, sizes["size"]), math.sqrt(max(0.0, 2 - 2 * min_cosine))
-    kinds = "vector array<double>, id bigint, copies bigint"
-    cells = classes.mapInArrow(_cells(axes, max(epsilon, 1e-6)), f"{kinds}, cell array<int>")
-    intervals = cells.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id").mapInArrow(
-        _intervals(axes), "number bigint, low array<double>, high array<double>, ids binary, copies binary, vectors binary"
-    )
-    intervals = written(intervals, "intervals")
-    x, y = (intervals.select(*(F.col(c).alias(f"{s}_{c}") for c in ("number", "ids", "copies", "vectors"))) for s in "xy")
-    pairs = written(_close_pairs(intervals, epsilon), "interval-pairs")
-    pairs = pairs.join(x, F.col("x") == F.col("x_number")).join(y, F.col("y") == F.col("y_number"))
-    found = written(pairs.drop("x_number", "y_number").mapInArrow(_compare(min_cosine), "id bigint, links bigint, least bigint"), "vector-links")
+    found = classes.sparkSession.createDataFrame([], LINKS)
+    for size, n in classes.groupBy(F.size("vector")).count().orderBy(F.desc("count")).collect():  # a row for each length
+        if n > 1:
+            found = found.union(_links(classes.where(F.size("vector") == size), size, min_cosine))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     of_class = classes.join(links, "id", "left").join(components(found.select("id", "least")), F.col("id") == F.col("node"), "left")

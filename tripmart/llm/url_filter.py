@@ -79,7 +79,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, id_column:
     longest fitting rule decides; of several verdicts for one rule allow wins.
     ``links`` has two columns with addresses of the same page.  A page without
     a fitting rule is blocked only if its component has a blocked address and no
-    allowed one.  Rules can be many: they are joined by host, and only a table
+    allowed one, crawled or not.  Rules can be many: they are joined by host, and only a table
     that the planner knows to be small is broadcast.
     """
     url = F.col(url_column)
@@ -87,17 +87,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, id_column:
     rules = rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), F.col("verdict").alias("rule_verdict"))
     labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    places = rows.select("host", "path").where("host <> ''").distinct()
+    # Rules also decide about addresses that are only known from links; canonical ones have no scheme.
+    groups = components(links).withColumnRenamed("node", "url")
+    full = F.when(F.col("url").startswith("//"), F.concat(F.lit("http:"), "url")).otherwise(F.col("url"))
+    groups = written(groups.select("url", "component", host(full).alias("host"), path(full).alias("path")), "address-groups")
+    places = rows.select("host", "path").union(groups.select("host", "path")).where("host <> ''").distinct()
     rule = F.concat("rule_host", "rule_path")
     best = F.max(F.struct(F.length(rule).alias("length"), (F.col("rule_verdict") == "allow").alias("allowed"), rule.alias("rule")))
     judged = places.select("host", "path", F.explode(above).alias("rule_host")).join(rules, "rule_host").where(F.col("path").startswith(F.col("rule_path")))
     judged = judged.groupBy("host", "path").agg(best.alias("best")).select("host", "path", "best.rule", "best.allowed")
+    judged = written(judged, "judged-places")
     rows = written(rows.join(judged, ["host", "path"], "left"), "judged-pages")
 
-    groups = components(links).withColumnRenamed("node", "url")
-    ruled = rows.where("rule is not null").select("url", "allowed").distinct().join(groups, "url")
-    blocked = ruled.groupBy("component").agg(F.max("allowed").alias("any_allowed")).where("not any_allowed")
-    blocked = groups.join(blocked, "component", "left_semi").select("url", F.lit(True).alias("alias_blocked"))
+    blocked = groups.join(judged, ["host", "path"]).groupBy("component").agg(F.max("allowed").alias("any_allowed")).where("not any_allowed")
+    blocked = groups.join(written(blocked, "blocked-groups"), "component", "left_semi").select("url", F.lit(True).alias("alias_blocked"))
     open_rows = rows.where("rule is null").join(blocked, "url", "left")
     columns = ["id", "host", "path", "rule"]
     return (
