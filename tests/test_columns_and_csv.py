@@ -129,3 +129,11 @@ def test_csv_files_round_trip_through_the_load_rules(spark, edge):
     got = sorted((tuple(r)[1:] for r in loaded.collect()), key=repr)
     want = sorted((tuple(r) for r in stage_trips_stepwise(edge.drop("file_month")).collect()), key=repr)
     assert got == want
+
+
+def test_doubles_are_written_without_exponents(spark):
+    from tripmart.functions.columns import plain_double
+
+    values = [0.0, 1.0, -15.5, 1e7, 12345678.25, 1.5e15, 1e16, -1.25e17, 5e-4, 1.25e-3, -1e-4, 5e-5, 1.5e-10, 1e100, 0.1]
+    rows = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
+    assert [r[0] for r in rows.coalesce(1).select(plain_double("v")).collect()] == [repr(v) for v in values] + [None]

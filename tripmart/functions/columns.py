@@ -174,3 +174,17 @@ def within_days(when: Column, days: list[dt.date], kind: str = "timestamp_ntz")
             runs.append([day, day + dt.timedelta(days=1)])
     midnight = lambda day: F.lit(str(day)).cast(kind)
     return functools.reduce(operator.or_, [(when >= midnight(a)) & (when < midnight(b)) for a, b in runs], F.lit(False))
+
+
+def plain_double(c: str | Column) -> Column:
+    """A double as text with its fewest digits: without an exponent from 0.0001 up to below 10^16, else like 5e-05 or 1e+16."""
+    text = col(c).cast("string")
+    sign = F.regexp_extract(text, "^-", 0)
+    digits = F.regexp_replace(F.regexp_replace(text, "E.*$|[.-]", ""), "0+$", "")
+    power = F.regexp_extract(text, "E(.*)$", 1).try_cast("int")
+    rest = lambda start: F.substr(digits, start)
+    whole = F.concat(F.rpad(digits, power + 1, F.lit("0")), F.lit("."), F.when(F.length(digits) > power + 1, rest(power + 2)).otherwise("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    fraction = F.when(F.length(digits) > 1, F.concat(F.lit("."), rest(F.lit(2)))).otherwise("")
+    far = F.concat(F.substr(digits, F.lit(1), F.lit(1)), fraction, F.format_string("e%+03d", power))
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power.between(0, 15), whole).when(power.between(-4, -1), small).otherwise(far)))

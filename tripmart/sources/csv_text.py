@@ -17,8 +17,10 @@ from tripmart.functions.columns import (
     DECIMAL_WITH_EXPONENT,
     PLAIN_DECIMAL,
     is_nan_text,
+    nan_to_null,
     parse_number,
     parse_timestamp,
+    plain_double,
     text_value,
     trim_blanks,
 )
@@ -184,16 +186,14 @@ def read_trips_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
 def parquet_to_csv(raw: DataFrame, path: str) -> None:
     """Write raw trips as CSV with a header line and no index column, one folder per file month.
 
-    Doubles are written in their shortest round-trip form, timestamps as
+    Doubles are written with the fewest digits that read back (``plain_double``), timestamps as
     yyyy-MM-dd HH:mm:ss, NULL and NaN as empty fields, empty text as ``""``; text holding a comma,
     quote or line break is quoted with doubled quotes.  Outer spaces stay.
     """
-    from tripmart.functions.columns import nan_to_null
-
     cols = []
     for field in raw.schema.fields:
         if field.dataType.typeName() == "double":
-            cols.append(nan_to_null(field.name).alias(field.name))
+            cols.append(plain_double(nan_to_null(field.name)).alias(field.name))
         else:
             cols.append(F.col(field.name))
     (
