@@ -179,6 +179,11 @@ def within_days(when: Column, days: list[dt.date], kind: str = "timestamp_ntz")
 def plain_double(c: str | Column) -> Column:
     """A double as text with its fewest digits: without an exponent from 0.0001 up to below 10^16, else like 5e-05 or 1e+16."""
     text = col(c).cast("string")
+    # Few values have an exponent; a lambda keeps their long expression out of the generated code.
+    return F.when(text.contains("E"), F.transform(F.array(text), _without_exponent)[0]).otherwise(text)
+
+
+def _without_exponent(text: Column) -> Column:
     sign = F.regexp_extract(text, "^-", 0)
     digits = F.regexp_replace(F.regexp_replace(text, "E.*$|[.-]", ""), "0+$", "")
     power = F.regexp_extract(text, "E(.*)$", 1).try_cast("int")
@@ -187,4 +192,4 @@ def plain_double(c: str | Column) -> Column:
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
     fraction = F.when(F.length(digits) > 1, F.concat(F.lit("."), rest(F.lit(2)))).otherwise("")
     far = F.concat(F.substr(digits, F.lit(1), F.lit(1)), fraction, F.format_string("e%+03d", power))
-    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power.between(0, 15), whole).when(power.between(-4, -1), small).otherwise(far)))
+    return F.concat(sign, F.when(power.between(0, 15), whole).when(power.between(-4, -1), small).otherwise(far))
