@@ -344,8 +344,7 @@ def stepwise_sanity_checks(spark, data_dir):
 def ingest_trip_csv(spark, data_dir):
     """Loaded staging rows; quarantined lines are written to their own table beside them."""
     store = TableStore(spark, fresh_dir(spark, "csv-ingest"))
-    loaded, quarantined = csv_text.ingest_trip_csv(csv_rows(spark, data_dir))
-    return store.replace_all({"stg_yellow_tripdata": loaded, "quarantined_lines": quarantined})["stg_yellow_tripdata"]
+    return StepwiseWarehouse(store).load_staging(csv_rows(spark, data_dir))
 
 
 def coerce_numeric_fields(spark, data_dir):
@@ -478,19 +477,22 @@ def _embedded_database_url() -> str:
 
 RAW_DB_TABLE = "raw_yellow_tripdata"
 
+#: What database reads are split by: airports hold so many pickups that these are split by drop-off zone.
+ZONES = ("pulocationid", "dolocationid")
+
 
 def load_raw_trips_to_database(spark, data_dir, url: str | None = None):
     """Append the conformed raw trips to a database table over JDBC and read the table back."""
     url = url or _embedded_database_url()
     jdbc.write_jdbc(staging.conform_trips_incremental(trips(spark, data_dir)), url, RAW_DB_TABLE)
-    return jdbc.lower_names(jdbc.read_jdbc(spark, url, RAW_DB_TABLE))
+    return jdbc.lower_names(jdbc.read_jdbc(spark, url, RAW_DB_TABLE, ZONES))
 
 
 def read_trips_from_database(spark, data_dir, url: str | None = None, partitions: int = 8):
-    """Fill a database table with the conformed raw trips, then read it back in parallel ranges of pickup zone."""
+    """Fill a database table with the conformed raw trips, then read it back in parallel ranges of zones with about equal numbers of trips."""
     url = url or _embedded_database_url()
     jdbc.write_jdbc(staging.conform_trips_incremental(trips(spark, data_dir)), url, RAW_DB_TABLE)
-    return jdbc.lower_names(jdbc.read_jdbc(spark, url, RAW_DB_TABLE, split_column="pulocationid", partitions=partitions))
+    return jdbc.lower_names(jdbc.read_jdbc(spark, url, RAW_DB_TABLE, ZONES, partitions))
 
 
 # -- cross-profile ------------------------------------------------------------------

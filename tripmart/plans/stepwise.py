@@ -16,7 +16,7 @@ from tripmart.operators.cleaning import clean_trips_stepwise
 from tripmart.operators.facts import build_fact_stepwise, narrow_codes
 from tripmart.operators.quality import stepwise_sanity_checks
 from tripmart.schemas import CHARGE_COLUMNS
-from tripmart.sources.csv_text import loaded_lines, parse_trip_lines, quarantined_lines
+from tripmart.sources.csv_text import STAGING_TABLE, lines_by_table
 from tripmart.sources.store import TableStore
 
 STEPWISE_DIMENSIONS = ["dim_vendor", "dim_rate_code", "dim_payment_type", "dim_datetime"]
@@ -39,11 +39,7 @@ class StepwiseWarehouse:
 
     def load_staging(self, csv_rows: DataFrame) -> DataFrame:
         """Step 1: load parseable CSV lines into staging; quarantine the rest with their line ids."""
-        parsed = parse_trip_lines(csv_rows)
-        written = self.store.replace_all(
-            {"stg_yellow_tripdata": loaded_lines(parsed), "quarantined_lines": quarantined_lines(parsed)}
-        )
-        return written["stg_yellow_tripdata"]
+        return self.store.replace_by_table(*lines_by_table(csv_rows))[STAGING_TABLE]
 
     def load_staging_frame(self, staged: DataFrame) -> DataFrame:
         """Step 1 for trips already in the stepwise staging layout."""

@@ -25,12 +25,18 @@ from tripmart.functions.columns import (
     trim_blanks,
 )
 from tripmart.schemas import COERCED_NUMERIC_FIELDS, LOWER_CASE_NAMES, TRIP_FILE_COLUMNS
+from tripmart.sources.csv_records import read_csv_records
 
-LINE_COLUMNS = ["line_id", "csv_file", "line_no"]
+#: Where a line comes from; records of real files have their text too.
+LINE_COLUMNS = ["line_id", "csv_file", "line_no", "line_text"]
+
+
+def _line_columns(rows: DataFrame) -> list[str]:
+    return [c for c in LINE_COLUMNS if c in rows.columns]
 
 
 def data_lines(rows: DataFrame) -> DataFrame:
-    """Lines after the header line of each file; lines of unknown number come from readers that skip it."""
+    """Lines after the header line of each file; a line of unknown number counts as one."""
     return rows.where(F.col("line_no").isNull() | (F.col("line_no") > 1))
 
 
@@ -45,7 +51,7 @@ def _typed(field: str, text: Column) -> Column:
 
 def _cleaned_lines(rows: DataFrame) -> DataFrame:
     """Data lines with every field's cleaned text, computed once per field in its own projection."""
-    return data_lines(rows).select(*LINE_COLUMNS, *[text_value(f).alias(f"_t_{f}") for f in TRIP_FILE_COLUMNS])
+    return data_lines(rows).select(*_line_columns(rows), *[text_value(f).alias(f"_t_{f}") for f in TRIP_FILE_COLUMNS])
 
 
 def parse_trip_lines(rows: DataFrame) -> DataFrame:
@@ -57,7 +63,7 @@ def parse_trip_lines(rows: DataFrame) -> DataFrame:
     """
     cleaned = _cleaned_lines(rows)
     typed = cleaned.select(
-        *LINE_COLUMNS,
+        *_line_columns(rows),
         *[F.col(f"_t_{f}") for f in TRIP_FILE_COLUMNS],
         *[_typed(f, F.col(f"_t_{f}")).alias(LOWER_CASE_NAMES.get(f, f)) for f in TRIP_FILE_COLUMNS],
     )
@@ -66,7 +72,7 @@ def parse_trip_lines(rows: DataFrame) -> DataFrame:
         for f in TRIP_FILE_COLUMNS
     ]
     return typed.select(
-        *LINE_COLUMNS,
+        *_line_columns(rows),
         *[LOWER_CASE_NAMES.get(f, f) for f in TRIP_FILE_COLUMNS],
         F.array_compact(F.array(*fails)).alias("failed_fields"),
     )
@@ -81,8 +87,21 @@ def loaded_lines(parsed: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
-    """Lines with at least one failing field: line_id, csv_file, line_no and the failing field names."""
-    return parsed.where(F.size("failed_fields") > 0).select(*LINE_COLUMNS, "failed_fields")
+    """Lines with at least one failing field: where they come from and the failing field names."""
+    return parsed.where(F.size("failed_fields") > 0).select(*_line_columns(parsed), "failed_fields")
+
+
+STAGING_TABLE, QUARANTINE_TABLE = "stg_yellow_tripdata", "quarantined_lines"
+
+
+def lines_by_table(rows: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Parsed data lines with the ``table`` that each belongs to, and both tables' columns, for ``TableStore.replace_by_table``."""
+    parsed = parse_trip_lines(rows)
+    table = F.when(F.size("failed_fields") == 0, STAGING_TABLE).otherwise(QUARANTINE_TABLE)
+    return parsed.withColumn("table", table), {
+        STAGING_TABLE: STAGING_COLUMNS,
+        QUARANTINE_TABLE: [*_line_columns(parsed), "failed_fields"],
+    }
 
 
 def ingest_trip_csv(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -149,32 +168,17 @@ def csv_field_faults(rows: DataFrame) -> DataFrame:
 
 
 def read_trip_csv_lines(spark, path: str) -> DataFrame:
-    """Delivered CSV files under ``path`` as lines split by position into their 19 text fields.
+    """Delivered CSV files under ``path`` as records split by position into their 19 text fields.
 
-    Comma separated and quoted with doubled quotes; the header line of each
-    file is skipped.  ``csv_file`` is the file's name; ``line_id`` is unique
-    and stable for the same files (a position within each file split), and
-    ``line_no`` is unknown once a file is split, so it is left NULL.
+    Comma separated and quoted with doubled quotes.  ``csv_file`` is the file's
+    name, ``line_no`` the line on which the record starts (1 is the header) and
+    ``line_text`` the record as it stands there.  Missing last fields are NULL.
     """
     schema = ", ".join(f"`{c}` string" for c in TRIP_FILE_COLUMNS)
-    lines = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(schema)
-        .csv(path)
-    )
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("csv_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        *TRIP_FILE_COLUMNS,
-    )
+    options = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    records = read_csv_records(spark, path)
+    # As a generated row the record is split once; as a plain column it would be split again for every field.
+    return records.select(*records.columns, F.inline(F.array(F.from_csv("line_text", schema, options))))
 
 
 def read_trips_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
@@ -182,6 +186,11 @@ def read_trips_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
     return ingest_trip_csv(read_trip_csv_lines(spark, path))
 
 
+def reject_report(quarantined: DataFrame) -> DataFrame:
+    """The quarantined records of real files, for people to find and correct: file, line, text and the header's names of the failing fields."""
+    return quarantined.select("csv_file", "line_no", "line_text", F.col("failed_fields").alias("failing_fields"))
+
+
 # -- writing CSV ----------------------------------------------------------------
 def parquet_to_csv(raw: DataFrame, path: str) -> None:
     """Write raw trips as CSV with a header line and no index column, one folder per file month.

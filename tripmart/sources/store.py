@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -65,6 +66,12 @@ class TableStore:
         self._pending.extend((name, batch, paths[name], df.schema) for name, df in items.items())
         return {name: self.spark.read.schema(df.schema).parquet(paths[name]) for name, df in items.items()}
 
+    def _write_by_table(self, rows: DataFrame, tables: dict[str, list[str]], batch: str | None) -> None:
+        """Write rows once, each to the table that its column ``table`` names."""
+        path = f"{self.root}/{'-'.join(tables)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy("table").parquet(path)
+        self._pending.extend((name, batch, f"{path}/table={name}", rows.select(*columns).schema) for name, columns in tables.items())
+
     def _create(self, name: str, columns: str, path: str, partitioned: str = "") -> None:
         self.spark.sql(f"CREATE TABLE {self.full_name(name)} ({columns}) USING parquet {partitioned} LOCATION {_text(path)}")
 
@@ -85,8 +92,8 @@ class TableStore:
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION {_text(path)}")
         self.spark.sql(f"ALTER TABLE {table} {part} SET LOCATION {_text(path)}")
 
-    def _show_pending(self, batch: str | None) -> None:
-        for item in [p for p in self._pending if p[1] == batch]:
+    def _show_pending(self, batch: str | None, names: Iterable[str] | None = None) -> None:
+        for item in [p for p in self._pending if p[1] == batch and (names is None or p[0] in names)]:
             self._show(*item)
             self._pending.remove(item)
 
@@ -102,12 +109,18 @@ class TableStore:
         """Replace several independent tables, written concurrently and shown when all are complete."""
         written = self._write(tables, None)
         if not defer:
-            names = [p for p in self._pending if p[1] is None and p[0] in tables]
-            for item in names:
-                self._show(*item)
-                self._pending.remove(item)
+            self._show_pending(None, tables)
         return written
 
+    def replace_by_table(self, rows: DataFrame, tables: dict[str, list[str]]) -> dict[str, DataFrame]:
+        """Replace several tables by rows that are computed and written once.
+
+        The column ``table`` names each row's table, ``tables`` gives every table's columns.
+        """
+        self._write_by_table(rows, tables, None)
+        self._show_pending(None, tables)
+        return {name: self.table(name) for name in tables}
+
     def publish(self) -> None:
         """Show all deferred tables, one right after the other."""
         self._show_pending(None)
@@ -153,6 +166,11 @@ class TableStore:
         self._pending = [p for p in self._pending if not (p[1] == batch and p[0] in tables)]
         return self._write(tables, batch)
 
+    def put_batch_by_table(self, rows: DataFrame, tables: dict[str, list[str]], batch: str) -> None:
+        """Write one batch of several tables, as ``replace_by_table`` does; it is shown by ``mark_complete``."""
+        self._pending = [p for p in self._pending if not (p[1] == batch and p[0] in tables)]
+        self._write_by_table(rows, tables, batch)
+
     def put_batch(self, name: str, batch: str, df: DataFrame) -> DataFrame:
         return self.put_batches({name: df}, batch)[name]
 

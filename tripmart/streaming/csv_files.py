@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.schemas import TRIP_FILE_COLUMNS
-from tripmart.sources.csv_text import loaded_lines, parse_trip_lines, quarantined_lines
+from tripmart.sources.csv_text import QUARANTINE_TABLE, STAGING_TABLE, lines_by_table
 from tripmart.sources.store import TableStore
 
 CSV_LINES_SCHEMA = T.StructType(
@@ -29,9 +29,6 @@ CSV_LINES_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in TRIP_FILE_COLUMNS]
 )
 
-STAGING_TABLE = "stg_yellow_tripdata"
-QUARANTINE_TABLE = "quarantined_lines"
-
 
 def stream_csv_deliveries(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str, run_until_idle: bool = True
@@ -41,8 +38,7 @@ def stream_csv_deliveries(
     def load(lines: DataFrame, epoch: int) -> None:
         names = sorted(r[0] for r in lines.select(F.input_file_name()).distinct().collect())
         batch = hashlib.sha256("\n".join(names).encode()).hexdigest()[:32]
-        parsed = parse_trip_lines(lines)
-        store.put_batches({STAGING_TABLE: loaded_lines(parsed), QUARANTINE_TABLE: quarantined_lines(parsed)}, batch)
+        store.put_batch_by_table(*lines_by_table(lines), batch)
         store.mark_complete(batch)
 
     writer = (
