@@ -140,20 +140,22 @@ def _spans(text: Column, kind: Kind, found: Column) -> Column:
     """The confirmed spans among the matches of a kind.
 
     Splitting at the matches gives the stretches between them, so that places
-    follow from adding up lengths, in code points.
+    follow from adding up lengths, in code points.  The characters before a span
+    are carried along, so that no match searches the text from its start.
     """
     between = F.split(text, kind.pattern, -1)
-    both = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, s: F.struct(F.length(gap).alias("gap"), s.alias("s")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    both = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, s: F.struct(gap.alias("gap"), s.alias("s")))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    last_part = lambda *parts: F.substring(F.concat(*parts), -CONTEXT_LENGTH, CONTEXT_LENGTH)
 
     def add(state: Column, x: Column) -> Column:
-        first = state["at"] + x["gap"]
+        first = state["at"] + F.length(x["gap"])
         last = first + F.length(x["s"])
-        near = F.lower(F.substring(text, F.greatest(first - CONTEXT_LENGTH, F.lit(0)) + 1, F.least(first, F.lit(CONTEXT_LENGTH))))
-        score = F.lit(kind.score) + F.when(near.rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
+        near = last_part(state["before"], x["gap"])
+        score = F.lit(kind.score) + F.when(F.lower(near).rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), first.alias("start"), last.alias("end"), score.alias("score"))
         spans = F.when(kind.valid(x["s"]) & (score >= LEAST_SCORE), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(last.alias("at"), spans.alias("spans"))
+        return F.struct(last.alias("at"), last_part(near, x["s"]).alias("before"), spans.alias("spans"))
 
     return F.when(F.size(found) > 0, F.aggregate(both, start, add, lambda state: state["spans"])).otherwise(start["spans"])
 
