@@ -35,7 +35,9 @@ def _bytes(characters: str) -> np.ndarray:
 
 
 UPPER = _bytes("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-LETTER = UPPER | _bytes("abcdefghijklmnopqrstuvwxyz") | (np.arange(256) >= 128)
+#: First bytes of the letters beyond a-z, and of those from scripts that mostly write without spaces.
+BEYOND, UNSPACED = np.arange(256) >= 0xC0, np.arange(256) >= 0xE3
+LETTER = UPPER | _bytes("abcdefghijklmnopqrstuvwxyz") | BEYOND
 SYMBOL = _bytes("#$%&*|<>{}[]=^~\\@_+")
 SHOUT = _bytes("!")
 
@@ -61,8 +63,12 @@ def _repeats(words: np.ndarray, starts: np.ndarray, back: int) -> np.ndarray:
     return same
 
 
-#: With fewer words the lack of function words says nothing; then their share counts as one on which the rule abstains.
-FEW_WORDS, ABSTAIN_AT = 40, 0.05
+#: The lack of known function words says nothing about a text with fewer words, or with a larger share of letters
+#: beyond a-z, which may be in another language.
+FEW_WORDS, ANOTHER_LANGUAGE = 40, 0.05
+
+#: Values on which the rules for function words and for letters abstain.
+NO_FUNCTION_WORDS, NO_LETTERS = 0.05, 2.0
 
 
 def measures(texts: pa.Array) -> np.ndarray:
@@ -76,14 +82,16 @@ def measures(texts: pa.Array) -> np.ndarray:
     known = word_hashes(pa.array([" ".join(LANGUAGES.values())]))[0]
     n = np.where(np.diff(starts) > 0, np.diff(starts), np.nan)
     letters = count(LETTER[data])
+    function_words = count(np.isin(words, known), starts) / n
+    foreign = (count(BEYOND[data]) > ANOTHER_LANGUAGE * letters) & (function_words < 0.01)
     shares = (
         count(UPPER[data]) / np.maximum(letters, 1),
         count(SYMBOL[data]) / n,
         count(SHOUT[data]) / n,
         count(_repeats(words, starts, 1), starts) / n,
         count(_repeats(words, starts, 2), starts) / n,
-        np.where(n >= FEW_WORDS, count(np.isin(words, known), starts) / n, ABSTAIN_AT),
-        letters / n,
+        np.where((n >= FEW_WORDS) & ~foreign, function_words, NO_FUNCTION_WORDS),
+        np.where(count(UNSPACED[data]) > 0.3 * letters, NO_LETTERS, letters / n) + 0 * n,
     )
     return np.stack(shares, axis=1)
 
@@ -135,16 +143,23 @@ def agree(patterns: dict[str, int], rounds: int = 200) -> tuple[dict[str, float]
 
 @dataclass
 class Scorer:
-    """A weight for each bucket, one for the share of repeated words, and the bias."""
+    """A weight for each bucket, one for the share of repeated words, and the bias.
+
+    Buckets that no text learned from had, as in another language, weigh nothing;
+    so far as a text consists of them, ``prior``, the log odds of good texts in the corpus, takes the place of the bias.
+    """
 
     weights: np.ndarray
     repeats: float
     bias: float
+    prior: float = 0.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         buckets, starts, ends = _buckets(texts)
         sums = np.concatenate([[0], np.cumsum(self.weights[buckets], dtype=np.float64)])
-        logits = self.bias + (sums[ends] - sums[starts]) / np.maximum(ends - starts, 1)
+        new = np.concatenate([[0], np.cumsum((self.weights == 0)[buckets], dtype=np.int64)])
+        length = np.maximum(ends - starts, 1)
+        logits = self.bias + (sums[ends] - sums[starts] + (self.prior - self.bias) * (new[ends] - new[starts])) / length
         return 1 / (1 + np.exp(-logits - self.repeats * _repeated_share(texts)))
 
 
@@ -170,6 +185,7 @@ def train(texts: list[str], good: np.ndarray) -> Scorer:
     scorer = Scorer(np.zeros(size, dtype=np.float32), 0.0, 0.0)
     if not len(texts):
         return scorer
+    scorer.prior = float(np.log((good.sum() + 1) / ((1 - good).sum() + 1)))
     repeated = np.concatenate([_repeated_share(pa.array(texts[at : at + 256], pa.string())) for at in range(0, len(texts), 256)])
     rows, columns, shares = [], [], []
     for i, text in enumerate(texts):

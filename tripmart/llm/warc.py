@@ -4,7 +4,9 @@ An archive is a chain of gzip members, one for each record.  A reading task gets
 a range of bytes, looks for the first gzip magic in it whose member decodes to a
 WARC header, follows the chain from there, and owns the records that start
 inside its range; the last one may end outside.  So one large archive is read by
-as many tasks as it has ranges.
+as many tasks as it has ranges.  Uncompressed archives are read the same way by
+the heads of their records.  In one compressed as a whole all records belong to
+the task with its start, which reads it as a stream.
 
 Files are opened with ``pyarrow.fs`` from the path's URI.
 """
@@ -26,8 +28,8 @@ from tripmart.llm.components import written
 
 MAGIC = b"\x1f\x8b\x08"
 
-#: Bytes fetched from a file at a time.
-CHUNK = 1 << 20
+#: Bytes fetched from a file, and bytes decompressed, at a time.
+CHUNK, PIECE = 1 << 20, 1 << 14
 
 RECORD_TYPES = "record_id string, record_type string, uri string, refers_to string, payload_digest string, payload_bytes bigint, payload binary"
 
@@ -94,17 +96,47 @@ class _Window:
     """Bytes of a file from any place on, fetched as needed."""
 
     def __init__(self, file: BinaryIO, at: int, size: int) -> None:
-        self.file, self.size, self.start, self.data = file, size, at, b""
+        self.file, self.size, self.first, self.read, self.data = file, size, at, 0, b""
+
+    @property
+    def at(self) -> int:
+        return self.first + self.read
+
+    def fill(self, least: int) -> int:
+        """Have ``least`` bytes, or all that are left; how many there are."""
+        if len(self.data) - self.read < least:
+            parts, end = [self.data[self.read :]], self.first + len(self.data)
+            self.first, self.read = self.at, 0
+            while end - self.first < least and end < self.size:
+                self.file.seek(end)
+                parts.append(self.file.read(min(CHUNK, self.size - end)))
+                end += len(parts[-1])
+            self.data = b"".join(parts)
+        return len(self.data) - self.read
+
+    def peek(self, n: int) -> bytes:
+        return self.data[self.read : self.read + n]
+
+    def move(self, at: int) -> None:
+        """Go on from any place of the file, back or ahead."""
+        if self.first <= at <= self.first + len(self.data):
+            self.read = at - self.first
+        else:
+            self.first, self.read, self.data = at, 0, b""
+
+    def find(self, mark: bytes, end: int) -> bool:
+        """Move to the next place before ``end`` where ``mark`` begins; whether there is one."""
+        while self.at < end and self.fill(len(mark)) >= len(mark):
+            found = self.data.find(mark, self.read)
+            if found >= 0:
+                self.read = found
+                return self.at < end
+            self.read = len(self.data) - len(mark) + 1  # it may begin in the last bytes
+        return False
 
-    def fill(self, least: int) -> bool:
-        """Have ``least`` bytes, or all that are left; whether any are."""
-        while len(self.data) < least and self.start + len(self.data) < self.size:
-            self.file.seek(self.start + len(self.data))
-            self.data += self.file.read(min(CHUNK, self.size - self.start - len(self.data)))
-        return bool(self.data)
 
-    def skip(self, n: int) -> None:
-        self.start, self.data = self.start + n, self.data[n:]
+class _Damaged(Exception):
+    """Bytes that are no whole record or gzip member."""
 
 
 def _is_record(data: bytes) -> bool:
@@ -114,21 +146,18 @@ def _is_record(data: bytes) -> bool:
         return False
 
 
-def _member(window: _Window) -> bytes | None:
-    """The content of the gzip member at the window's start, which then moves behind it; None if it is damaged or cut."""
-    gzip, out, taken = zlib.decompressobj(31), [], _Window(window.file, window.start, window.size)
-    taken.data = window.data
-    try:
-        while not gzip.eof:
-            if not taken.fill(1):
-                return None
-            out.append(gzip.decompress(taken.data))
-            taken.skip(len(taken.data) - len(gzip.unused_data))
-    except zlib.error:
-        return None
-    taken.data = gzip.unused_data
-    window.start, window.data = taken.start, taken.data
-    return b"".join(out)
+def _content(window: _Window) -> Iterator[bytes]:
+    """The content of the gzip member at the window's place, in pieces; the window ends up behind it."""
+    gzip = zlib.decompressobj(31)
+    while not gzip.eof:
+        if not window.fill(1):
+            raise _Damaged
+        piece = window.peek(PIECE)
+        try:
+            yield gzip.decompress(piece)
+        except zlib.error as error:
+            raise _Damaged from error
+        window.read += len(piece) - len(gzip.unused_data)
 
 
 def _headers(data: bytes) -> dict[str, str]:
@@ -136,6 +165,56 @@ def _headers(data: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, colon, v in (line.partition(":") for line in lines) if colon}
 
 
+def _record_size(head: bytes) -> int:
+    """Bytes of a record with this head, from the length of its block that every record states."""
+    length = _headers(head).get("content-length", "")
+    if not head.startswith(b"WARC/") or not length.isdecimal():
+        raise _Damaged
+    return len(head) + 4 + int(length)
+
+
+def _records(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The records in a stream of bytes, each as soon as it is complete."""
+    data, size = bytearray(), None
+    for piece in pieces:
+        data += piece
+        while True:
+            if size is None:
+                while data.startswith(b"\r\n"):
+                    del data[:2]
+                end = data.find(b"\r\n\r\n")
+                if end < 0:
+                    break
+                size = _record_size(bytes(data[:end]))
+            if len(data) < size:
+                break
+            yield bytes(data[:size])
+            del data[:size]
+            size = None
+
+
+def _plain_record(window: _Window) -> bytes | None:
+    """The uncompressed record at the window's place, which then moves behind it; None if there is no whole one."""
+    end, held = -1, 0
+    while end < 0:
+        more = window.fill(held + 4096)
+        end = window.data.find(b"\r\n\r\n", window.read) - window.read
+        if more == held or more > CHUNK:
+            break
+        held = more
+    if end < 0:
+        return None
+    try:
+        size = _record_size(window.peek(end))
+    except _Damaged:
+        return None
+    if window.fill(size + 4) < size or window.peek(size + 4)[size:] not in (b"\r\n\r\n", b""):
+        return None
+    record = window.peek(size)
+    window.read += size
+    return record
+
+
 def _parsed(record: bytes) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = _headers(head)
@@ -158,22 +237,28 @@ def _parsed(record: bytes) -> dict:
 
 
 def records_in(file: BinaryIO, size: int, start: int, end: int) -> Iterator[dict]:
-    """The records of an archive that start in [start, end)."""
-    window = _Window(file, start, size)
-    while window.start < end and window.fill(CHUNK):
-        at = window.data.find(MAGIC)
-        if at < 0:
-            window.skip(max(1, len(window.data) - len(MAGIC) + 1))  # a magic may begin in the last bytes
+    """The records of an archive that start in [start, end); those of a gzip member start where it does."""
+    window = _Window(file, 0, size)
+    window.fill(5)
+    plain = window.peek(5) == b"WARC/"
+    window.move(start)
+    while window.find(b"WARC/1." if plain else MAGIC, end):
+        at = window.at
+        if plain:
+            record = _plain_record(window)
+            if record is None:
+                window.move(at + 1)
+            else:
+                yield _parsed(record)
             continue
-        window.skip(at)
-        if window.start >= end:
-            return
         window.fill(4096)
-        content = _member(window) if _is_record(window.data[:4096]) else None
-        if content is None:
-            window.skip(1)
-        else:
-            yield _parsed(content)
+        if not _is_record(window.peek(4096)):
+            window.move(at + 1)
+            continue
+        try:
+            yield from map(_parsed, _records(_content(window)))
+        except _Damaged:
+            window.move(at + 1)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +282,9 @@ def read_warc(archives: DataFrame, range_bytes: int = 32 << 20) -> DataFrame:
 
     Columns: ``record_id, record_type, uri, refers_to, payload_digest,
     payload_bytes, payload``; a revisit has no payload but the size that its HTTP
-    header gives.  Damaged members are skipped and reading goes on at the next record.
+    header gives.  Damaged members and records are skipped and reading goes on at the
+    next one.  Archives may be compressed by record, as a whole or not at all; in the
+    last an archive held by a page is told from records of its own only by their order.
     """
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("bigint")))
     ranges = archives.where("bytes > 0").select("path", "bytes", starts.alias("start"))
