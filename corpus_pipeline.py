@@ -28,9 +28,13 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group sharing 80 % of their five-word shingles."""
-    repeated = near_duplicates(docs).where(~F.col("kept")).select(F.col("id").alias("doc_id"))
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """One document, the first stored, of each group sharing 80 % of their five-word shingles.
+
+    Documents are told apart by their row, so null and repeated ids do no harm.
+    """
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    repeated = near_duplicates(rows, "__row").where(~F.col("kept")).select(F.col("id").alias("__row"))
+    return rows.join(repeated, "__row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
