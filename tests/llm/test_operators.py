@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import fingerprints, packing, personal_data, quality, tokens, toxicity, url_filter, warc
 from tripmart.llm import near_duplicates as near_duplicates_module
+from tripmart.llm import near_vectors as near_vectors_module
 from tripmart.llm.components import components
 from tripmart.llm.near_duplicates import BANDS, _bands, _distinct_sets, near_duplicates
 from tripmart.llm.near_vectors import near_vectors
-from tripmart.session import fresh_dir
+from tripmart.session import fresh_dir, written
 
 
 def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
@@ -125,6 +126,29 @@ def test_near_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
 
 
+def test_near_vectors_of_many_blocks_stay_where_they_are_stored(spark, monkeypatch):
+    plans = {}
+
+    def seen(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return written(df, name)
+
+    monkeypatch.setattr(near_vectors_module, "written", seen)
+    monkeypatch.setattr(near_vectors_module, "INTERVAL", 16)
+    monkeypatch.setattr(near_vectors_module, "BLOCK", 128)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 6)).astype(np.float32)
+    x[0], x[1] = [0.0, *x[2][1:]], [-0.0, *x[2][1:]]  # equal vectors, but for the sign of a zero
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    least = smallest_reached(list(range(600)), lambda a, b: linked[a, b])
+    found = near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")).collect()
+    assert {r["id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (int(linked[i].sum()), least[i]) for i in range(600)}
+    sent = re.search(r"MapInArrow run\((.*?)\)", plans["vector-links"])[1]
+    assert "x_" in sent and "vectors" not in sent  # pairs of blocks carry no vectors
+
+
 def test_fingerprints_estimate_and_merge(spark, docs, texts):
     made = docs.withColumn("f", fingerprints.fingerprint("text"))
     pairs = made.select("doc_id", "f").crossJoin(made.select(F.col("doc_id").alias("other"), F.col("f").alias("g")))

@@ -3,9 +3,14 @@
 Unit vectors with a cosine of at least c are at most sqrt(2 - 2c) = epsilon
 apart, and projecting them on principal axes brings none further apart.  The
 vectors are sorted by their epsilon-wide grid cells on the leading axes and cut
-into intervals.  Starting from the interval that holds all of them, pairs of
-intervals are split into pairs of their parts, and pairs whose bounding boxes
-are more than epsilon apart are dropped; only what is left is compared.
+into blocks, one file each, and these into intervals.  Starting from the interval
+that holds all of them, pairs of intervals are split into pairs of their parts, and
+pairs whose bounding boxes are more than epsilon apart are dropped; only what is
+left is compared.
+
+The tasks that compare blocks read them from the shared work folder, where every
+vector is stored once: sending them along with each pair would need disk in
+proportion to the square of their number.  Files are opened with ``pyarrow.fs``.
 """
 
 from __future__ import annotations
@@ -15,8 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.llm.components import components, written
 
@@ -26,8 +34,14 @@ INTERVAL = 1024
 #: Leading axes that order the vectors, and axes on which intervals have bounding boxes.
 GRID_AXES, BOX_AXES = 6, 16
 
-#: Parts of an interval, as bits; an interval's number ends with its place among the intervals of its partition.
-PART_BITS, PLACE_BITS = 6, 18
+#: Components in a block, whose number of vectors follows from their length but is that of an interval at least.
+BLOCK = 2**19
+
+#: Parts that a run of blocks is split into, as bits.
+PART_BITS = 6
+
+#: Most tasks that compare blocks.
+TASKS = 2000
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -69,27 +83,28 @@ def _cells(axes: np.ndarray, epsilon: float):
 
 
 def _intervals(axes: np.ndarray):
-    """Cut the sorted vectors of a partition into intervals, each one row with its bounding box."""
+    """Cut the sorted vectors of a partition, a block, into intervals, each one row with its bounding box."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        number, held = TaskContext.get().partitionId() << PLACE_BITS, []
+        block, held = TaskContext.get().partitionId(), []
         one = lambda values, kind: pa.array([values], kind)
 
         def interval(rows: pa.Table) -> pa.RecordBatch:
-            x = _matrix(rows["vector"].combine_chunks())
+            vectors = rows["vector"].combine_chunks()
+            x = _matrix(vectors)
             box = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ axes
             return pa.RecordBatch.from_arrays(
                 [
-                    one(number, pa.int64()),
+                    one(block, pa.int64()),
                     one(box.min(0), pa.list_(pa.float64())),
                     one(box.max(0), pa.list_(pa.float64())),
                     one(rows["id"].to_numpy().astype(np.int64).tobytes(), pa.binary()),
                     one(rows["copies"].to_numpy().astype(np.int64).tobytes(), pa.binary()),
-                    one(x.tobytes(), pa.binary()),
+                    one(vectors.flatten().to_numpy().tobytes(), pa.binary()),
                 ],
-                names=["number", "low", "high", "ids", "copies", "vectors"],
+                names=["block", "low", "high", "ids", "copies", "vectors"],
             )
 
         for batch in batches:
@@ -97,7 +112,7 @@ def _intervals(axes: np.ndarray):
             while sum(b.num_rows for b in held) >= INTERVAL:
                 rows = pa.Table.from_batches(held)
                 yield interval(rows.slice(0, INTERVAL))
-                held, number = rows.slice(INTERVAL).to_batches(), number + 1
+                held = rows.slice(INTERVAL).to_batches()
         if sum(b.num_rows for b in held):
             yield interval(pa.Table.from_batches(held))
 
@@ -105,13 +120,13 @@ def _intervals(axes: np.ndarray):
 
 
 def _close_pairs(intervals: DataFrame, epsilon: float) -> DataFrame:
-    """Pairs of intervals (x, y), x <= y, whose boxes are at most epsilon apart, found from the whole down to the parts."""
-    boxes = intervals.select("number", "low", "high")
-    top = boxes.agg(F.max("number")).first()[0]
+    """Pairs of blocks (x, y), x <= y, whose boxes are at most epsilon apart, found from the whole down to the parts."""
+    boxes = intervals.select("block", "low", "high")
+    top = boxes.agg(F.max("block")).first()[0]
     levels = max(1, math.ceil(top.bit_length() / PART_BITS))
     pairs = None
     for level in range(levels - 1, -1, -1):
-        part = F.shiftright("number", PART_BITS * level)
+        part = F.shiftright("block", PART_BITS * level)
         parts = boxes.groupBy(part.alias("part")).agg(
             *(F.min(F.get("low", F.lit(k))).alias(f"low{k}") for k in range(BOX_AXES)), *(F.max(F.get("high", F.lit(k))).alias(f"high{k}") for k in range(BOX_AXES))
         )
@@ -139,31 +154,83 @@ def _least_reached(linked: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np
         x, y = new_x, new_y
 
 
-def _compare(min_cosine: float):
-    """For each vector linked between two intervals: how many vectors it is linked to there, and the smallest it reaches."""
+class _Interval:
+    """Vectors with their unit vectors in single precision, their links so far and the smallest id known to be reached by each."""
+
+    def __init__(self, row: dict, kind: type) -> None:
+        self.low, self.high = np.array(row["low"]), np.array(row["high"])
+        self.ids, self.copies = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["copies"], np.int64)
+        self.vectors = np.frombuffer(row["vectors"], kind).reshape(len(self.ids), -1)
+        x = self.vectors.astype(np.float64)
+        self.norms = np.linalg.norm(x, axis=1)
+        self.units = (x / self.norms[:, None]).astype(np.float32)
+        self.links, self.least = np.zeros(len(self.ids), np.int64), self.ids.copy()
+
+
+def _read_block(paths: list[str], kind: type) -> list[_Interval]:
+    found = []
+    for uri in paths:
+        store, path = fs.FileSystem.from_uri(uri)
+        with store.open_input_file(path) as file:
+            found += [_Interval(row, kind) for row in pq.ParquetFile(file).read().to_pylist()]
+    return found
+
+
+def _link(x: _Interval, y: _Interval, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Count the links between two intervals; yields pairs of ids that these links newly connect."""
+    # Single precision finds what may be linked: its error is below this margin.  Double precision decides.
+    margin = (x.units.shape[1] + 8) * 2.0**-23
+    near = x.units @ y.units.T >= np.float32(min_cosine - margin)
+    if x is y:
+        np.fill_diagonal(near, False)
+    i, j = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+    if not len(i):
+        return
+    u, v = x.vectors[i].astype(np.float64), y.vectors[j].astype(np.float64)
+    linked = u @ v.T >= min_cosine * x.norms[i][:, None] * y.norms[j][None, :]
+    if x is y:
+        linked &= i[:, None] != j[None, :]
+    x.links[i] += linked @ y.copies[j]
+    if x is not y:
+        y.links[j] += x.copies[i] @ linked
+    before = x.least[i], y.least[j]
+    for side, k, old, new in zip((x, y), (i, j), before, _least_reached(linked, *before), strict=True):
+        changed = new < old
+        if changed.any():
+            side.least[k] = np.minimum(side.least[k], new)
+            yield old[changed], new[changed]
+
+
+def _compare(min_cosine: float, epsilon: float, kind: type):
+    """Links of the vectors in pairs of blocks: how many each has there, and pairs of ids that connect all that are linked."""
+
+    def rows(ids: np.ndarray, links: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(least)], names=["id", "links", "least"])
+
+    def counted(block: list[_Interval]) -> Iterator[pa.RecordBatch]:
+        for part in block:
+            k = np.flatnonzero(part.links)
+            if len(k):
+                yield rows(part.ids[k], part.links[k], part.ids[k])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {c: batch[c][k].as_py() for c in batch.schema.names}
-                (a, x_copies, u), (b, y_copies, v) = (
-                    (np.frombuffer(row[f"{s}_ids"], np.int64), np.frombuffer(row[f"{s}_copies"], np.int64), np.frombuffer(row[f"{s}_vectors"], np.float64))
-                    for s in "xy"
-                )
-                u, v = u.reshape(len(a), -1), v.reshape(len(b), -1)
-                linked = u @ v.T >= min_cosine * np.linalg.norm(u, axis=1)[:, None] * np.linalg.norm(v, axis=1)[None, :]
-                same = row["x"] == row["y"]
-                if same:
-                    np.fill_diagonal(linked, False)
-                i, j = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
-                if len(i):
-                    linked = linked[np.ix_(i, j)]
-                    a, b, x_copies, y_copies = a[i], b[j], x_copies[i], y_copies[j]
-                    least_a, least_b = _least_reached(linked, a, b)
-                    ids, links, least = a, linked @ y_copies, least_a
-                    if not same:
-                        ids, links, least = np.concatenate([a, b]), np.concatenate([links, x_copies @ linked]), np.concatenate([least, least_b])
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(least)], names=["id", "links", "least"])
+        at, x = None, []
+        for pair in (pair for batch in batches for pair in batch.to_pylist()):
+            if pair["x"] != at:  # pairs come sorted by x
+                yield from counted(x)
+                at, x = pair["x"], _read_block(pair["x_files"], kind)
+            same = pair["x"] == pair["y"]
+            y = x if same else _read_block(pair["y_files"], kind)
+            for n, a in enumerate(x):
+                for b in y[n:] if same else y:
+                    gaps = np.maximum(0, np.maximum(a.low - b.high, b.low - a.high))
+                    if gaps @ gaps <= epsilon**2 + 1e-9:
+                        for old, new in _link(a, b, min_cosine):
+                            old, new = np.unique(np.stack([old, new]), axis=1)
+                            yield rows(old, np.zeros(len(old), np.int64), new)
+            if not same:
+                yield from counted(y)
+        yield from counted(x)
 
     return run
 
@@ -171,19 +238,24 @@ def _compare(min_cosine: float):
 LINKS = "id bigint, links bigint, least bigint"
 
 
-def _links(classes: DataFrame, size: int, min_cosine: float) -> DataFrame:
-    """How often each vector is linked with those of the blocks compared, and the smallest id found there: several rows for a vector."""
+def _links(classes: DataFrame, size: int, n: int, min_cosine: float) -> DataFrame:
+    """How often each of n vectors is linked with those of the blocks compared, and ids that it is connected to: several rows for a vector."""
     axes, epsilon = _principal_axes(classes, size), math.sqrt(max(0.0, 2 - 2 * min_cosine))
-    kinds = "vector array<double>, id bigint, copies bigint"
-    cells = classes.mapInArrow(_cells(axes, max(epsilon, 1e-6)), f"{kinds}, cell array<int>")
-    intervals = cells.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id").mapInArrow(
-        _intervals(axes), "number bigint, low array<double>, high array<double>, ids binary, copies binary, vectors binary"
+    vector = classes.schema["vector"].dataType
+    kinds = f"vector {vector.simpleString()}, id bigint, copies bigint"
+    cells = classes.select("vector", "id", "copies").mapInArrow(_cells(axes, max(epsilon, 1e-6)), f"{kinds}, cell array<int>")
+    blocks = math.ceil(n / max(INTERVAL, BLOCK // size))
+    intervals = cells.repartitionByRange(blocks, "cell", "id").sortWithinPartitions("cell", "id").mapInArrow(
+        _intervals(axes), "block bigint, low array<double>, high array<double>, ids binary, copies binary, vectors binary"
     )
     intervals = written(intervals, "intervals")
-    x, y = (intervals.select(*(F.col(c).alias(f"{s}_{c}") for c in ("number", "ids", "copies", "vectors"))) for s in "xy")
-    pairs = written(_close_pairs(intervals, epsilon), "interval-pairs")
-    pairs = pairs.join(x, F.col("x") == F.col("x_number")).join(y, F.col("y") == F.col("y_number"))
-    return written(pairs.drop("x_number", "y_number").mapInArrow(_compare(min_cosine), LINKS), "vector-links")
+    pairs = written(_close_pairs(intervals, epsilon), "block-pairs")
+    files = intervals.select("block", F.input_file_name().alias("file")).groupBy("block").agg(F.collect_set("file").alias("files"))
+    x, y = (files.select(F.col("block").alias(s), F.col("files").alias(f"{s}_files")) for s in "xy")
+    tasks = min(TASKS, pairs.count())
+    pairs = pairs.join(x, "x").join(y, "y").repartitionByRange(tasks, "x", "y").sortWithinPartitions("x", "y")
+    kind = np.float32 if isinstance(vector.elementType, T.FloatType) else np.float64
+    return written(pairs.mapInArrow(_compare(min_cosine, epsilon, kind), LINKS), "vector-links")
 
 
 def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", min_cosine: float = 0.95) -> DataFrame:
@@ -197,20 +269,25 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     Equal vectors are compared once and count as often as they occur.  Other
     columns are not read.
     """
-    rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")).where("id is not null")
+    given = vectors.schema[vector_column].dataType
+    kind = "float" if isinstance(given, T.ArrayType) and isinstance(given.elementType, T.FloatType) else "double"
+    vector = F.transform(F.col(vector_column).cast(f"array<{kind}>"), lambda v: v + F.lit(0.0).cast(kind))  # no negative zeros
+    rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), vector.alias("vector")).where("id is not null")
     bad = F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     usable = F.coalesce(~bad & F.exists("vector", lambda v: v != 0), F.lit(False))
+    digest = F.unhex(F.sha2(F.col("vector").cast("string"), 256)).alias("digest")  # shorter to send than the vector
     classes = rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes = written(classes, "vector-classes")
     found = classes.sparkSession.createDataFrame([], LINKS)
     for size, n in classes.groupBy(F.size("vector")).count().orderBy(F.desc("count")).collect():  # a row for each length
         if n > 1:
-            found = found.union(_links(classes.where(F.size("vector") == size), size, min_cosine))
+            found = found.union(_links(classes.where(F.size("vector") == size), size, n, min_cosine))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    of_class = classes.join(links, "id", "left").join(components(found.select("id", "least")), F.col("id") == F.col("node"), "left")
-    of_class = of_class.select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+    of_class = classes.select("id", "copies", digest).join(links, "id", "left")
+    of_class = of_class.join(components(found.select("id", "least")), F.col("id") == F.col("node"), "left").select(
+        "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    linked = rows.where(usable).join(of_class, "vector").select("id", "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    linked = rows.where(usable).select("id", digest).join(of_class, "digest")
+    linked = linked.select("id", "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
     return linked.union(rows.where(~usable).select("id", F.lit(0).cast("bigint"), "id", F.lit(True)))
