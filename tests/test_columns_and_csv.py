@@ -137,3 +137,21 @@ def test_doubles_are_written_without_exponents(spark):
     values = [0.0, 1.0, -15.5, 1e7, 12345678.25, 1.5e15, 1e16, -1.25e17, 5e-4, 1.25e-3, -1e-4, 5e-5, 1.5e-10, 1e100, 0.1]
     rows = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
     assert [r[0] for r in rows.coalesce(1).select(plain_double("v")).collect()] == [repr(v) for v in values] + [None]
+
+
+def test_writing_csv_by_month_needs_no_sort(spark, monkeypatch):
+    """With files of several months open at once, Spark doesn't sort the rows of a task by month before it writes them."""
+    from pyspark.sql import DataFrameWriter
+
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.csv
+    before = spark.conf.get(setting)
+
+    def csv(self, *args, **options):
+        seen.append(int(spark.conf.get(setting)))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(type(spark.range(1).write), "csv", csv)
+    path = fresh_dir(spark, "months")
+    csv_text.parquet_to_csv(spark.range(0, 60, 1, 1).selectExpr("id * 0.5D AS amount", "concat('2023-0', id % 6 + 1) AS file_month"), path)
+    assert seen[0] >= 6 and spark.conf.get(setting) == before
+    assert csv_text.read_csv_text(spark, path, ["amount", "file_month"]).where("file_month = '2023-02'").count() == 10

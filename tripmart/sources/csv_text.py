@@ -192,6 +192,10 @@ def reject_report(quarantined: DataFrame) -> DataFrame:
 
 
 # -- writing CSV ----------------------------------------------------------------
+#: Months that a task writes without sorting its rows.
+OPEN_FILES = 100
+
+
 def parquet_to_csv(raw: DataFrame, path: str) -> None:
     """Write raw trips as CSV with a header line and no index column, one folder per file month.
 
@@ -205,19 +209,17 @@ def parquet_to_csv(raw: DataFrame, path: str) -> None:
             cols.append(plain_double(nan_to_null(field.name)).alias(field.name))
         else:
             cols.append(F.col(field.name))
-    (
-        raw.select(*cols)
-        .write.partitionBy("file_month")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .mode("overwrite")
-        .csv(path)
-    )
+    rows = raw.select(*cols).write.partitionBy("file_month").option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    rows = rows.option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+    rows = rows.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    # Each task keeps a file open for every month; otherwise Spark sorts all the text of a task by month, in memory.
+    conf, writers = raw.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, OPEN_FILES)
+    try:
+        rows.mode("overwrite").csv(path)
+    finally:
+        conf.set(writers, before)
 
 
 def read_csv_text(spark, path: str, columns: list[str]) -> DataFrame:
