@@ -1,7 +1,7 @@
 """CSV trip deliveries ingested as their files land.
 
-Each landed file holds the lines of one delivered CSV file, split into its
-19 text fields.  Every micro-batch is parsed with the bulk-load rules; good
+Each landed file holds lines of a delivered CSV file, split into its 19 text
+fields; a large delivery may land as several.  Every micro-batch is parsed with the bulk-load rules; good
 lines go to staging and the rest to the quarantine table, both written as the
 micro-batch's slice and committed together.  A slice is named after the files it
 came from, so a replayed micro-batch rewrites the same slice, and another
@@ -31,9 +31,9 @@ CSV_LINES_SCHEMA = T.StructType(
 
 
 def stream_csv_deliveries(
-    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, run_until_idle: bool = True
+    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, run_until_idle: bool = True, files_per_batch: int = 1
 ):
-    """Load CSV line files landing in ``landing`` into staging and quarantine tables of ``store``."""
+    """Load CSV line files landing in ``landing``, ``files_per_batch`` at a time, into staging and quarantine tables of ``store``."""
 
     def load(lines: DataFrame, epoch: int) -> None:
         names = sorted(r[0] for r in lines.select(F.input_file_name()).distinct().collect())
@@ -43,7 +43,7 @@ def stream_csv_deliveries(
 
     writer = (
         spark.readStream.schema(CSV_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
         .writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
