@@ -53,12 +53,12 @@ def add_trip_files(store: TableStore, files: DataFrame) -> None:
 
 
 def stream_daily_summary(
-    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, run_until_idle: bool = True
+    spark: SparkSession, landing: str, store: TableStore, checkpoint: str, run_until_idle: bool = True, files_per_batch: int = 1
 ):
-    """Maintain table ``daily_summary`` in ``store`` from trip files landing in ``landing``."""
+    """Maintain table ``daily_summary`` in ``store`` from trip files landing in ``landing``, ``files_per_batch`` at a time."""
 
     writer = (
-        trip_file_stream(spark, landing)
+        trip_file_stream(spark, landing, files_per_batch)
         .writeStream.foreachBatch(lambda files, _: add_trip_files(store, files))
         .option("checkpointLocation", checkpoint)
     )
