@@ -1,11 +1,12 @@
 """Monthly trip files loaded as they land in a folder.
 
-A file-source stream picks up one new file per micro-batch, oldest first, and
-hands it to the incremental loader as one batch.  Progress lives in two
-places: the stream's checkpoint (which files were handed over) and the
-warehouse's load log (which files are loaded).  After a stop, the stream
-replays at most the micro-batch that was in flight; the loader skips it if it
-completed and otherwise writes it again, so no file is loaded twice or skipped.
+A file-source stream picks up new files, oldest first and by default one per
+micro-batch, and hands them to the incremental loader, which makes one batch of
+a month's files in a micro-batch.  Progress lives in two places: the stream's
+checkpoint (which files were handed over) and the warehouse's load log (which
+files are loaded).  After a stop, the stream replays at most the micro-batch
+that was in flight; the loader skips what it completed of it and otherwise
+writes it again, so no file is loaded twice or skipped.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def trip_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
 
 
 def stream_trip_files_to_fact(
-    spark: SparkSession, landing: str, warehouse: IncrementalWarehouse, checkpoint: str, run_until_idle: bool = True
+    spark: SparkSession, landing: str, warehouse: IncrementalWarehouse, checkpoint: str, run_until_idle: bool = True, files_per_batch: int = 1
 ):
-    """Load every file landing in ``landing`` into ``warehouse``, one incremental batch per file and month.
+    """Load every file landing in ``landing`` into ``warehouse``, one incremental batch per month and ``files_per_batch`` files.
 
     With ``run_until_idle`` the stream processes what has landed and stops;
     otherwise it keeps watching the folder and the running query is returned.
@@ -43,7 +44,7 @@ def stream_trip_files_to_fact(
             select_required(spark.read.parquet(*names))
             warehouse.load(files)
 
-    writer = trip_file_stream(spark, landing).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    writer = trip_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     if run_until_idle:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
