@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import calendar_parts, duration_minutes, total_surcharges
 from tripmart.schemas import FULL_CLEAN_COLUMNS, FULL_TRIP_IDENTITY, STEPWISE_CLEAN_COLUMNS
+from tripmart.session import written
 
 
 def invalid_reasons() -> list[tuple[str, Column]]:
@@ -51,13 +52,27 @@ def filter_complete_trips(staged: DataFrame) -> DataFrame:
     )
 
 
+#: So many hashes of repeated trips are broadcast at most, which bounds their memory.
+FEW_REPEATED = 2_000_000
+
+
 def distinct_trips(staged: DataFrame) -> DataFrame:
     """One copy of trips that agree on the 18 staged columns other than the flag (NULLs equal).
 
-    A plain distinct: map-side partial aggregation collapses copies before the
-    shuffle, so a trip repeated many times costs one row per task.
+    Most trips have no copy, and these stay where they are: only the hashes of
+    all trips are shuffled, to find those that occur more than once.  The trips
+    behind them are then compared in full, so equal hashes of different trips
+    do no harm.  Where more than ``FEW_REPEATED`` hashes repeat, all trips are
+    shuffled and compared.
     """
-    return staged.select(*FULL_TRIP_IDENTITY).distinct()
+    trips = staged.select(*FULL_TRIP_IDENTITY, F.xxhash64(*FULL_TRIP_IDENTITY).alias("_hash"))
+    counts = trips.groupBy("_hash").agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = written(counts.where(F.col("_copies") > 1).select("_hash"), "repeated-trips")
+    if repeated.count() > FEW_REPEATED:
+        return staged.select(*FULL_TRIP_IDENTITY).distinct()
+    once = trips.join(F.broadcast(repeated), "_hash", "left_anti")
+    copied = trips.join(F.broadcast(repeated), "_hash", "left_semi").distinct()
+    return once.unionByName(copied).select(*FULL_TRIP_IDENTITY)
 
 
 def clean_trips_full(staged: DataFrame) -> DataFrame:

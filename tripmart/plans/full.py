@@ -66,9 +66,9 @@ class FullWarehouse:
     def star_view(self, register: bool = True, start=None, end=None) -> DataFrame:
         """The star view; with a pickup date range, only fact rows of hours in that range are read.
 
-        Hour keys follow date and hour order and the fact is written in ranges
-        of them, so the range becomes a key range that Parquet statistics
-        skip on, instead of a scan of the whole fact.  Only the
+        Hour keys follow date and hour order and every file of the fact is sorted
+        by them, so the range becomes a key range that Parquet statistics
+        skip pages on, instead of a scan of the whole fact.  Only the
         whole view is registered under its public name.
         """
         fact = self.fact
@@ -123,9 +123,8 @@ def build_warehouse_full(raw: DataFrame, store: TableStore) -> FullWarehouse:
         built["dim_datetime"],
     )
     fact = build_fact_full(clean, vendor, rate, payment, hours)
-    # Each file covers a few hours of its own, so a date range opens only its files.
-    fact = fact.repartitionByRange("datetime_key", "trip_key").sortWithinPartitions("datetime_key")
-    store.replace("fact_taxi_trips", fact, defer=True)
+    # Each file is in order of its hours, so a date range reads only its pages of it, and no trip moves for that.
+    store.replace("fact_taxi_trips", fact.sortWithinPartitions("datetime_key"), defer=True)
     store.publish()
     for name, query in VIEW_QUERIES.items():
         store.define_view(name, query)
