@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tripmart.operators import cleaning
-from tripmart.operators.cleaning import distinct_trips
-from tripmart.schemas import FULL_STAGING_TYPES, FULL_TRIP_IDENTITY
+from tripmart.operators.cleaning import distinct_trips, purge_duplicate_buckets
+from tripmart.schemas import FULL_STAGING_TYPES, FULL_TRIP_IDENTITY, STEPWISE_CLEAN_COLUMNS
 
 
 def _forty_trips_three_twice(spark):
@@ -27,3 +27,18 @@ def test_many_repeated_trips(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "FEW_REPEATED", 2)
     rows = distinct_trips(_forty_trips_three_twice(spark)).collect()
     assert sorted(int(r.trip_distance) for r in rows) == list(range(40))
+
+
+def test_purge_broadcasts_the_emptied_hours(spark, capsys):
+    # One vendor-hour in a hundred holds two trips that look alike.
+    values = {"vendorid": F.col("id") % 100, "trip_distance": F.when(F.col("id") % 100 > 0, F.col("id")), "trip_date": F.lit("2023-01-01").cast("date")}
+    trips = spark.range(0, 20000, 1, 4).select(*[values.get(c, F.lit(1)).alias(c) for c in STEPWISE_CLEAN_COLUMNS])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        kept = purge_duplicate_buckets(trips)
+        kept.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+        assert kept.count() == kept.where("vendorid > 0").count() == 19800
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -135,10 +135,11 @@ def purge_duplicate_buckets(pre_purge: DataFrame, groups: DataFrame | None = Non
     """Remove every trip whose date, vendor and hour hold a look-alike group.
 
     This empties the whole vendor-hour, look-alike or not.  Trips with a NULL
-    vendor never match and stay.
+    vendor never match and stay.  The vendor-hours are few and written first,
+    so the planner knows that it can broadcast them and leave the trips in place.
     """
     groups = duplicate_groups(pre_purge) if groups is None else groups
-    buckets = _purged_buckets(groups).select(*BUCKET_KEYS)
+    buckets = written(_purged_buckets(groups).select(*BUCKET_KEYS), "emptied-hours")
     return pre_purge.join(buckets, BUCKET_KEYS, "left_anti").select(*pre_purge.columns)
 
 
