@@ -7,13 +7,24 @@ the same input gives the same keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import day_of_week, hour_key, trip_date
 from tripmart.functions.labels import FULL_LABEL_SETS, INCREMENTAL_LABEL_SETS, decode_labels
 from tripmart.operators.keys import assign_surrogate_keys
 from tripmart.schemas import CODE_DIMENSIONS
+from tripmart.session import written
+
+
+def dimension_values(trips: DataFrame, *others: str | Column) -> DataFrame:
+    """The combinations of codes and ``others`` that occur in ``trips``, as a small written table.
+
+    Dimensions hold only distinct values, so all code dimensions of a build can
+    be made from this table, and the trips are read once for them.
+    """
+    codes = [code for _, _, code, _ in CODE_DIMENSIONS.values()]
+    return written(trips.select(*codes, *others).distinct(), "dimension-values")
 
 
 def code_dimension(trips: DataFrame, dimension: str, label_sets=FULL_LABEL_SETS) -> DataFrame:

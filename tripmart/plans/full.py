@@ -107,11 +107,12 @@ def build_warehouse_full(raw: DataFrame, store: TableStore) -> FullWarehouse:
     wh = FullWarehouse(store)
     staged = store.replace("stg_yellow_tripdata", stage_trips_full(raw), defer=True)
     clean = store.replace("taxi_trips_clean", clean_trips_full(staged), defer=True)
+    values = dims.dimension_values(clean)
     built = store.replace_all(
         {
-            "dim_vendor": dims.dim_vendor(clean),
-            "dim_rate_code": dims.dim_rate_code(clean),
-            "dim_payment_type": dims.dim_payment_type(clean),
+            "dim_vendor": dims.dim_vendor(values),
+            "dim_rate_code": dims.dim_rate_code(values),
+            "dim_payment_type": dims.dim_payment_type(values),
             "dim_datetime": dims.dim_datetime_hourly(clean),
         },
         defer=True,
