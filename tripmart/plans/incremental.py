@@ -249,6 +249,6 @@ def seeded(store: TableStore, dw_vendor: DataFrame, dw_rate_code: DataFrame, dw_
 
 def merged_dimensions_for(seed: IncrementalWarehouse, conformed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Dimensions after one batch of conformed trips: merged and back-filled codes, merged times."""
-    codes = backfill_code_dimensions(merge_code_dimensions(seed.seed_codes, conformed))
+    codes = backfill_code_dimensions(merge_code_dimensions(seed.seed_codes, dims.dimension_values(conformed)))
     times = dims.merge_pickup_times(seed.seed_times, conformed)
     return codes, times

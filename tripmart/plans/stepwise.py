@@ -24,7 +24,7 @@ STEPWISE_DIMENSIONS = ["dim_vendor", "dim_rate_code", "dim_payment_type", "dim_d
 
 def stepwise_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
     """Code dimensions on codes narrowed to INT (full labels) and the hour-keyed time dimension."""
-    coded = narrow_codes(clean)
+    coded = narrow_codes(dims.dimension_values(clean))
     return {
         "dim_vendor": dims.dim_vendor(coded),
         "dim_rate_code": dims.dim_rate_code(coded),
