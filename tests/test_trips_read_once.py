@@ -63,3 +63,14 @@ def test_merged_codes(edge, warehouse, none):
     codes, _ = merged_dimensions_for(warehouse, batch)
     assert not set(batch.inputFiles()) & {f for d in codes.values() for f in d.inputFiles()}
     assert [r[1] for r in rows(codes["vendor"])] == ([1] if none else [1, 6])
+
+
+def test_batch_reads_trips_and_known_times_once(edge, warehouse, tables):
+    warehouse.load(edge)
+    warehouse.load_batch("again", edge)
+    assert not any(reads(tables[name], "raw_yellow_tripdata") for name in DIMENSION_TABLES.values())
+    assert reads(tables["fact_taxi_trips"], "raw_yellow_tripdata")
+    # The second batch's pickups are all known, so the fact needs only them and none of the earlier batch's files.
+    earlier = set(warehouse.store.batch_table("dim_datetime", "2023-01").inputFiles())
+    assert earlier and not earlier & set(tables["fact_taxi_trips"].inputFiles())
+    assert warehouse.fact().count() == 2 * warehouse.store.batch_table("fact_taxi_trips", "again").count() > 0

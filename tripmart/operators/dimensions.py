Each monthly batch reads its trips and the known pickup times less often

Symptom: in replace_corrected_month every batch scanned its trips four times for days and codes, and the earlier batches' pickup times three times.
Evidence: on 36,213 trips the first five months read 636,297 rows and shuffled 3.0 MB.
Fix: one pass finds days and codes, the known times of these days are written once for all later steps, and the few offsets of new time keys are broadcast, so numbered times are not shuffled again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2144 -> 1527 s, shuffle 5.27 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 4.04 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 336 MB; at 6 GB of input CPU 6289 -> 4581 s, shuffle 23.42 -> 23.30 GB, spill 1.06 -> 0.05 GB, read 19.34 -> 19.50 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 2185 -> 2205 s, shuffle 5.27 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 4.03 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 336 MB.

@@ -136,6 +136,7 @@ def new_pickup_times(dim: DataFrame, batch: DataFrame, start=None, column: str =
         start=_next_key(dim, "datetime_key") if start is None else start,
         rows_distinct=True,
         bucket_by=F.col("pickup_date"),
+        few_buckets=True,
     )
     return keyed.select(*TIME_MEMBER_COLUMNS)
 

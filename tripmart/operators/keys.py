@@ -44,6 +44,7 @@ def assign_surrogate_keys(
     rows_distinct: bool = False,
     bucket_by: Column | None = None,
     buckets: int | None = None,
+    few_buckets: bool = False,
 ) -> DataFrame:
     """Add a unique BIGINT ``key`` column, numbering from ``start``, as the first column.
 
@@ -51,7 +52,9 @@ def assign_surrogate_keys(
     exact repeats.  Keys are consecutive and do not depend on partitioning.
     ``start`` may be a literal or a one-row scalar column such as a previous
     maximum plus one.  Set ``rows_distinct`` when no two rows are equal on
-    ``order_cols`` to skip collapsing repeats.
+    ``order_cols`` to skip collapsing repeats, and ``few_buckets`` when
+    ``bucket_by`` has few values, such as days, so that their offsets are
+    broadcast and the numbered rows stay where they are.
     """
     cols = list(order_cols or df.columns)
     n_buckets = buckets or KEY_BUCKETS
@@ -72,8 +75,8 @@ def assign_surrogate_keys(
     offsets = sizes.select(
         F.col("_bucket").alias("_of_bucket"), F.coalesce(F.sum("_size").over(prior), F.lit(0)).alias("_offset")
     )
-    if bucket_by is None:
-        offsets = F.broadcast(offsets)  # at most one row for each of the n_buckets
+    if bucket_by is None or few_buckets:
+        offsets = F.broadcast(offsets)  # one row for each bucket
     first = F.lit(start) if not isinstance(start, Column) else start
     # Null-safe: a bucket column may be NULL, and those rows are numbered like any other bucket.
     keyed = (

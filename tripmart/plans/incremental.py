@@ -35,6 +35,7 @@ from tripmart.operators.facts import build_fact_incremental
 from tripmart.operators.quality import constraint_violations, require_no_violations
 from tripmart.operators.staging import conform_trips_incremental, select_required
 from tripmart.schemas import CODE_DIMENSIONS
+from tripmart.session import written
 from tripmart.sources.store import TableStore
 
 RAW_TABLE = "raw_yellow_tripdata"
@@ -144,15 +145,16 @@ class IncrementalWarehouse:
         store = self.store
         raw = store.put_batch(RAW_TABLE, batch, conform_trips_incremental(raw_batch).withColumn("file_month", F.lit(month)))
         start, time_start = self._next_keys()
-        days = [r[0] for r in raw.select(F.col("tpep_pickup_datetime").cast("date")).distinct().collect() if r[0]]  # a row for each day
-        known = self.times_of(days)
-        codes = backfill_code_dimensions(merge_code_dimensions(self.code_dimensions(), raw))
+        values = dims.dimension_values(raw, F.col("tpep_pickup_datetime").cast("date").alias("day"))
+        days = [r[0] for r in values.select("day").distinct().collect() if r[0]]  # a row for each day
+        known = written(self.times_of(days), "known-times")  # so that the earlier batches' members are read once
+        codes = backfill_code_dimensions(merge_code_dimensions(self.code_dimensions(), values))
         new_times = dims.new_pickup_times(known, raw, start=time_start).sortWithinPartitions("pickup_datetime")
         # What the log needs is counted while the tables are written.
         times_seen, facts_seen = Observation(), Observation()
         new_times = new_times.observe(times_seen, F.max("datetime_key").alias("last"))
-        written = store.put_batches({**{DIMENSION_TABLES[n]: d for n, d in codes.items()}, TIME_TABLE: new_times}, batch)
-        vendor, rate, payment, added = (written[t] for t in ("dim_vendor", "dim_rate_code", "dim_payment_type", TIME_TABLE))
+        merged = store.put_batches({**{DIMENSION_TABLES[n]: d for n, d in codes.items()}, TIME_TABLE: new_times}, batch)
+        vendor, rate, payment, added = (merged[t] for t in ("dim_vendor", "dim_rate_code", "dim_payment_type", TIME_TABLE))
         hours = known.unionByName(added)
         fact = build_fact_incremental(raw, vendor, rate, payment, hours, start=start).observe(
             facts_seen, F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue"), F.max("trip_key").alias("last")
